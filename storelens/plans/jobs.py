@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import revenue
+from storelens.operators import funnel, pricing, products, revenue
 from storelens.sources.tables import load_tables
 
 # ---------------------------------------------------------------- revenue and orders
@@ -79,3 +79,85 @@ def channel_order_value(spark: SparkSession, path: str) -> DataFrame:
 def payment_share_by_city(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return revenue.payment_share_by_city(t.unique_orders(), t.unique_shoppers())
+
+
+# ---------------------------------------------------------------- products and categories
+
+
+def _sold(spark: SparkSession, path: str, status: str | None = "Delivered") -> tuple[DataFrame, DataFrame]:
+    t = load_tables(spark, path)
+    return products.sold_lines(t.lines, t.unique_orders(), t.products, status=status), t.products
+
+
+def category_revenue(spark: SparkSession, path: str) -> DataFrame:
+    sold, _ = _sold(spark, path)
+    return products.category_revenue(sold)
+
+
+def top_products(spark: SparkSession, path: str) -> DataFrame:
+    sold, catalog = _sold(spark, path)
+    return products.top_products(sold, catalog)
+
+
+def product_leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    sold, catalog = _sold(spark, path)
+    return products.product_leaderboard(sold, catalog)
+
+
+def category_discounts(spark: SparkSession, path: str) -> DataFrame:
+    sold, _ = _sold(spark, path)
+    return products.category_discounts(sold)
+
+
+def category_cancellations(spark: SparkSession, path: str) -> DataFrame:
+    lines, _ = _sold(spark, path, status=None)
+    return products.category_cancellations(lines)
+
+
+def price_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return products.price_distribution(load_tables(spark, path).products)
+
+
+def discount_sample(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return products.discount_sample(t.lines, t.unique_orders(), t.products)
+
+
+def active_catalog(spark: SparkSession, path: str) -> DataFrame:
+    return products.active_catalog(load_tables(spark, path).products)
+
+
+# ---------------------------------------------------------------- pricing rules
+
+
+def price_lines(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return pricing.price_lines(t.unique_lines(), t.products)
+
+
+def order_totals(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return pricing.order_totals(products.lines_by_order(t.lines))
+
+
+def label_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.label_sessions(load_tables(spark, path).unique_sessions())
+
+
+# ---------------------------------------------------------------- web funnel
+
+
+def exit_page_analysis(spark: SparkSession, path: str) -> DataFrame:
+    return funnel.exit_page_analysis(load_tables(spark, path).unique_sessions())
+
+
+def session_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return funnel.session_funnel(load_tables(spark, path).unique_sessions())
+
+
+def device_conversion(spark: SparkSession, path: str) -> DataFrame:
+    return funnel.device_conversion(load_tables(spark, path).unique_sessions())
+
+
+def channel_conversion(spark: SparkSession, path: str) -> DataFrame:
+    return funnel.channel_conversion(load_tables(spark, path).unique_sessions())
