@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import percent, ratio, round_half_away
-from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, half_away, pct
+from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, box_stats_sql, half_away, pct
 from storelens.functions.stats import box_statistics, exact_quantiles
 
 MONEY_SUM = "decimal(28,2)"
@@ -250,36 +250,10 @@ def price_distribution(products: DataFrame) -> DataFrame:
     )
 
 
-def _box_sql(source: str, group: str, value: str, extra_cols: str = "") -> str:
-    """Reference SQL for box statistics with linear-interpolated quartiles."""
-    return f"""
-WITH src AS (SELECT {group} AS g, CAST({value} AS DOUBLE) AS x {extra_cols} FROM {source} WHERE {value} IS NOT NULL),
-r AS (SELECT g, x, row_number() OVER (PARTITION BY g ORDER BY x) - 1 AS i, count(*) OVER (PARTITION BY g) AS n FROM src),
-q AS (
-  SELECT g, any_value(n) AS n,
-    max(x) FILTER (WHERE i = floor(0.25 * (n - 1))) AS q1lo, max(x) FILTER (WHERE i = ceil(0.25 * (n - 1))) AS q1hi,
-    max(x) FILTER (WHERE i = floor(0.5 * (n - 1))) AS q2lo, max(x) FILTER (WHERE i = ceil(0.5 * (n - 1))) AS q2hi,
-    max(x) FILTER (WHERE i = floor(0.75 * (n - 1))) AS q3lo, max(x) FILTER (WHERE i = ceil(0.75 * (n - 1))) AS q3hi,
-    0.25 * (any_value(n) - 1) - floor(0.25 * (any_value(n) - 1)) AS f1,
-    0.5 * (any_value(n) - 1) - floor(0.5 * (any_value(n) - 1)) AS f2,
-    0.75 * (any_value(n) - 1) - floor(0.75 * (any_value(n) - 1)) AS f3
-  FROM r GROUP BY g
-), b AS (
-  SELECT g, n, q1lo + (q1hi - q1lo) * f1 AS q1, q2lo + (q2hi - q2lo) * f2 AS median, q3lo + (q3hi - q3lo) * f3 AS q3
-  FROM q
-), f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM b)
-SELECT f.g AS {group}, CAST(f.n AS BIGINT) AS n, f.q1, f.median, f.q3,
-       min(s.x) FILTER (WHERE s.x >= f.lf) AS lower_whisker, max(s.x) FILTER (WHERE s.x <= f.hf) AS upper_whisker,
-       CAST(count(*) FILTER (WHERE s.x < f.lf OR s.x > f.hf) AS BIGINT) AS outliers
-FROM f JOIN src s ON s.g = f.g
-GROUP BY f.g, f.n, f.q1, f.median, f.q3
-"""
-
-
 _LISTED_SQL = "(SELECT * FROM catalog_products WHERE is_active = 1 AND price > 0)"
 
 PRICE_DISTRIBUTION_SQL = f"""
-WITH box AS ({_box_sql(_LISTED_SQL, 'category', 'log10(CAST(price AS DOUBLE))')}),
+WITH box AS ({box_stats_sql(_LISTED_SQL, 'category', 'log10(CAST(price AS DOUBLE))')}),
 pr AS (
   SELECT category, CAST(price AS DOUBLE) AS p, row_number() OVER (PARTITION BY category ORDER BY price) - 1 AS i,
          count(*) OVER (PARTITION BY category) AS n

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import funnel, pricing, products, revenue
+from storelens.operators import customers, funnel, pricing, products, revenue
+from storelens.session import materialize
 from storelens.sources.tables import load_tables
 
 # ---------------------------------------------------------------- revenue and orders
@@ -161,3 +162,73 @@ def device_conversion(spark: SparkSession, path: str) -> DataFrame:
 
 def channel_conversion(spark: SparkSession, path: str) -> DataFrame:
     return funnel.channel_conversion(load_tables(spark, path).unique_sessions())
+
+
+# ---------------------------------------------------------------- customers
+
+
+def _rfm_base(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return customers.rfm_base(t.unique_orders(), t.unique_shoppers())
+
+
+def _rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
+    """Quantile RFM scores, written once: several charts read them."""
+    return materialize(customers.rfm_quantile(_rfm_base(spark, path)))
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return customers.cohort_retention(load_tables(spark, path).orders)
+
+
+def rfm_base(spark: SparkSession, path: str) -> DataFrame:
+    return _rfm_base(spark, path)
+
+
+def rfm_ntile(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rfm_ntile(customers.delivered_rfm(load_tables(spark, path).unique_orders()))
+
+
+def rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
+    return _rfm_quantile(spark, path)
+
+
+def rfm_quantile_approx(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rfm_quantile_approx(_rfm_base(spark, path))
+
+
+def customer_ltv(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return customers.customer_ltv(t.unique_orders(), t.unique_shoppers())
+
+
+def customer_segment_mix(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_segment_mix(load_tables(spark, path).unique_shoppers())
+
+
+def age_histogram_by_gender(spark: SparkSession, path: str) -> DataFrame:
+    return customers.age_histogram_by_gender(load_tables(spark, path).unique_shoppers())
+
+
+def rfm_segment_counts(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rfm_segment_counts(_rfm_quantile(spark, path))
+
+
+def buyers_by_channel(spark: SparkSession, path: str) -> DataFrame:
+    return customers.buyers_by_channel(_rfm_base(spark, path))
+
+
+def buyer_age_histogram(spark: SparkSession, path: str) -> DataFrame:
+    return customers.buyer_age_histogram(_rfm_base(spark, path))
+
+
+def rfm_heatmap(spark: SparkSession, path: str) -> DataFrame:
+    return customers.rfm_heatmap(_rfm_quantile(spark, path))
+
+
+def city_segment_counts(spark: SparkSession, path: str) -> DataFrame:
+    return customers.city_segment_counts(_rfm_quantile(spark, path))
+
+
+def segment_spend_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return customers.segment_spend_distribution(_rfm_quantile(spark, path))

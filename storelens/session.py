@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every storelens job relies on: zone-less timestamps are compared in
 # UTC, adaptive execution re-plans joins and partition counts at run time and
@@ -71,3 +71,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not spark.sparkContext.getCheckpointDir():
         base = _configured_checkpoint_dir(spark) or tempfile.mkdtemp(prefix="storelens-")
         spark.sparkContext.setCheckpointDir(base)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the reliable checkpoint folder and continue from the copy.
+
+    Used for intermediate tables that several reports read (customer scores,
+    the customer feature table): they are computed once, lineage is cut, and
+    a lost executor re-reads the written copy instead of recomputing ranks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
