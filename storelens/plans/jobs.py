@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import customers, funnel, pricing, products, revenue
+from storelens.operators import customers, funnel, pricing, products, quality, revenue
 from storelens.session import materialize
 from storelens.sources.tables import load_tables
 
@@ -232,3 +232,38 @@ def city_segment_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def segment_spend_distribution(spark: SparkSession, path: str) -> DataFrame:
     return customers.segment_spend_distribution(_rfm_quantile(spark, path))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def table_profile(spark: SparkSession, path: str) -> DataFrame:
+    return quality.table_profile(load_tables(spark, path).raw())
+
+
+def orders_before_signup(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return quality.orders_before_signup(t.unique_orders(), t.unique_shoppers())
+
+
+def invalid_prices(spark: SparkSession, path: str) -> DataFrame:
+    return quality.invalid_prices(load_tables(spark, path).products)
+
+
+def gross_margin(spark: SparkSession, path: str) -> DataFrame:
+    return quality.gross_margin(load_tables(spark, path).products)
+
+
+def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.constraint_violations(load_tables(spark, path).raw())
+
+
+def load_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    lines = products.sold_lines(t.lines, t.unique_orders(), t.products, status=None)
+    return quality.load_summary(t.unique_orders(), lines, t.unique_sessions())
+
+
+def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return quality.data_quality_report(t.raw(), t.unique_orders(), t.unique_shoppers())
