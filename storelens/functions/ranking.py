@@ -124,3 +124,31 @@ def add_ntile(
     """`ntile(tiles)` over the whole table in the order `order_by`, computed without one task."""
     ranked = global_row_index(df, order_by, index_col="_idx", total_col="_n", buckets=buckets)
     return ranked.withColumn(tile_col, tile_of_index("_idx", "_n", tiles)).drop("_idx", "_n")
+
+
+def running_totals(
+    df: DataFrame, order_by: Sequence[Column], value_cols: Sequence[str], buckets: int | None = None
+) -> DataFrame:
+    """Inclusive running sums of `value_cols` in the order `order_by` (a total
+    order), plus the grand totals as `<col>_all`.
+
+    Rows are range-partitioned on the order; each partition sums its own rows
+    in order, and the partition totals (one row per partition) are turned into
+    offsets and broadcast back.
+    """
+    parts = _partition_count(df, buckets)
+    ranged = df.repartitionByRange(parts, *order_by).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(inside).alias(f"_run_{c}") for c in value_cols])
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in value_cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    offsets = totals.select(
+        "_part",
+        *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in value_cols],
+        *[F.sum(f"_tot_{c}").over(everything).alias(f"{c}_all") for c in value_cols],
+    )
+    out = local.join(F.broadcast(offsets), "_part")
+    for c in value_cols:
+        out = out.withColumn(f"{c}_cum", F.col(f"_run_{c}") + F.col(f"_off_{c}"))
+    return out.drop("_part", *[f"_run_{c}" for c in value_cols], *[f"_off_{c}" for c in value_cols])

@@ -53,10 +53,11 @@ def sold_lines(
     status: str | None = "Delivered",
     line_cols: tuple[str, ...] = ("item_id", "order_id", "product_id", "quantity", "discount_pct", "line_total"),
     product_cols: tuple[str, ...] = ("product_id", "category", "price"),
+    order_cols: tuple[str, ...] = ("order_id", "status"),
 ) -> DataFrame:
     """Distinct lines of distinct orders (of `status`, or any status when None)
-    with a known product; carries the order status."""
-    picked = orders.select("order_id", "status")
+    with a known product; carries the order columns `order_cols`."""
+    picked = orders.select(*order_cols)
     if status is not None:
         picked = picked.where(F.col("status") == status)
     return (

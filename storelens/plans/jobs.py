@@ -6,8 +6,9 @@ the operators they compose live in `storelens.operators`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storelens.operators import customers, funnel, pricing, products, quality, revenue
+from storelens.operators import churn, customers, features, funnel, pricing, products, quality, revenue
 from storelens.session import materialize
 from storelens.sources.tables import load_tables
 
@@ -267,3 +268,91 @@ def load_summary(spark: SparkSession, path: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return quality.data_quality_report(t.raw(), t.unique_orders(), t.unique_shoppers())
+
+
+# ---------------------------------------------------------------- customer features
+
+
+def _feature_blocks(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    t = load_tables(spark, path)
+    orders = t.unique_orders()
+    lines = products.sold_lines(
+        t.lines, orders, t.products, status=None, order_cols=("order_id", "customer_id")
+    )
+    return {
+        "tenure": features.customer_tenure(t.unique_shoppers()),
+        "orders": features.order_features(orders),
+        "diversity": features.category_diversity(lines),
+        "sessions": features.session_features(t.unique_sessions()),
+    }
+
+
+def customer_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """The customer feature table, written once to the checkpoint folder so the
+    model jobs reuse it instead of recomputing four aggregates."""
+    b = _feature_blocks(spark, path)
+    return materialize(features.customer_features(b["tenure"], b["orders"], b["diversity"], b["sessions"]))
+
+
+def order_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.order_features(load_tables(spark, path).unique_orders())
+
+
+def category_diversity(spark: SparkSession, path: str) -> DataFrame:
+    return _feature_blocks(spark, path)["diversity"]
+
+
+def session_features(spark: SparkSession, path: str) -> DataFrame:
+    return features.session_features(load_tables(spark, path).unique_sessions())
+
+
+def customer_tenure(spark: SparkSession, path: str) -> DataFrame:
+    return features.customer_tenure(load_tables(spark, path).unique_shoppers())
+
+
+def customer_features(spark: SparkSession, path: str) -> DataFrame:
+    return customer_feature_table(spark, path)
+
+
+def churn_label(spark: SparkSession, path: str) -> DataFrame:
+    return features.churn_label(customer_feature_table(spark, path))
+
+
+# ---------------------------------------------------------------- churn evaluation on the cancel-return score
+
+
+def _scored(spark: SparkSession, path: str) -> DataFrame:
+    """Feature rows with the churn label, the cancel-return score and its
+    predicted class (score >= 0.5)."""
+    f = customer_feature_table(spark, path)
+    labelled = f.withColumn("churned", (F.col("recency_days") > features.CHURN_AFTER_DAYS).cast("int"))
+    scored = churn.cancel_return_score(labelled)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def roc_curve(spark: SparkSession, path: str) -> DataFrame:
+    return churn.roc_curve(_scored(spark, path))
+
+
+def roc_auc(spark: SparkSession, path: str) -> DataFrame:
+    return churn.roc_auc(_scored(spark, path))
+
+
+def confusion_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return churn.confusion_matrix(_scored(spark, path))
+
+
+def classification_report(spark: SparkSession, path: str) -> DataFrame:
+    return churn.classification_report(churn.confusion_matrix(_scored(spark, path)))
+
+
+def score_histogram(spark: SparkSession, path: str) -> DataFrame:
+    return churn.score_histogram(_scored(spark, path))
+
+
+def churn_risk_bands(spark: SparkSession, path: str) -> DataFrame:
+    return churn.churn_risk_bands(_scored(spark, path))
+
+
+def revenue_at_risk(spark: SparkSession, path: str) -> DataFrame:
+    return churn.revenue_at_risk(_scored(spark, path))
