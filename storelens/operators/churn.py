@@ -388,3 +388,27 @@ SELECT CAST(count(*) FILTER (WHERE s > 0.6) AS BIGINT) AS high_risk_customers,
        CAST(coalesce(sum(CAST(monetary AS DECIMAL(28,2))) FILTER (WHERE s > 0.6), 0) AS DOUBLE) AS revenue_at_risk
 FROM sc
 """
+
+
+def cross_validate(folded: DataFrame, folds: int = 5, **fit_args) -> DataFrame:
+    """Fit on all folds but one and score the held-out fold, for each fold:
+    fold, held-out rows and AUC, with the mean and population deviation of
+    the AUCs on every row. Each fit is a distributed MLlib job."""
+    per_fold = []
+    for f in range(1, folds + 1):
+        model = train_churn(folded.where(F.col("fold") != f), **fit_args)
+        held = score_churn(model, folded.where(F.col("fold") == f), keep=["churned"])
+        auc = roc_auc(held, score="churn_probability")
+        per_fold.append(auc.select(F.lit(f).alias("fold"), (F.col("positives") + F.col("negatives")).alias("test_rows"), "auc"))
+    out = per_fold[0]
+    for part in per_fold[1:]:
+        out = out.unionByName(part)
+    # One row per fold: a tiny table.
+    everything = Window.partitionBy()
+    return out.select(
+        F.col("fold").cast("int"),
+        F.col("test_rows").cast("long"),
+        "auc",
+        F.avg("auc").over(everything).alias("mean_auc"),
+        F.stddev_pop("auc").over(everything).alias("std_auc"),
+    )

@@ -356,3 +356,44 @@ def churn_risk_bands(spark: SparkSession, path: str) -> DataFrame:
 
 def revenue_at_risk(spark: SparkSession, path: str) -> DataFrame:
     return churn.revenue_at_risk(_scored(spark, path))
+
+
+# ---------------------------------------------------------------- churn model
+
+
+def _labelled(spark: SparkSession, path: str) -> DataFrame:
+    f = customer_feature_table(spark, path)
+    return f.withColumn("churned", (F.col("recency_days") > features.CHURN_AFTER_DAYS).cast("int"))
+
+
+def _split(spark: SparkSession, path: str) -> DataFrame:
+    return materialize(churn.stratified_split(_labelled(spark, path)))
+
+
+def stratified_split(spark: SparkSession, path: str) -> DataFrame:
+    return _split(spark, path).select("customer_id", "churned", "split")
+
+
+def _fit(spark: SparkSession, path: str):
+    split = _split(spark, path)
+    return split, churn.train_churn(split.where(F.col("split") == "train"))
+
+
+def train_churn(spark: SparkSession, path: str) -> DataFrame:
+    split, model = _fit(spark, path)
+    return churn.score_churn(model, split.where(F.col("split") == "test"), keep=["churned"])
+
+
+def score_churn(spark: SparkSession, path: str) -> DataFrame:
+    split, model = _fit(spark, path)
+    return churn.score_churn(model, split, keep=["churned", "monetary", "recency_days"])
+
+
+def feature_importance(spark: SparkSession, path: str) -> DataFrame:
+    _, model = _fit(spark, path)
+    rows = churn.feature_importance(model)
+    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+def cross_validate_churn(spark: SparkSession, path: str, folds: int = 5) -> DataFrame:
+    return churn.cross_validate(materialize(churn.fold_of(_labelled(spark, path), folds=folds)), folds)
