@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import churn, customers, features, funnel, pricing, products, quality, revenue
+from storelens.operators import churn, customers, features, funnel, pricing, products, quality, revenue, segmentation
 from storelens.session import materialize
 from storelens.sources.tables import load_tables
 
@@ -397,3 +397,63 @@ def feature_importance(spark: SparkSession, path: str) -> DataFrame:
 
 def cross_validate_churn(spark: SparkSession, path: str, folds: int = 5) -> DataFrame:
     return churn.cross_validate(materialize(churn.fold_of(_labelled(spark, path), folds=folds)), folds)
+
+
+# ---------------------------------------------------------------- segmentation
+
+
+def _z(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    f = customer_feature_table(spark, path)
+    return f, materialize(segmentation.standardize(f))
+
+
+def standardize_features(spark: SparkSession, path: str) -> DataFrame:
+    return _z(spark, path)[1]
+
+
+def _tier_profiles(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    f = customer_feature_table(spark, path)
+    tiers = materialize(segmentation.spend_tiers(f))
+    return tiers, segmentation.cluster_profiles(f, tiers)
+
+
+def cluster_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return _tier_profiles(spark, path)[1]
+
+
+def name_clusters(spark: SparkSession, path: str) -> DataFrame:
+    tiers, profiles = _tier_profiles(spark, path)
+    return segmentation.name_clusters(profiles, tiers)
+
+
+def normalize_profiles(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.normalize_profiles(_tier_profiles(spark, path)[1])
+
+
+def _tier_points(spark: SparkSession, path: str) -> DataFrame:
+    f, z = _z(spark, path)
+    tiers = segmentation.spend_tiers(f)
+    return materialize(segmentation._points(z, tiers, segmentation.Z_COLUMNS))
+
+
+def silhouette_score(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.silhouette_score(_tier_points(spark, path))
+
+
+def silhouette_approx(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.silhouette_estimate(_tier_points(spark, path))
+
+
+def segment_customers(spark: SparkSession, path: str) -> DataFrame:
+    f, z = _z(spark, path)
+    return segmentation.segment_customers(z, f.select("customer_id", "monetary"))
+
+
+def kmeans_sweep(spark: SparkSession, path: str) -> DataFrame:
+    _, z = _z(spark, path)
+    rows = segmentation.kmeans_sweep(z)
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+
+
+def pca_projection(spark: SparkSession, path: str) -> DataFrame:
+    return segmentation.pca_projection(_z(spark, path)[1])
