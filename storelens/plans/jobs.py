@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import churn, customers, features, funnel, pricing, products, quality, revenue, segmentation
+from storelens.operators import (
+    churn,
+    customers,
+    features,
+    forecast,
+    funnel,
+    pricing,
+    products,
+    quality,
+    revenue,
+    segmentation,
+)
 from storelens.session import materialize
 from storelens.sources.tables import load_tables
 
@@ -457,3 +468,54 @@ def kmeans_sweep(spark: SparkSession, path: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, path: str) -> DataFrame:
     return segmentation.pca_projection(_z(spark, path)[1])
+
+
+# ---------------------------------------------------------------- forecasts
+
+
+def _monthly(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.monthly_series(load_tables(spark, path).unique_orders())
+
+
+def seasonal_features(spark: SparkSession, path: str) -> DataFrame:
+    return _monthly(spark, path)
+
+
+def fit_trend(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.fit_trend(_monthly(spark, path)).select("ds", "y", "fitted")
+
+
+def backtest_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.backtest(_monthly(spark, path))
+
+
+def revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.forecast(_monthly(spark, path))
+
+
+def forecast_residuals(spark: SparkSession, path: str) -> DataFrame:
+    fitted = forecast.fit_trend(_monthly(spark, path), train_periods=forecast.TRAIN_PERIODS)
+    return fitted.select("ds", "y", "fitted", "residual", "in_training")
+
+
+def _dashboard_forecast(spark: SparkSession, path: str) -> DataFrame:
+    series = forecast.dashboard_series(load_tables(spark, path).unique_orders())
+    return forecast.forecast(series, train_periods=None, ddof=1, month_start=True)
+
+
+def dashboard_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return _dashboard_forecast(spark, path).select("step", "ds", "forecast", "lower", "upper")
+
+
+def forecast_summary(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.forecast_summary(_dashboard_forecast(spark, path))
+
+
+def city_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    orders = t.unique_orders().join(t.unique_shoppers().select("customer_id", "city"), "customer_id")
+    return forecast.keyed_forecast(orders, "city")
+
+
+def payment_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.keyed_forecast(load_tables(spark, path).unique_orders(), "payment_method")
