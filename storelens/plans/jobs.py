@@ -22,6 +22,7 @@ from storelens.operators import (
 )
 from storelens.session import materialize
 from storelens.sources.tables import load_tables
+from storelens.streaming import live
 
 # ---------------------------------------------------------------- revenue and orders
 
@@ -519,3 +520,14 @@ def city_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 def payment_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
     return forecast.keyed_forecast(load_tables(spark, path).unique_orders(), "payment_method")
+
+
+# ---------------------------------------------------------------- live tables
+
+
+def live_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return live.live_monthly_revenue(spark, path)
+
+
+def live_funnel(spark: SparkSession, path: str) -> DataFrame:
+    return live.live_funnel(spark, path)
