@@ -20,7 +20,9 @@ from storelens.operators import (
     revenue,
     segmentation,
 )
-from storelens.session import materialize
+from storelens.plans import runs
+from storelens.session import materialize, work_dir
+from storelens.sources import curate
 from storelens.sources.tables import load_tables
 from storelens.streaming import live
 
@@ -531,3 +533,26 @@ def live_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def live_funnel(spark: SparkSession, path: str) -> DataFrame:
     return live.live_funnel(spark, path)
+
+
+# ---------------------------------------------------------------- stored runs
+
+
+def curate_raw_tables(spark: SparkSession, path: str) -> DataFrame:
+    return curate.curate_raw_tables(spark, path, work_dir(spark, "curate_raw_tables"))
+
+
+def kpi_query_batch(spark: SparkSession, path: str) -> DataFrame:
+    return runs.kpi_query_batch(spark, path)
+
+
+def dashboard_refresh(spark: SparkSession, path: str) -> DataFrame:
+    return runs.dashboard_refresh(spark, path)
+
+
+def eda_chart_report(spark: SparkSession, path: str) -> DataFrame:
+    return runs.eda_chart_report(spark, path)
+
+
+def customer_model_run(spark: SparkSession, path: str) -> DataFrame:
+    return runs.customer_model_run(spark, path)
