@@ -109,10 +109,12 @@ def test_live_revenue_restart_counts_each_row_once(spark, sf001):
     run = live.LiveRun(checkpoint=os.path.join(run_dir, "cp"), result=os.path.join(run_dir, "out"))
     orders = spark.read.parquet(os.path.join(sf001, "shop_orders.parquet"))
     first, second = orders.randomSplit([0.5, 0.5], seed=4)
-    first.write.parquet(os.path.join(src, "shop_orders-part1.parquet"))
+    first.toPandas().to_parquet(os.path.join(src, "shop_orders-part1.parquet"), index=False, coerce_timestamps="us")
     before = live.live_monthly_revenue(spark, src, run).agg(F.sum("orders")).first()[0]
     # Second arrival repeats some rows of the first (made-up redelivery).
-    second.unionByName(first.limit(50)).write.parquet(os.path.join(src, "shop_orders-part2.parquet"))
+    second.unionByName(first.limit(50)).toPandas().to_parquet(
+        os.path.join(src, "shop_orders-part2.parquet"), index=False, coerce_timestamps="us"
+    )
     after = live.live_monthly_revenue(spark, src, run)
     again = live.live_monthly_revenue(spark, src, run)
     distinct = orders.select("order_id").distinct().count()
@@ -129,7 +131,7 @@ def test_curation_rerun_is_stable(spark, data_root):
     first = sorted(curate_raw_tables(spark, odd, out).collect())
     curated = load_curated(spark, out)
     n1 = curated.orders.count()
+    assert curated.orders.groupBy("order_id").count().where("count > 1").count() == 0
     second = sorted(curate_raw_tables(spark, odd, out).collect())
     assert first == second and load_curated(spark, out).orders.count() == n1
-    assert curated.orders.groupBy("order_id").count().where("count > 1").count() == 0
     shutil.rmtree(out)
