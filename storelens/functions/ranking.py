@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import materialize
+
 _LOCAL_BITS = 33
 
 
@@ -47,8 +49,12 @@ def global_row_index(
     `total_col`, the number of rows is added too.
     """
     parts = _partition_count(df, buckets)
+    # The rows are read three times (range sampling, per-partition counts and
+    # numbering); a stored copy makes all three see the same rows and keeps
+    # the input's own plan from running three times.
+    stored = materialize(df)
     ordered = (
-        df.repartitionByRange(parts, *order_by)
+        stored.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mono", _LOCAL_BITS))

@@ -131,9 +131,13 @@ def rfm_ntile(base: DataFrame, tiles: int = 5) -> DataFrame:
     most recent, most frequent and highest-spending buyers (ties by
     customer_id), their sum and a segment label."""
     key = F.col("customer_id").asc()
-    scored = add_ntile(base, [F.col("recency_days").asc(), key], tiles, "r_score")
-    scored = add_ntile(scored, [F.col("frequency").desc(), key], tiles, "f_score")
-    scored = add_ntile(scored, [F.col("monetary").desc(), key], tiles, "m_score")
+    base = base.select("customer_id", "recency_days", "frequency", "monetary")
+    # The three scores are independent ranks of the same rows, joined back on
+    # the customer key.
+    r = add_ntile(base, [F.col("recency_days").asc(), key], tiles, "r_score")
+    f = add_ntile(base.select("customer_id", "frequency"), [F.col("frequency").desc(), key], tiles, "f_score")
+    m = add_ntile(base.select("customer_id", "monetary"), [F.col("monetary").desc(), key], tiles, "m_score")
+    scored = r.join(f.select("customer_id", "f_score"), "customer_id").join(m.select("customer_id", "m_score"), "customer_id")
     total = (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
     return scored.select(
         "customer_id",

@@ -74,11 +74,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the reliable checkpoint folder and continue from the copy.
+    """Write `df` as a Parquet table in the shared checkpoint folder and
+    continue from the stored copy.
 
-    Used for intermediate tables that several reports read (customer scores,
-    the customer feature table): they are computed once, lineage is cut, and
-    a lost executor re-reads the written copy instead of recomputing ranks.
+    Used for intermediate tables that several steps read (customer scores,
+    the customer feature table, inputs of exact ranks): they are computed
+    once, lineage is cut, and a lost executor re-reads the stored copy instead
+    of recomputing it. Parquet keeps the copy columnar and compressed.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    target = work_dir(spark, "table")
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
