@@ -106,29 +106,37 @@ FROM w
 # ---------------------------------------------------------------- resampled series
 
 
-def delivered_series(orders: DataFrame, grain: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Gap-free delivered revenue per period (`ds`, `y`) and optional keys.
-
-    day = calendar date; week = Monday to Sunday labelled by its Sunday (weeks
-    do not split at New Year); month = labelled by its last day. Periods with
-    no delivered order between a key's first and last one get 0.00. The spine
-    grows with the time span, not the row count, and is joined to the
-    already-aggregated revenue.
-    """
-    keys = list(keys)
-    per = (
+def period_revenue(orders: DataFrame, grain: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Delivered revenue per (keys, period label `ds`) for periods with an order."""
+    return (
         orders.where(is_delivered())
         .groupBy(*keys, period_label("order_date", grain).alias("ds"))
         .agg(_money_sum("total_amount").alias("y"))
     )
+
+
+def fill_periods(per: DataFrame, grain: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the missing periods between each key's first and last one with
+    y = 0.00. The spine grows with the time span, not the row count, and is
+    joined to already-aggregated totals."""
+    keys = list(keys)
     bounds = per.groupBy(*keys).agg(F.min("ds").alias("first"), F.max("ds").alias("last"))
     spine = period_spine(bounds, grain, keys)
-    return (
-        spine.join(per, [*keys, "ds"], "left")
-        .select(*keys, "ds", F.coalesce("y", F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("y"))
+    return spine.join(per, [*keys, "ds"], "left").select(
+        *keys, "ds", F.coalesce("y", F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("y")
     )
 
 
+def delivered_series(orders: DataFrame, grain: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Gap-free delivered revenue per period (`ds`, `y`) and optional keys.
+
+    day = calendar date; week = Monday to Sunday labelled by its Sunday (weeks
+    do not split at New Year); month = labelled by its last day. Periods with
+    no delivered order between a key's first and last one get 0.00.
+    """
+    return fill_periods(period_revenue(orders, grain, keys), grain, keys)
+
+
 def resample_revenue(orders: DataFrame, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
     """The gap-free delivered revenue series at each grain, marked by `grain`."""
     parts = [delivered_series(orders, g).select(F.lit(g).alias("grain"), "ds", "y") for g in grains]

@@ -516,12 +516,12 @@ def forecast_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def city_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    orders = t.unique_orders().join(t.unique_shoppers().select("customer_id", "city"), "customer_id")
-    return forecast.keyed_forecast(orders, "city")
+    return forecast.keyed_forecast(forecast.city_month_revenue(t.unique_orders(), t.unique_shoppers()), "city")
 
 
 def payment_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return forecast.keyed_forecast(load_tables(spark, path).unique_orders(), "payment_method")
+    orders = load_tables(spark, path).unique_orders()
+    return forecast.keyed_forecast(revenue.period_revenue(orders, "month", ["payment_method"]), "payment_method")
 
 
 # ---------------------------------------------------------------- live tables
@@ -556,3 +556,20 @@ def eda_chart_report(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_model_run(spark: SparkSession, path: str) -> DataFrame:
     return runs.customer_model_run(spark, path)
+
+
+# ---------------------------------------------------------------- learned-model reports
+
+
+def learned_cluster_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Profiles and names of the k-means segments (rather than spend tiers)."""
+    f, z = _z(spark, path)
+    clusters = materialize(segmentation.segment_customers(z, f.select("customer_id", "monetary")))
+    return segmentation.named_profiles(segmentation.cluster_profiles(f, clusters))
+
+
+def churn_model_report(spark: SparkSession, path: str) -> DataFrame:
+    """Classification report of the churn forest on its held-out test split."""
+    split, model = _fit(spark, path)
+    test_scored = churn.score_churn(model, split.where(F.col("split") == "test"), keep=["churned"])
+    return churn.classification_report(churn.confusion_matrix(test_scored))

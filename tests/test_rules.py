@@ -302,3 +302,19 @@ def test_ridge_matches_closed_form(spark):
         (dt.date(2023, m, 28), float(m)) for m in range(1, 13)], "ds date, y double")
     fc2 = forecast.forecast(forecast.seasonal_features(end_series)).orderBy("step").collect()
     assert [r.ds for r in fc2] == [dt.date(2024, m, 30) for m in range(7, 13)]
+
+
+def test_single_key_forecast_equals_plain_forecast(spark):
+    rows = []
+    oid = 0
+    for m in range(1, 13):
+        for k in range(m % 4 + 1):
+            oid += 1
+            rows.append((oid, 1 + k % 2, TS(2023, m, 3 + k), "Delivered", f"{100 * m + 7 * k}.00"))
+    o = orders_df(spark, rows)
+    s = shoppers_df(spark, [(1, "Only", dt.date(2022, 1, 1)), (2, "Only", dt.date(2022, 1, 1))])
+    keyed = forecast.keyed_forecast(forecast.city_month_revenue(o, s), "city").orderBy("step").collect()
+    plain = forecast.forecast(forecast.monthly_series(o)).orderBy("step").collect()
+    assert [r.city for r in keyed] == ["Only"] * 6
+    assert np.allclose([r.forecast for r in keyed], [r.forecast for r in plain], rtol=1e-12)
+    assert [r.ds for r in keyed] == [r.ds for r in plain]
