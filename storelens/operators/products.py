@@ -34,11 +34,11 @@ CATALOG_BROADCAST_LIMIT = 1_000_000
 def lines_by_order(lines: DataFrame) -> DataFrame:
     """Distinct order lines, hash-partitioned by order_id.
 
-    Copies of a line are identical, so deduplicating on (order_id, item_id)
-    equals deduplicating on item_id, and the existing order_id partitioning
-    satisfies it without a second shuffle.
+    Copies of a line are identical, so a distinct over the line's columns
+    keeps one copy per item_id; hash partitioning on order_id already clusters
+    every group of copies, so the distinct adds no second shuffle.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    return lines.repartition("order_id").distinct()
 
 
 def catalog(products: DataFrame) -> DataFrame:

@@ -26,31 +26,35 @@ from storelens.sources import curate
 from storelens.sources.tables import load_tables
 from storelens.streaming import live
 
+# Order columns the revenue, customer, product and forecast reports read; the
+# rest (subtotal, tax, shipping, delivery time) is pruned at the scan.
+ORDER_FACTS = ("order_id", "customer_id", "order_date", "status", "payment_method", "total_amount")
+
 # ---------------------------------------------------------------- revenue and orders
 
 
 def monthly_revenue_trend(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.monthly_revenue_trend(load_tables(spark, path).unique_orders())
+    return revenue.monthly_revenue_trend(load_tables(spark, path).unique_orders(*ORDER_FACTS))
 
 
 def monthly_revenue_scaled(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.monthly_revenue_scaled(load_tables(spark, path).unique_orders())
+    return revenue.monthly_revenue_scaled(load_tables(spark, path).unique_orders(*ORDER_FACTS))
 
 
 def resample_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.resample_revenue(load_tables(spark, path).unique_orders())
+    return revenue.resample_revenue(load_tables(spark, path).unique_orders(*ORDER_FACTS))
 
 
 def peak_period(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.peak_period(revenue.resample_revenue(load_tables(spark, path).unique_orders()))
+    return revenue.peak_period(revenue.resample_revenue(load_tables(spark, path).unique_orders(*ORDER_FACTS)))
 
 
 def weekly_rolling_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.weekly_rolling_revenue(load_tables(spark, path).unique_orders())
+    return revenue.weekly_rolling_revenue(load_tables(spark, path).unique_orders(*ORDER_FACTS))
 
 
 def centered_rolling_mean(spark: SparkSession, path: str) -> DataFrame:
-    weekly = revenue.delivered_series(load_tables(spark, path).unique_orders(), "week")
+    weekly = revenue.delivered_series(load_tables(spark, path).unique_orders(*ORDER_FACTS), "week")
     return revenue.centered_rolling_mean(weekly)
 
 
@@ -66,35 +70,35 @@ def filter_domain(spark: SparkSession, path: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.kpi_summary(revenue.filter_orders(t.unique_orders(), t.shoppers))
+    return revenue.kpi_summary(revenue.filter_orders(t.unique_orders(*ORDER_FACTS), t.shoppers))
 
 
 def period_over_period(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.period_over_period(t.unique_orders(), t.shoppers)
+    return revenue.period_over_period(t.unique_orders(*ORDER_FACTS), t.shoppers)
 
 
 def order_status_mix(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.order_status_mix(load_tables(spark, path).unique_orders())
+    return revenue.order_status_mix(load_tables(spark, path).unique_orders(*ORDER_FACTS))
 
 
 def payment_mix(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.payment_mix(load_tables(spark, path).unique_orders())
+    return revenue.payment_mix(load_tables(spark, path).unique_orders(*ORDER_FACTS))
 
 
 def top_cities(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.top_cities(t.unique_orders(), t.unique_shoppers())
+    return revenue.top_cities(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
 
 
 def channel_order_value(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.channel_order_value(t.unique_orders(), t.unique_shoppers())
+    return revenue.channel_order_value(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
 
 
 def payment_share_by_city(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.payment_share_by_city(t.unique_orders(), t.unique_shoppers())
+    return revenue.payment_share_by_city(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
 
 
 # ---------------------------------------------------------------- products and categories
@@ -102,7 +106,7 @@ def payment_share_by_city(spark: SparkSession, path: str) -> DataFrame:
 
 def _sold(spark: SparkSession, path: str, status: str | None = "Delivered") -> tuple[DataFrame, DataFrame]:
     t = load_tables(spark, path)
-    return products.sold_lines(t.lines, t.unique_orders(), t.products, status=status), t.products
+    return products.sold_lines(t.lines, t.unique_orders(*ORDER_FACTS), t.products, status=status), t.products
 
 
 def category_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -136,7 +140,7 @@ def price_distribution(spark: SparkSession, path: str) -> DataFrame:
 
 def discount_sample(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return products.discount_sample(t.lines, t.unique_orders(), t.products)
+    return products.discount_sample(t.lines, t.unique_orders(*ORDER_FACTS), t.products)
 
 
 def active_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -184,7 +188,7 @@ def channel_conversion(spark: SparkSession, path: str) -> DataFrame:
 
 def _rfm_base(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return customers.rfm_base(t.unique_orders(), t.unique_shoppers())
+    return customers.rfm_base(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
 
 
 def _rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
@@ -201,7 +205,7 @@ def rfm_base(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rfm_ntile(spark: SparkSession, path: str) -> DataFrame:
-    return customers.rfm_ntile(customers.delivered_rfm(load_tables(spark, path).unique_orders()))
+    return customers.rfm_ntile(customers.delivered_rfm(load_tables(spark, path).unique_orders(*ORDER_FACTS)))
 
 
 def rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
@@ -214,7 +218,7 @@ def rfm_quantile_approx(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_ltv(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return customers.customer_ltv(t.unique_orders(), t.unique_shoppers())
+    return customers.customer_ltv(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
 
 
 def customer_segment_mix(spark: SparkSession, path: str) -> DataFrame:
@@ -258,7 +262,7 @@ def table_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def orders_before_signup(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return quality.orders_before_signup(t.unique_orders(), t.unique_shoppers())
+    return quality.orders_before_signup(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
 
 
 def invalid_prices(spark: SparkSession, path: str) -> DataFrame:
@@ -275,13 +279,13 @@ def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    lines = products.sold_lines(t.lines, t.unique_orders(), t.products, status=None)
-    return quality.load_summary(t.unique_orders(), lines, t.unique_sessions())
+    lines = products.sold_lines(t.lines, t.unique_orders(*ORDER_FACTS), t.products, status=None)
+    return quality.load_summary(t.unique_orders(*ORDER_FACTS), lines, t.unique_sessions())
 
 
 def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return quality.data_quality_report(t.raw(), t.unique_orders(), t.unique_shoppers())
+    return quality.data_quality_report(t.raw(), t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
 
 
 # ---------------------------------------------------------------- customer features
@@ -289,7 +293,7 @@ def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
 
 def _feature_blocks(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     t = load_tables(spark, path)
-    orders = t.unique_orders()
+    orders = t.unique_orders(*ORDER_FACTS, "shipping_fee")
     lines = products.sold_lines(
         t.lines, orders, t.products, status=None, order_cols=("order_id", "customer_id")
     )
@@ -309,7 +313,7 @@ def customer_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_features(spark: SparkSession, path: str) -> DataFrame:
-    return features.order_features(load_tables(spark, path).unique_orders())
+    return features.order_features(load_tables(spark, path).unique_orders(*ORDER_FACTS, "shipping_fee"))
 
 
 def category_diversity(spark: SparkSession, path: str) -> DataFrame:
@@ -477,7 +481,7 @@ def pca_projection(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, path: str) -> DataFrame:
-    return forecast.monthly_series(load_tables(spark, path).unique_orders())
+    return forecast.monthly_series(load_tables(spark, path).unique_orders(*ORDER_FACTS))
 
 
 def seasonal_features(spark: SparkSession, path: str) -> DataFrame:
@@ -502,7 +506,7 @@ def forecast_residuals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _dashboard_forecast(spark: SparkSession, path: str) -> DataFrame:
-    series = forecast.dashboard_series(load_tables(spark, path).unique_orders())
+    series = forecast.dashboard_series(load_tables(spark, path).unique_orders(*ORDER_FACTS))
     return forecast.forecast(series, train_periods=None, ddof=1, month_start=True)
 
 
@@ -516,11 +520,12 @@ def forecast_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def city_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return forecast.keyed_forecast(forecast.city_month_revenue(t.unique_orders(), t.unique_shoppers()), "city")
+    per_city = forecast.city_month_revenue(t.unique_orders(*ORDER_FACTS), t.unique_shoppers("city"))
+    return forecast.keyed_forecast(per_city, "city")
 
 
 def payment_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
-    orders = load_tables(spark, path).unique_orders()
+    orders = load_tables(spark, path).unique_orders(*ORDER_FACTS)
     return forecast.keyed_forecast(revenue.period_revenue(orders, "month", ["payment_method"]), "payment_method")
 
 

@@ -120,14 +120,17 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(path, f"{name}.parquet"))
 
 
-def unique_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key value.
-
-    Rows that share a key are identical copies, so keeping any one is exact.
-    Spark plans this as a partial aggregate on the key: copies that land in the
-    same input split collapse before the shuffle.
+def unique_by_key(df: DataFrame, key: str, cols: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key value, keeping `key` and `cols` (all columns if none).
+
+    Rows that share a key are identical copies, so a plain distinct over the
+    kept columns is exact. Written as select-then-distinct, the kept columns
+    are pruned at the Parquet scan, the distinct is a hash aggregate with
+    map-side combining, and later filters on any kept column are pushed below
+    it into the scan.
     """
-    return df.dropDuplicates([key])
+    keep = list(dict.fromkeys([key, *cols])) if cols else df.columns
+    return df.select(*keep).distinct()
 
 
 @dataclass(frozen=True)
@@ -150,23 +153,25 @@ class ShopTables:
             "web_sessions": self.sessions,
         }
 
-    def _unique(self, df: DataFrame, key: str) -> DataFrame:
-        return df if self.curated else unique_by_key(df, key)
+    def _unique(self, df: DataFrame, key: str, cols: tuple[str, ...]) -> DataFrame:
+        if self.curated:
+            return df.select(*dict.fromkeys([key, *cols])) if cols else df
+        return unique_by_key(df, key, cols)
 
-    def unique_shoppers(self) -> DataFrame:
-        return self._unique(self.shoppers, "customer_id")
+    def unique_shoppers(self, *cols: str) -> DataFrame:
+        return self._unique(self.shoppers, "customer_id", cols)
 
-    def unique_products(self) -> DataFrame:
-        return self._unique(self.products, "product_id")
+    def unique_products(self, *cols: str) -> DataFrame:
+        return self._unique(self.products, "product_id", cols)
 
-    def unique_orders(self) -> DataFrame:
-        return self._unique(self.orders, "order_id")
+    def unique_orders(self, *cols: str) -> DataFrame:
+        return self._unique(self.orders, "order_id", cols)
 
-    def unique_lines(self) -> DataFrame:
-        return self._unique(self.lines, "item_id")
+    def unique_lines(self, *cols: str) -> DataFrame:
+        return self._unique(self.lines, "item_id", cols)
 
-    def unique_sessions(self) -> DataFrame:
-        return self._unique(self.sessions, "session_id")
+    def unique_sessions(self, *cols: str) -> DataFrame:
+        return self._unique(self.sessions, "session_id", cols)
 
 
 def load_tables(spark: SparkSession, path: str, curated: bool = False) -> ShopTables:
