@@ -106,7 +106,7 @@ def payment_share_by_city(spark: SparkSession, path: str) -> DataFrame:
 
 def _sold(spark: SparkSession, path: str, status: str | None = "Delivered") -> tuple[DataFrame, DataFrame]:
     t = load_tables(spark, path)
-    return products.sold_lines(t.lines, t.unique_orders(*ORDER_FACTS), t.products, status=status), t.products
+    return products.sold_lines(t.lines, t.unique_orders("status"), t.products, status=status), t.products
 
 
 def category_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -161,26 +161,26 @@ def order_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def label_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.label_sessions(load_tables(spark, path).unique_sessions())
+    return pricing.label_sessions(load_tables(spark, path).unique_sessions("pages_viewed"))
 
 
 # ---------------------------------------------------------------- web funnel
 
 
 def exit_page_analysis(spark: SparkSession, path: str) -> DataFrame:
-    return funnel.exit_page_analysis(load_tables(spark, path).unique_sessions())
+    return funnel.exit_page_analysis(load_tables(spark, path).unique_sessions("exit_page", "converted"))
 
 
 def session_funnel(spark: SparkSession, path: str) -> DataFrame:
-    return funnel.session_funnel(load_tables(spark, path).unique_sessions())
+    return funnel.session_funnel(load_tables(spark, path).unique_sessions("pages_viewed"))
 
 
 def device_conversion(spark: SparkSession, path: str) -> DataFrame:
-    return funnel.device_conversion(load_tables(spark, path).unique_sessions())
+    return funnel.device_conversion(load_tables(spark, path).unique_sessions("device", "converted", "duration_seconds"))
 
 
 def channel_conversion(spark: SparkSession, path: str) -> DataFrame:
-    return funnel.channel_conversion(load_tables(spark, path).unique_sessions())
+    return funnel.channel_conversion(load_tables(spark, path).unique_sessions("channel", "converted"))
 
 
 # ---------------------------------------------------------------- customers
@@ -280,7 +280,7 @@ def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
 def load_summary(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     lines = products.sold_lines(t.lines, t.unique_orders(*ORDER_FACTS), t.products, status=None)
-    return quality.load_summary(t.unique_orders(*ORDER_FACTS), lines, t.unique_sessions())
+    return quality.load_summary(t.unique_orders("status", "total_amount"), lines, t.unique_sessions("converted"))
 
 
 def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
@@ -295,13 +295,15 @@ def _feature_blocks(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     t = load_tables(spark, path)
     orders = t.unique_orders(*ORDER_FACTS, "shipping_fee")
     lines = products.sold_lines(
-        t.lines, orders, t.products, status=None, order_cols=("order_id", "customer_id")
+        t.lines, t.unique_orders("customer_id"), t.products, status=None, order_cols=("order_id", "customer_id")
     )
     return {
         "tenure": features.customer_tenure(t.unique_shoppers()),
         "orders": features.order_features(orders),
         "diversity": features.category_diversity(lines),
-        "sessions": features.session_features(t.unique_sessions()),
+        "sessions": features.session_features(
+            t.unique_sessions("customer_id", "duration_seconds", "pages_viewed", "converted", "device")
+        ),
     }
 
 
@@ -321,7 +323,9 @@ def category_diversity(spark: SparkSession, path: str) -> DataFrame:
 
 
 def session_features(spark: SparkSession, path: str) -> DataFrame:
-    return features.session_features(load_tables(spark, path).unique_sessions())
+    return features.session_features(
+        load_tables(spark, path).unique_sessions("customer_id", "duration_seconds", "pages_viewed", "converted", "device")
+    )
 
 
 def customer_tenure(spark: SparkSession, path: str) -> DataFrame:
