@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.session import materialize
+from storelens.session import stored
 
 _LOCAL_BITS = 33
 
@@ -52,9 +52,9 @@ def global_row_index(
     # The rows are read three times (range sampling, per-partition counts and
     # numbering); a stored copy makes all three see the same rows and keeps
     # the input's own plan from running three times.
-    stored = materialize(df)
+    rows = stored(df)
     ordered = (
-        stored.repartitionByRange(parts, *order_by)
+        rows.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mono", _LOCAL_BITS))

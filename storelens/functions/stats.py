@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.ranking import global_row_index, group_row_index
+from storelens.session import stored
 
 _NO_GROUP = "_all"
 
@@ -72,6 +73,7 @@ def box_statistics(
     groups (categories, segments) are few, so the per-group fences are
     broadcast back to the rows.
     """
+    df = stored(df)
     quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], group_by, tie_breaker)
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     x = F.col(value).cast("double")

@@ -19,6 +19,7 @@ from storelens.functions.numeric import percent, ratio, round_half_away
 from storelens.functions.ranking import add_ntile, global_row_index
 from storelens.functions.sqltext import UNIQUE_ORDERS, UNIQUE_SHOPPERS, box_stats_sql, half_away, histogram_sql, pct
 from storelens.functions.stats import box_statistics, equal_width_histogram, exact_quantiles
+from storelens.session import stored
 
 AS_OF = dt.datetime(2024, 6, 30)
 MONEY_SUM = "decimal(28,2)"
@@ -131,7 +132,7 @@ def rfm_ntile(base: DataFrame, tiles: int = 5) -> DataFrame:
     most recent, most frequent and highest-spending buyers (ties by
     customer_id), their sum and a segment label."""
     key = F.col("customer_id").asc()
-    base = base.select("customer_id", "recency_days", "frequency", "monetary")
+    base = stored(base.select("customer_id", "recency_days", "frequency", "monetary"))
     # The three scores are independent ranks of the same rows, joined back on
     # the customer key.
     r = add_ntile(base, [F.col("recency_days").asc(), key], tiles, "r_score")
@@ -226,6 +227,7 @@ def rfm_quantile(base: DataFrame) -> DataFrame:
     equal values share a bin, so a bin may be empty. f is the quintile of the
     rank of (frequency, customer_id).
     """
+    base = stored(base)
     names_r = [f"_r{i}" for i in range(1, 5)]
     names_m = [f"_m{i}" for i in range(1, 5)]
     er = exact_quantiles(base, "recency_days", _EDGE_PROBS, names_r, tie_breaker="customer_id").drop("n")
@@ -239,6 +241,7 @@ def rfm_quantile_approx(base: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """`rfm_quantile` with quintile edges of recency and monetary from
     `percentile_approx` (rank error at most n / accuracy), for customer tables
     too large for exact edges; f stays exact."""
+    base = stored(base)
     probs = F.array(*[F.lit(p) for p in _EDGE_PROBS])
     raw = base.agg(
         F.percentile_approx(F.col("recency_days").cast("double"), probs, accuracy).alias("_re"),

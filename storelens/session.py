@@ -73,6 +73,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(base)
 
 
+_STORED_NODES = {"Project", "Filter", "Relation", "LogicalRelation"}
+
+
+def reads_stored_files(df: DataFrame) -> bool:
+    """True when `df` only filters and projects stored files, so reading it
+    again costs one scan and returns the same rows."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-").split(" ", 1)[0]
+        if node and node not in _STORED_NODES:
+            return False
+    return True
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as a Parquet table in the shared checkpoint folder and
     continue from the stored copy.
@@ -86,3 +100,8 @@ def materialize(df: DataFrame) -> DataFrame:
     target = work_dir(spark, "table")
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` itself when it already reads stored files, else a stored copy."""
+    return df if reads_stored_files(df) else materialize(df)
