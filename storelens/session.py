@@ -99,9 +99,27 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     target = work_dir(spark, "table")
     df.write.mode("errorifexists").parquet(target)
+    _STORED_TABLES.append(target)
     return spark.read.parquet(target)
 
 
+_STORED_TABLES: list[str] = []
+
+
+def release_work_tables(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process stored with `materialize`
+    (and only those); returns how many were removed. Call it once the results
+    that read them have been written or collected."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STORED_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(_STORED_TABLES.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed
+
+
 def stored(df: DataFrame) -> DataFrame:
     """`df` itself when it already reads stored files, else a stored copy."""
     return df if reads_stored_files(df) else materialize(df)

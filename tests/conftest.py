@@ -9,17 +9,18 @@ import tempfile
 import duckdb
 import pytest
 
-from storelens.session import build_session
+from storelens.session import build_session, release_work_tables
 
 TABLE_NAMES = ("shoppers", "catalog_products", "shop_orders", "order_lines", "web_sessions")
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[*]", shuffle_partitions=8)
+    session = build_session(master="local[*]", shuffle_partitions=8, extra={"spark.driver.memory": "8g"})
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-test-"))
     yield session
+    release_work_tables(session)
 
 
 @pytest.fixture(scope="session")
