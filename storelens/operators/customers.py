@@ -19,6 +19,7 @@ from storelens.functions.numeric import percent, ratio, round_half_away
 from storelens.functions.ranking import add_ntile, global_row_index
 from storelens.functions.sqltext import UNIQUE_ORDERS, UNIQUE_SHOPPERS, box_stats_sql, half_away, histogram_sql, pct
 from storelens.functions.stats import box_statistics, equal_width_histogram, exact_quantiles
+from storelens.operators.revenue import ntz_literal
 from storelens.session import stored
 
 AS_OF = dt.datetime(2024, 6, 30)
@@ -29,7 +30,7 @@ RFM_LABELS = ("Hibernating", "At-Risk", "Loyal", "Champions")
 
 
 def as_of_literal(as_of: dt.datetime = AS_OF) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def whole_days_since(ts: Column | str, as_of: dt.datetime = AS_OF) -> Column:

@@ -253,7 +253,13 @@ def _date_range(start: dt.date, end: dt.date) -> F.Column:
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     ts = F.col("order_date")
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    return (ts >= ntz_literal(lo)) & (ts < ntz_literal(hi))
+
+
+def ntz_literal(value: dt.datetime) -> F.Column:
+    """A zone-less timestamp literal, built from text so no time zone of the
+    Python process or the session can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def shoppers_in_cities(shoppers: DataFrame, cities: Sequence[str]) -> DataFrame:
