@@ -10,12 +10,15 @@ computed the way a distributed sort does it:
 2. sort inside each partition and take the position inside the partition from
    `monotonically_increasing_id` (partition index in the upper bits, local
    position in the lower 33 bits);
-3. count rows per partition, turn the counts into running offsets (one row per
+3. store the numbered rows once, so the per-partition counts and the final
+   numbering read the very same partition assignment (range bounds come from
+   sampling, and two evaluations of the same plan could sample differently);
+4. count rows per partition, turn the counts into running offsets (one row per
    partition, so the offsets table is bounded by the partition count) and
    broadcast them back.
 
-The result is deterministic: the sort key is unique, and range bounds are
-sampled deterministically from the same input.
+A row's final index is the number of rows before it in the total order, so it
+does not depend on where the range bounds fall.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.session import stored
+from storelens.session import materialize, stored
 
 _LOCAL_BITS = 33
 
@@ -53,7 +56,7 @@ def global_row_index(
     # numbering); a stored copy makes all three see the same rows and keeps
     # the input's own plan from running three times.
     rows = stored(df)
-    ordered = (
+    ordered = materialize(
         rows.repartitionByRange(parts, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_mono", F.monotonically_increasing_id())
@@ -143,7 +146,9 @@ def running_totals(
     offsets and broadcast back.
     """
     parts = _partition_count(df, buckets)
-    ranged = df.repartitionByRange(parts, *order_by).withColumn("_part", F.spark_partition_id())
+    # Stored once so the in-partition sums and the partition totals see the
+    # same partition assignment.
+    ranged = materialize(stored(df).repartitionByRange(parts, *order_by).withColumn("_part", F.spark_partition_id()))
     inside = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(inside).alias(f"_run_{c}") for c in value_cols])
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in value_cols])
