@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.ranking import global_row_index, group_row_index
@@ -23,6 +23,52 @@ def _interpolate(lo_val: Column, hi_val: Column, frac: Column) -> Column:
     return lo_val + (hi_val - lo_val) * frac
 
 
+# Largest number of distinct (group, value) pairs for which quantiles are read
+# off a table of value counts instead of exact ranks.
+DISTINCT_VALUE_LIMIT = 100_000
+
+
+def _quantiles_from_ranks(base: DataFrame, value: str, probs, names, keys, order) -> DataFrame:
+    """Exact quantiles from row positions (range-partitioned ranks)."""
+    if keys == [_NO_GROUP]:
+        ranked = global_row_index(base, order, index_col="_i", total_col="_n")
+    else:
+        ranked = group_row_index(base, keys, order, index_col="_i", total_col="_n")
+    aggs = [F.first("_n").alias("n")]
+    wanted = F.lit(False)
+    for p, name in zip(probs, names, strict=True):
+        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        wanted = wanted | (F.col("_i") == lo) | (F.col("_i") == hi)
+        aggs += [
+            F.max(F.when(F.col("_i") == lo, F.col(value).cast("double"))).alias(f"_{name}_lo"),
+            F.max(F.when(F.col("_i") == hi, F.col(value).cast("double"))).alias(f"_{name}_hi"),
+            F.first(pos - lo).alias(f"_{name}_frac"),
+        ]
+    return ranked.where(wanted).groupBy(*keys).agg(*aggs)
+
+
+def _quantiles_from_counts(counts: DataFrame, value: str, probs, names, keys) -> DataFrame:
+    """Exact quantiles from a bounded table of (keys, value, count): a value
+    covers positions [cum - count, cum) of its group in value order."""
+    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    cum = counts.select(
+        *keys, value, F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(whole).alias("_n")
+    )
+    aggs = [F.first("_n").alias("n")]
+    for p, name in zip(probs, names, strict=True):
+        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        x = F.col(value).cast("double")
+        aggs += [
+            F.min(F.when(F.col("_cum") > lo, x)).alias(f"_{name}_lo"),
+            F.min(F.when(F.col("_cum") > hi, x)).alias(f"_{name}_hi"),
+            F.first(pos - lo).alias(f"_{name}_frac"),
+        ]
+    return cum.groupBy(*keys).agg(*aggs)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -34,29 +80,24 @@ def exact_quantiles(
     """One row per group with the value's quantiles at `probs`, named `names`,
     plus the group size `n`.
 
-    `tie_breaker` (a unique column) keeps range partitions balanced when one
-    value repeats many times.
+    When the groups hold few distinct values (at most DISTINCT_VALUE_LIMIT
+    (group, value) pairs, checked with a distributed count), the quantiles are
+    read off the table of value counts. Beyond that, they come from exact
+    range-partitioned ranks; `tie_breaker` (a unique column) keeps those
+    partitions balanced when one value repeats many times. Both ways give the
+    same numbers.
     """
     order = [F.col(value).asc()] + ([F.col(tie_breaker).asc()] if tie_breaker else [])
-    base = df.select(*group_by, value, *([tie_breaker] if tie_breaker else [])).where(F.col(value).isNotNull())
-    if group_by:
-        ranked = group_row_index(base, list(group_by), order, index_col="_i", total_col="_n")
-        keys = list(group_by)
+    source = df if group_by else df.withColumn(_NO_GROUP, F.lit(1))
+    keys = list(group_by) or [_NO_GROUP]
+    base = stored(
+        source.select(*keys, value, *([tie_breaker] if tie_breaker else [])).where(F.col(value).isNotNull())
+    )
+    counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    if counts.limit(DISTINCT_VALUE_LIMIT + 1).count() <= DISTINCT_VALUE_LIMIT:
+        picked = _quantiles_from_counts(counts, value, probs, names, keys)
     else:
-        ranked = global_row_index(base, order, index_col="_i", total_col="_n").withColumn(_NO_GROUP, F.lit(1))
-        keys = [_NO_GROUP]
-    aggs = [F.first("_n").alias("n")]
-    wanted = F.lit(False)
-    for p, name in zip(probs, names, strict=True):
-        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
-        wanted = wanted | (F.col("_i") == lo) | (F.col("_i") == hi)
-        aggs += [
-            F.max(F.when(F.col("_i") == lo, F.col(value).cast("double"))).alias(f"_{name}_lo"),
-            F.max(F.when(F.col("_i") == hi, F.col(value).cast("double"))).alias(f"_{name}_hi"),
-            F.first(pos - lo).alias(f"_{name}_frac"),
-        ]
-    picked = ranked.where(wanted).groupBy(*keys).agg(*aggs)
+        picked = _quantiles_from_ranks(base, value, probs, names, keys, order)
     cols = [*keys, "n"] + [
         _interpolate(F.col(f"_{n}_lo"), F.col(f"_{n}_hi"), F.col(f"_{n}_frac")).alias(n) for n in names
     ]

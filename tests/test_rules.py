@@ -318,3 +318,17 @@ def test_single_key_forecast_equals_plain_forecast(spark):
     assert [r.city for r in keyed] == ["Only"] * 6
     assert np.allclose([r.forecast for r in keyed], [r.forecast for r in plain], rtol=1e-12)
     assert [r.ds for r in keyed] == [r.ds for r in plain]
+
+
+def test_quantile_paths_agree(spark, monkeypatch):
+    from storelens.functions import stats
+
+    rng = np.random.default_rng(0)
+    xs = [float(x) for x in rng.integers(0, 30, 97)] + [100.0]
+    df = spark.createDataFrame([(i, "g" if i % 3 else "h", x) for i, x in enumerate(xs)], "id long, g string, x double")
+    from_counts = sorted(stats.exact_quantiles(df, "x", [0.2, 0.5, 0.75], ["a", "b", "c"], ["g"], "id").collect())
+    monkeypatch.setattr(stats, "DISTINCT_VALUE_LIMIT", 0)
+    from_ranks = sorted(stats.exact_quantiles(df, "x", [0.2, 0.5, 0.75], ["a", "b", "c"], ["g"], "id").collect())
+    assert from_counts == from_ranks
+    g = [x for i, x in enumerate(xs) if i % 3]
+    assert [from_counts[0].a, from_counts[0].b, from_counts[0].c] == pytest.approx(list(np.quantile(g, [0.2, 0.5, 0.75])))
