@@ -1,0 +1,19 @@
+"""Size-checked broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a side is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`df` marked for broadcast when it has at most `limit` rows (counted,
+    reading at most limit + 1 rows), otherwise unchanged so the join shuffles
+    both sides. Only small, already-reduced tables (catalogue, per-group
+    statistics) are passed here, so the check itself is cheap."""
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df

@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.joins import broadcast_if_small
 from storelens.session import materialize, stored
 
 _LOCAL_BITS = 33
@@ -89,8 +90,8 @@ def group_row_index(
 
     Ranks over the key (group, order) globally, then subtracts each group's
     first position. The per-group table holds one row per group; it is
-    broadcast, so use this for a bounded number of groups (classes, segments,
-    categories).
+    broadcast when small (classes, segments, categories) and shuffled
+    otherwise.
     """
     keyed = global_row_index(
         df,
@@ -106,7 +107,7 @@ def group_row_index(
     # NULL is a group of its own, so match keys null-safely.
     cond = [keyed[g].eqNullSafe(renamed[f"_g_{g}"]) for g in group_by]
     return (
-        keyed.join(F.broadcast(renamed), cond, "inner")
+        keyed.join(broadcast_if_small(renamed), cond, "inner")
         .withColumn(index_col, F.col("_global") - F.col("_first"))
         .drop("_global", "_first", *[f"_g_{g}" for g in group_by])
     )

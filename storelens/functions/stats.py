@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.joins import broadcast_if_small
 from storelens.functions.ranking import global_row_index, group_row_index
 from storelens.session import stored
 
@@ -111,8 +112,8 @@ def box_statistics(
     """Per group: n, q1, median, q3, iqr, whiskers (1.5 x IQR rule) and outlier count.
 
     The whiskers are the most extreme values still inside the fences. The
-    groups (categories, segments) are few, so the per-group fences are
-    broadcast back to the rows.
+    per-group fences are broadcast back to the rows when the groups are few
+    (categories, segments).
     """
     df = stored(df)
     quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], group_by, tie_breaker)
@@ -123,7 +124,7 @@ def box_statistics(
     fences = (
         df.select(*group_by, value)
         .where(F.col(value).isNotNull())
-        .join(F.broadcast(quart), list(group_by))
+        .join(broadcast_if_small(quart), list(group_by))
         .groupBy(*group_by)
         .agg(
             F.min(F.when(x >= low_fence, x)).alias("lower_whisker"),
@@ -153,8 +154,9 @@ def equal_width_histogram(
     bucket = F.when(
         F.col("_hi") == F.col("_lo"), F.lit(1)
     ).otherwise(F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + F.lit(1), F.lit(bins)))
-    # Groups are few (genders, classes, or one), so their ranges are broadcast.
-    joined = base.join(F.broadcast(ranges), keys, "inner")
+    # Groups are usually few (genders, classes, or one): their ranges are
+    # broadcast when the size check passes.
+    joined = base.join(broadcast_if_small(ranges), keys, "inner")
     counts = joined.groupBy(*keys, bucket.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias(count_col))
     grid = ranges.select(*keys, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = (

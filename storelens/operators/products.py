@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.joins import broadcast_if_small
 from storelens.functions.numeric import percent, ratio, round_half_away
 from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, box_stats_sql, half_away, pct
 from storelens.functions.stats import box_statistics, exact_quantiles
@@ -42,8 +43,10 @@ def lines_by_order(lines: DataFrame) -> DataFrame:
 
 
 def catalog(products: DataFrame) -> DataFrame:
-    """The catalogue marked for broadcast: it is a fixed set of bounded size."""
-    return F.broadcast(products)
+    """The catalogue, broadcast to the join when its size check passes (it is
+    a fixed set of tens of thousands of products); a larger one is joined by
+    shuffle instead."""
+    return broadcast_if_small(products, CATALOG_BROADCAST_LIMIT)
 
 
 def sold_lines(
