@@ -135,3 +135,37 @@ def test_curation_rerun_is_stable(spark, data_root):
     second = sorted(curate_raw_tables(spark, odd, out).collect())
     assert first == second and load_curated(spark, out).orders.count() == n1
     shutil.rmtree(out)
+
+
+def test_approximate_rfm_edges_match_exact_on_small_tables(spark, sf001):
+    exact = {r.customer_id: (r.r, r.f, r.m) for r in jobs.rfm_quantile(spark, sf001).collect()}
+    approx = {r.customer_id: (r.r, r.f, r.m) for r in jobs.rfm_quantile_approx(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(exact[k][1] == approx[k][1] for k in exact)
+    agree = sum(exact[k] == approx[k] for k in exact) / len(exact)
+    assert agree >= 0.95
+
+
+def test_discount_sample_rows_are_real_delivered_lines(spark, sf001, duck):
+    rows = jobs.discount_sample(spark, sf001).collect()
+    again = jobs.discount_sample(spark, sf001).collect()
+    assert sorted(rows) == sorted(again)
+    truth = {
+        r[0]: r[1:]
+        for r in duck.execute(
+            """SELECT l.item_id, p.category, CAST(l.discount_pct AS DOUBLE) * 100.0, l.line_total
+               FROM (SELECT DISTINCT * FROM order_lines) l JOIN (SELECT DISTINCT * FROM shop_orders) o USING (order_id)
+               JOIN catalog_products p USING (product_id) WHERE o.status = 'Delivered'"""
+        ).fetchall()
+    }
+    assert len({r.item_id for r in rows}) == len(rows)
+    for r in rows:
+        category, disc, total = truth[r.item_id]
+        assert r.category == category and r.line_total == total
+        assert (r.discount_pct_x100 is None and disc is None) or abs(r.discount_pct_x100 - disc) < 1e-9
+    share = duck.execute(
+        """SELECT avg(CASE WHEN o.status = 'Delivered' AND p.product_id IS NOT NULL THEN 1.0 ELSE 0.0 END)
+           FROM (SELECT DISTINCT * FROM order_lines) l LEFT JOIN (SELECT DISTINCT * FROM shop_orders) o USING (order_id)
+           LEFT JOIN catalog_products p USING (product_id)"""
+    ).fetchone()[0]
+    assert abs(len(rows) / 5000 - share) < 0.05
