@@ -455,7 +455,7 @@ def normalize_profiles(spark: SparkSession, path: str) -> DataFrame:
 def _tier_points(spark: SparkSession, path: str) -> DataFrame:
     f, z = _z(spark, path)
     tiers = segmentation.spend_tiers(f)
-    return materialize(segmentation._points(z, tiers, segmentation.Z_COLUMNS))
+    return materialize(segmentation.cluster_points(z, tiers, segmentation.Z_COLUMNS))
 
 
 def silhouette_score(spark: SparkSession, path: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_kmeans_recovers_planted_groups(spark):
 def test_exact_silhouette_matches_brute_force(spark):
     z = _blobs(spark, per=15)
     clusters = z.select("customer_id", F.col("planted").alias("cluster"))
-    points = segmentation._points(z, clusters, segmentation.Z_COLUMNS)
+    points = segmentation.cluster_points(z, clusters, segmentation.Z_COLUMNS)
     ours = segmentation.silhouette_score(points, block_rows=16).first().silhouette
     local = points.toPandas()
     v = np.vstack(local["v"].to_numpy())
