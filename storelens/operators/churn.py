@@ -273,9 +273,10 @@ def risk_band(score: F.Column, include_lowest: bool = False) -> F.Column:
     return expr
 
 
-def churn_risk_bands(scored: DataFrame, score: str = "score") -> DataFrame:
-    """Shoppers, mean monetary value and mean recency per non-empty band."""
-    banded = scored.select(risk_band(F.col(score)).alias("band"), "monetary", "recency_days").where(
+def churn_risk_bands(scored: DataFrame, score: str = "score", include_lowest: bool = False) -> DataFrame:
+    """Shoppers, mean monetary value and mean recency per non-empty band; with
+    `include_lowest`, a score of exactly 0 counts as Low."""
+    banded = scored.select(risk_band(F.col(score), include_lowest).alias("band"), "monetary", "recency_days").where(
         F.col("band").isNotNull()
     )
     return banded.groupBy("band").agg(

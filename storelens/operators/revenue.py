@@ -352,15 +352,18 @@ def period_over_period(
     start: dt.date = FILTER_START,
     end: dt.date = FILTER_END,
     cities: Sequence[str] = FILTER_CITIES,
+    like_for_like: bool = False,
 ) -> DataFrame:
     """Delivered revenue and order count of the filtered window against the
     window just before it.
 
     The previous window is [start - d, start) with d = max(end - start, 1) days
-    and ignores the city filter; a previous revenue of 0 is replaced by 1. Both
-    windows come from one scan of the delivered orders.
+    and ignores the city filter; a previous revenue of 0 is replaced by 1. With
+    `like_for_like`, the previous window has the current window's full length
+    (end - start + 1 days) and the same city filter. Both windows come from one
+    scan of the delivered orders.
     """
-    span = max((end - start).days, 1)
+    span = (end - start).days + 1 if like_for_like else max((end - start).days, 1)
     prev_start = start - dt.timedelta(days=span)
     delivered = orders.where(is_delivered() & _date_range(prev_start, end))
     if cities:
@@ -372,7 +375,7 @@ def period_over_period(
         flagged, in_city = delivered, F.lit(True)
     day = F.to_date("order_date")
     current = (day >= F.lit(start)) & (day <= F.lit(end)) & in_city
-    previous = day < F.lit(start)
+    previous = (day < F.lit(start)) & (in_city if like_for_like else F.lit(True))
     sums = flagged.agg(
         F.coalesce(F.sum(F.when(current, F.col("total_amount"))), F.lit(0)).cast(MONEY_SUM).alias("current_revenue"),
         F.coalesce(F.sum(F.when(previous, F.col("total_amount"))), F.lit(0)).cast(MONEY_SUM).alias("previous_revenue"),

@@ -332,3 +332,20 @@ def test_quantile_paths_agree(spark, monkeypatch):
     assert from_counts == from_ranks
     g = [x for i, x in enumerate(xs) if i % 3]
     assert [from_counts[0].a, from_counts[0].b, from_counts[0].c] == pytest.approx(list(np.quantile(g, [0.2, 0.5, 0.75])))
+
+
+def test_like_for_like_previous_window(spark):
+    o = orders_df(
+        spark,
+        [(1, 1, TS(2024, 3, 15), "Delivered", "100.00"), (2, 2, TS(2024, 3, 2), "Delivered", "50.00"),
+         (3, 1, TS(2024, 3, 1, 23), "Delivered", "70.00")],
+    )
+    s = shoppers_df(spark, [(1, "A", dt.date(2023, 1, 1)), (2, "B", dt.date(2023, 1, 1))])
+    r = revenue.period_over_period(o, s, dt.date(2024, 3, 11), dt.date(2024, 3, 20), ["A"], like_for_like=True).collect()[0]
+    assert (r.previous_revenue, r.previous_orders) == (Decimal("70.00"), 1)
+
+
+def test_zero_score_band_option(spark):
+    s = spark.createDataFrame([(0.0, 1.0, 3), (0.5, 2.0, 5)], "score double, monetary double, recency_days int")
+    assert {r.band for r in churn.churn_risk_bands(s).collect()} == {"Medium"}
+    assert {r.band for r in churn.churn_risk_bands(s, include_lowest=True).collect()} == {"Low", "Medium"}
