@@ -582,3 +582,26 @@ def churn_model_report(spark: SparkSession, path: str) -> DataFrame:
     split, model = _fit(spark, path)
     test_scored = churn.score_churn(model, split.where(F.col("split") == "test"), keep=["churned"])
     return churn.classification_report(churn.confusion_matrix(test_scored))
+
+
+def churn_leak_check(spark: SparkSession, path: str) -> DataFrame:
+    """Held-out AUC and accuracy of the churn forest with all twenty inputs and
+    without recency_days, the input the churn label is a threshold on."""
+    split = _split(spark, path)
+    train = split.where(F.col("split") == "train")
+    test = split.where(F.col("split") == "test")
+    variants = {
+        "all inputs": churn.CHURN_INPUTS,
+        "without recency_days": tuple(c for c in churn.CHURN_INPUTS if c != "recency_days"),
+    }
+    parts = []
+    for label, inputs in variants.items():
+        scored = churn.score_churn(churn.train_churn(train, inputs=inputs), test, keep=["churned"])
+        auc = churn.roc_auc(scored, score="churn_probability").select("auc")
+        acc = scored.agg(F.avg((F.col("predicted") == F.col("churned")).cast("double")).alias("test_accuracy"))
+        parts.append(
+            auc.withColumn("_k", F.lit(1))
+            .join(acc.withColumn("_k", F.lit(1)), "_k")
+            .select(F.lit(label).alias("inputs"), F.col("auc").alias("test_auc"), "test_accuracy")
+        )
+    return parts[0].unionByName(parts[1])
