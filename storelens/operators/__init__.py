@@ -1,0 +1 @@
+"""The reports, each a function from DataFrames to a DataFrame."""

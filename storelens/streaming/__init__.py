@@ -1,0 +1 @@
+"""Live tables kept current with Structured Streaming."""
