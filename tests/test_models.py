@@ -169,3 +169,19 @@ def test_discount_sample_rows_are_real_delivered_lines(spark, sf001, duck):
            LEFT JOIN catalog_products p USING (product_id)"""
     ).fetchone()[0]
     assert abs(len(rows) / 5000 - share) < 0.05
+
+
+def test_segments_are_a_kmeans_fixed_point(spark, sf001):
+    clusters = jobs.segment_customers(spark, sf001).cache()
+    sizes = {r.cluster: r["count"] for r in clusters.groupBy("cluster").count().collect()}
+    assert sorted(sizes) == [0, 1, 2, 3] and all(v > 0 for v in sizes.values())
+    z = jobs.standardize_features(spark, sf001)
+    assert segmentation.fixed_point_check(z, clusters).count() == 0
+    means = (
+        clusters.join(jobs.customer_features(spark, sf001).select("customer_id", "monetary"), "customer_id")
+        .groupBy("cluster")
+        .agg(F.avg("monetary").alias("m"))
+        .orderBy("cluster")
+        .collect()
+    )
+    assert [r.m for r in means] == sorted(r.m for r in means)
