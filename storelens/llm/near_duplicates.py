@@ -56,7 +56,7 @@ def signature(cells: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """
     horizon = coordinates * (np.log(coordinates) + 4) / len(cells)
     while True:
-        step = int(horizon + 4 * np.sqrt(horizon)) + 1
+        step = int(horizon + 1.5 * np.sqrt(horizon)) + 1
         at, alive, thrown = np.zeros(len(cells)), cells, 0
         times, darts = [], []
         while len(alive):
@@ -69,10 +69,14 @@ def signature(cells: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
             darts.append(dart[inside])
             alive, at, thrown = alive[inside[:, -1]], arrival[inside[:, -1], -1], thrown + step
         time, dart = np.concatenate(times), mix(np.concatenate(darts))
-        order = np.argsort(time, kind="stable")
-        hit, first = np.unique(dart[order] % np.uint64(coordinates), return_index=True)
-        if len(hit) == coordinates:
-            return mix(dart[order][first])
+        coordinate = (dart % np.uint64(coordinates)).astype(np.intp)
+        earliest = np.full(coordinates, np.inf)
+        np.minimum.at(earliest, coordinate, time)
+        if earliest.max() < np.inf:
+            first = time == earliest[coordinate]
+            found = np.zeros(coordinates, np.uint64)
+            found[coordinate[first]] = dart[first]
+            return mix(found)
         horizon *= 2
 
 
@@ -91,7 +95,8 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for row in found.reshape(BANDS, ROWS).T:
                     bands = mix(bands + row)
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-                short = np.unique((cells >> np.uint64(32)).astype(np.uint32))
+                short = np.sort((cells >> np.uint64(32)).astype(np.uint32))
+                short = short[np.diff(short, prepend=short[0] ^ np.uint32(1)) != 0]
                 rows.append((doc_id, xxh3_128_hexdigest(" ".join(words)), bands, found.astype(np.uint8).tobytes(), short.tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "content", "bands", "signature", "windows"])
 

@@ -131,6 +131,9 @@ def with_ledger(docs: DataFrame, text: str = "text", ledger: str = "ledger") ->
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
+    # The row number is always positive. It keeps the optimizer from rewriting a
+    # later filter on the ledger in terms of the texts, with every step repeated.
+    failed = F.when(F.monotonically_increasing_id() >= 0, failed)
     return out.withColumn(tmp, F.struct(f"{tmp}.*", failed.alias("failed"))).drop(by_hash).withColumnRenamed(tmp, ledger)
 
 

@@ -11,11 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import mixing, pseudonyms, quality_rules, resharding
+from storelens.llm import mixing, pieces, pseudonyms, quality_rules, resharding
 from storelens.llm.common import read_table
+from storelens.llm.html_text import extract_text
+from storelens.llm.line_dedup import delete_repeated_passages
 from storelens.llm.near_duplicates import near_duplicate_classes
+from storelens.llm.nearest import nearest
+from storelens.llm.weak_quality import classify
 
 SHARDS = 40
+MODEL_FILE = "piece_bpe_32k.model"
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +61,32 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages it repeats from earlier ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return delete_repeated_passages(docs)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the text they decode to. The model is
+    `piece_bpe_32k.model` in the folder TOKENIZER_DIR."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    docs = pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return pieces.decode(docs, model).withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of each vector whose id is divisible by 20."""
+    return nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and verdict of the weakly trained classifier for every document."""
+    return classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
