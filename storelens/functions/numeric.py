@@ -34,6 +34,14 @@ def percent(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(F.lit(100.0) * as_double(numerator), as_double(denominator))
 
 
-def mean_of_sum(total: Column | str, count: Column | str) -> Column:
-    """A mean from an exact (decimal) sum and a count, as a double."""
-    return ratio(total, count)
+def money_mean(total: Column | str, count: Column | str) -> Column:
+    """total / count rounded half away from zero to whole hundredths, as a double.
+
+    Worked out in whole hundredths: a quotient in binary floating point can fall
+    just below a tie and lose a cent. NULL when the count is 0 or NULL.
+    """
+    hundredths = ((F.col(total) if isinstance(total, str) else total) * 100).cast("long")
+    n = F.nullif((F.col(count) if isinstance(count, str) else count).cast("long"), F.lit(0).cast("long"))
+    doubled, step = 2 * F.abs(hundredths) + n, 2 * n
+    whole = (doubled - F.try_mod(doubled, step)) / step
+    return F.signum(hundredths) * F.round(whole) / F.lit(100.0)

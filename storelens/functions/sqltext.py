@@ -19,8 +19,10 @@ def pct(numerator: str, denominator: str) -> str:
     return f"(100.0 * CAST({numerator} AS DOUBLE) / NULLIF(CAST({denominator} AS DOUBLE), 0))"
 
 
-def div(numerator: str, denominator: str) -> str:
-    return f"(CAST({numerator} AS DOUBLE) / NULLIF(CAST({denominator} AS DOUBLE), 0))"
+def money_mean_sql(total: str, count: str) -> str:
+    """SQL for a mean of money rounded half away from zero to hundredths, in whole numbers."""
+    cents = f"CAST(({total}) * 100 AS HUGEINT)"
+    return f"(sign({cents}) * ((2 * abs({cents}) + ({count})) // (2 * ({count}))) / 100.0)"
 
 
 # One copy per declared key; copies are identical in every column.

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import month_label
-from storelens.functions.numeric import percent, ratio, round_half_away
+from storelens.functions.numeric import money_mean, percent, ratio, round_half_away
 from storelens.functions.ranking import add_ntile, global_row_index
-from storelens.functions.sqltext import UNIQUE_ORDERS, UNIQUE_SHOPPERS, box_stats_sql, half_away, histogram_sql, pct
+from storelens.functions.sqltext import UNIQUE_ORDERS, UNIQUE_SHOPPERS, box_stats_sql, half_away, histogram_sql, money_mean_sql, pct
 from storelens.functions.stats import box_statistics, equal_width_histogram, exact_quantiles
 from storelens.operators.revenue import ntz_literal
 from storelens.session import stored
@@ -93,7 +93,7 @@ def delivered_rfm(orders: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         whole_days_since("_last", as_of).alias("recency_days"),
         "frequency",
         "monetary",
-        round_half_away(ratio("monetary", "frequency"), 2).alias("avg_order_value"),
+        money_mean("monetary", "frequency").alias("avg_order_value"),
     )
 
 
@@ -106,7 +106,7 @@ def rfm_base(orders: DataFrame, shoppers: DataFrame, as_of: dt.datetime = AS_OF)
 _RFM_BASE_CTE = f"""
   SELECT o.customer_id, {_sql_days_since('max(o.order_date)')} AS recency_days,
          CAST(count(*) AS BIGINT) AS frequency, CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS monetary,
-         {half_away('CAST(sum(o.total_amount) AS DOUBLE) / count(*)', 2)} AS avg_order_value
+         {money_mean_sql('sum(o.total_amount)', 'count(*)')} AS avg_order_value
   FROM {UNIQUE_ORDERS} o WHERE o.status = 'Delivered' GROUP BY o.customer_id
 """
 
@@ -313,7 +313,7 @@ def customer_ltv(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
         "acquisition_channel",
         "orders_placed",
         "total_spent",
-        round_half_away(ratio("total_spent", "orders_placed"), 2).alias("avg_order_value"),
+        money_mean("total_spent", "orders_placed").alias("avg_order_value"),
         "first_order",
         "last_order",
         rate.alias("monthly_revenue_rate"),
@@ -331,7 +331,7 @@ WITH p AS (
   WHERE o.status = 'Delivered' GROUP BY o.customer_id
 )
 SELECT customer_id, segment, city, acquisition_channel, orders_placed, total_spent,
-  {half_away('CAST(total_spent AS DOUBLE) / orders_placed', 2)} AS avg_order_value, first_order, last_order,
+  {money_mean_sql('total_spent', 'orders_placed')} AS avg_order_value, first_order, last_order,
   CASE WHEN epoch(last_order) - epoch(first_order) <> 0 THEN
     {half_away('CAST(total_spent AS DOUBLE) / ((epoch(last_order) - epoch(first_order)) / 86400.0 / 30.0)', 2)} END
     AS monthly_revenue_rate,

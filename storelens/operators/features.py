@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.calendar import month_label
-from storelens.functions.numeric import ratio, round_half_away
-from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, UNIQUE_SESSIONS, UNIQUE_SHOPPERS, half_away
+from storelens.functions.numeric import money_mean, ratio, round_half_away
+from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, UNIQUE_SESSIONS, UNIQUE_SHOPPERS, half_away, money_mean_sql
 from storelens.operators.customers import AS_OF, _sql_days_since, whole_days_since
 
 MONEY_SUM = "decimal(28,2)"
@@ -48,7 +48,7 @@ def order_features(orders: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         whole_days_since("_last", as_of).alias("recency_days"),
         "frequency",
         "monetary",
-        round_half_away(ratio("monetary", "frequency"), 2).alias("avg_order_value"),
+        money_mean("monetary", "frequency").alias("avg_order_value"),
         "max_order_value",
         "min_order_value",
         "cancellations",
@@ -61,7 +61,7 @@ def order_features(orders: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
 ORDER_FEATURES_SQL = f"""
 SELECT customer_id, {_sql_days_since('max(order_date)')} AS recency_days, CAST(count(*) AS BIGINT) AS frequency,
   CAST(sum(total_amount) AS DECIMAL(28,2)) AS monetary,
-  {half_away('CAST(sum(total_amount) AS DOUBLE) / count(*)', 2)} AS avg_order_value,
+  {money_mean_sql('sum(total_amount)', 'count(*)')} AS avg_order_value,
   CAST(max(total_amount) AS DECIMAL(18,2)) AS max_order_value, CAST(min(total_amount) AS DECIMAL(18,2)) AS min_order_value,
   CAST(count(*) FILTER (WHERE status = 'Cancelled') AS BIGINT) AS cancellations,
   CAST(count(*) FILTER (WHERE status = 'Returned') AS BIGINT) AS returns,

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import month_label, month_start, monday_week_label, period_label, period_spine
-from storelens.functions.numeric import percent, ratio, round_half_away
-from storelens.functions.sqltext import UNIQUE_ORDERS, UNIQUE_SHOPPERS, half_away, pct
+from storelens.functions.numeric import money_mean, percent, ratio, round_half_away
+from storelens.functions.sqltext import UNIQUE_ORDERS, UNIQUE_SHOPPERS, half_away, money_mean_sql, pct
 
 DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
@@ -203,7 +203,7 @@ def weekly_rolling_revenue(orders: DataFrame, window_weeks: int = 4) -> DataFram
     return weekly.select(
         "week",
         "weekly_revenue",
-        round_half_away(F.avg(F.col("weekly_revenue").cast("double")).over(frame), 2).alias("rolling_4w_avg"),
+        money_mean(F.sum("weekly_revenue").over(frame), F.count("weekly_revenue").over(frame)).alias("rolling_4w_avg"),
     )
 
 
@@ -213,9 +213,9 @@ WITH w AS (
   FROM {UNIQUE_ORDERS} o WHERE status = 'Delivered' GROUP BY 1
 )
 SELECT week, weekly_revenue,
-  {half_away('avg(CAST(weekly_revenue AS DOUBLE)) OVER (ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)', 2)}
+  {money_mean_sql('sum(weekly_revenue) OVER f', 'count(weekly_revenue) OVER f')}
     AS rolling_4w_avg
-FROM w
+FROM w WINDOW f AS (ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
 """
 
 
@@ -382,11 +382,11 @@ def period_over_period(
         F.count_if(current).alias("current_orders"),
         F.count_if(previous).alias("previous_orders"),
     )
-    base = F.when(F.col("previous_revenue") == 0, F.lit(1.0)).otherwise(F.col("previous_revenue").cast("double"))
+    base = F.when(F.col("previous_revenue") == 0, F.lit(1)).otherwise(F.col("previous_revenue")).cast(MONEY_SUM)
     return sums.select(
         "current_revenue",
         "previous_revenue",
-        (F.lit(100.0) * (F.col("current_revenue") - F.col("previous_revenue")).cast("double") / base).alias(
+        (F.lit(100.0) * (F.col("current_revenue") - base).cast("double") / base.cast("double")).alias(
             "revenue_change_pct"
         ),
         "current_orders",
@@ -405,7 +405,8 @@ WITH cur AS (
     AND CAST(order_date AS DATE) < DATE '{FILTER_START}'
 )
 SELECT CAST(cur.rev AS DECIMAL(28,2)) AS current_revenue, CAST(prev.rev AS DECIMAL(28,2)) AS previous_revenue,
-       100.0 * CAST(cur.rev - prev.rev AS DOUBLE) / (CASE WHEN prev.rev = 0 THEN 1.0 ELSE CAST(prev.rev AS DOUBLE) END)
+       100.0 * CAST(cur.rev - (CASE WHEN prev.rev = 0 THEN 1 ELSE prev.rev END) AS DOUBLE)
+         / (CASE WHEN prev.rev = 0 THEN 1.0 ELSE CAST(prev.rev AS DOUBLE) END)
          AS revenue_change_pct,
        CAST(cur.n AS BIGINT) AS current_orders, CAST(prev.n AS BIGINT) AS previous_orders,
        CAST(cur.n - prev.n AS BIGINT) AS order_change
@@ -495,7 +496,7 @@ def channel_order_value(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
         "acquisition_channel",
         "total_orders",
         "unique_customers",
-        round_half_away(ratio("total_revenue", "total_orders"), 2).alias("avg_order_value"),
+        money_mean("total_revenue", "total_orders").alias("avg_order_value"),
         "total_revenue",
     )
 
@@ -504,7 +505,7 @@ CHANNEL_ORDER_VALUE_SQL = f"""
 SELECT s.acquisition_channel,
        CAST(count(DISTINCT o.order_id) AS BIGINT) AS total_orders,
        CAST(count(DISTINCT o.customer_id) AS BIGINT) AS unique_customers,
-       {half_away('CAST(sum(o.total_amount) AS DOUBLE) / count(DISTINCT o.order_id)', 2)} AS avg_order_value,
+       {money_mean_sql('sum(o.total_amount)', 'count(DISTINCT o.order_id)')} AS avg_order_value,
        CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS total_revenue
 FROM {UNIQUE_ORDERS} o JOIN {UNIQUE_SHOPPERS} s USING (customer_id)
 WHERE o.status = 'Delivered'

@@ -11,9 +11,9 @@ counted twice.
 * Monthly revenue keeps one deduplication key per order ever seen, because
   a copy may arrive arbitrarily late; state lives in RocksDB on local disk
   and in the checkpoint, not in memory.
-* The daily funnel accepts sessions up to 30 days late, so its
-  deduplication keys expire behind a 31-day event-time watermark and its
-  state stays bounded.
+* The daily funnel does the same with one key per session. An age limit would
+  lose sessions: one early row with a late date would close the days of every
+  file still to come.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from storelens.session import work_dir
 from storelens.sources.tables import TABLES
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-LATE_SESSIONS = "31 days"
 
 
 @dataclass(frozen=True)
@@ -54,12 +53,13 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The stored table `table` under `folder` as a stream of its files, in
-    arrival order, with the declared schema."""
+    arrival order, with the declared schema. The table is one file, several
+    files with its name in front, or a folder of files."""
     schema, _ = TABLES[table]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _overwrite(result: str):
@@ -83,12 +83,10 @@ def monthly_revenue_stream(orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_funnel_stream(sessions: DataFrame, late: str = LATE_SESSIONS) -> DataFrame:
+def daily_funnel_stream(sessions: DataFrame) -> DataFrame:
     """Streaming daily session, conversion, cart-depth and anonymous counts
     over distinct sessions."""
-    # Watermarks need a zoned timestamp; the session zone (UTC) maps it one to one.
-    timed = sessions.withColumn("_event", F.col("session_start").cast("timestamp"))
-    distinct = timed.withWatermark("_event", late).dropDuplicatesWithinWatermark(["session_id"])
+    distinct = sessions.dropDuplicates(["session_id"])
     return distinct.groupBy(F.to_date("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(F.col("converted") == 1).alias("conversions"),

@@ -15,6 +15,7 @@ from storelens.operators import churn, segmentation
 from storelens.plans import jobs
 from storelens.sources.curate import curate_raw_tables, load_curated
 from storelens.streaming import live
+from tests.helpers import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -187,30 +188,20 @@ def test_segments_are_a_kmeans_fixed_point(spark, sf001):
     assert [r.m for r in means] == sorted(r.m for r in means)
 
 
-def test_live_funnel_counts_late_and_repeated_sessions_once(spark, sf001, duck):
+def test_live_funnel_keeps_late_sessions_of_later_files(spark, sf001, duck):
     import pyarrow.parquet as pq
 
     src = tempfile.mkdtemp(prefix="live-src-")
     run_dir = tempfile.mkdtemp(prefix="live-run-")
     run = live.LiveRun(checkpoint=os.path.join(run_dir, "cp"), result=os.path.join(run_dir, "out"))
-    sessions = spark.read.parquet(os.path.join(sf001, "web_sessions.parquet"))
-    ts = F.col("session_start")
-
-    def day(text):
-        return F.lit(text).cast("timestamp_ntz")
-
-    # Arrival made up for the test: a first file up to March, then a file that
-    # repeats late February (copies) and adds sessions up to mid-March, none
-    # more than 30 days older than what was already seen.
-    first = sessions.where(ts < day("2024-03-01"))
-    second = sessions.where((ts >= day("2024-02-05")) & (ts < day("2024-03-15")))
-    pq.write_table(first.toArrow(), os.path.join(src, "web_sessions-1.parquet"), coerce_timestamps="us")
-    live.live_funnel(spark, src, run)
-    pq.write_table(second.toArrow(), os.path.join(src, "web_sessions-2.parquet"), coerce_timestamps="us")
-    out = live.live_funnel(spark, src, run)
-    expected = duck.execute(
-        "SELECT count(DISTINCT session_id) FROM web_sessions WHERE session_start < TIMESTAMP '2024-03-15'"
-    ).fetchone()[0]
-    assert out.agg(F.sum("sessions")).first()[0] == expected
+    stored = pq.read_table(os.path.join(sf001, "web_sessions.parquet"))
+    third = stored.num_rows // 3
+    # Files arrive one after another, in a table that is a folder.
+    os.makedirs(os.path.join(src, "web_sessions.parquet"))
+    for i in range(3):
+        part = stored.slice(i * third, None if i == 2 else third)
+        pq.write_table(part, os.path.join(src, "web_sessions.parquet", f"part-{i}.parquet"))
+        out = live.live_funnel(spark, src, run)
+    assert_same_rows(out, duck.execute(live.LIVE_FUNNEL_SQL))
     shutil.rmtree(src)
     shutil.rmtree(run_dir)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.functions.numeric import money_mean
 from storelens.functions.calendar import monday_week_label, week_ending_sunday
 from storelens.functions.ranking import add_ntile, global_row_index, running_totals
 from storelens.functions.stats import box_statistics, equal_width_histogram, exact_quantiles
@@ -176,6 +177,19 @@ def test_previous_window_ignores_cities(spark):
     assert r.revenue_change_pct == 100.0
 
 
+def test_previous_revenue_of_zero_counts_as_one(spark):
+    o = orders_df(spark, [(1, 1, TS(2024, 3, 15), "Delivered", "50.00")])
+    s = shoppers_df(spark, [(1, "A", dt.date(2023, 1, 1))])
+    r = revenue.period_over_period(o, s, dt.date(2024, 3, 11), dt.date(2024, 3, 20), ["A"]).collect()[0]
+    assert r.revenue_change_pct == 4900.0
+
+
+def test_money_means_round_ties_up(spark):
+    rows = [(Decimal("38706.95"), 2, 19353.48), (Decimal("-0.01"), 2, -0.01), (Decimal("1.00"), 3, 0.33), (Decimal("5.00"), 0, None)]
+    df = spark.createDataFrame(rows, "total decimal(18,2), n long, mean double")
+    assert [r[0] for r in df.select(money_mean("total", "n")).collect()] == [r[2] for r in rows]
+
+
 def test_funnel_depths(spark):
     rows = [(i, None, TS(2024, 1, 1), 60, "mobile", "Direct", "home", "home", d, int(d == 6)) for i, d in enumerate([1, 1, 3, 6])]
     s = spark.createDataFrame(rows, SESSIONS_SCHEMA)
