@@ -161,16 +161,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     texts = firsts.select(F.col("first").alias("doc_id"))
 
     bands = sketches.select("doc_id", "bands").join(texts, "doc_id").select("doc_id", F.explode("bands").alias("band")).distinct()
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # A bucket of more than one block is compared block against block.
-    members = bands.join(shared, "band").join(sketches.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id")
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    # Most buckets hold two texts, which are a link as they are. A bucket of
+    # more than one block is compared block against block.
+    twos = shared.where("n = 2").select("a", "b")
+    members = bands.join(shared.where("n > 2").select("band", "n"), "band").join(sketches.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id")
     blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
     own = F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int")
     pairs = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = pairs.select(
         "doc_id", "signature", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side")
     )
-    links = pairs.groupBy("band", "i", "j").applyInPandas(_links, "a long, b long").distinct()
+    # Few bytes but much work: a fixed count keeps the partitions apart.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(parts, "band", "i", "j")
+    links = pairs.groupBy("band", "i", "j").applyInPandas(_links, "a long, b long").union(twos).distinct()
     sets = sketches.select("doc_id", "windows")
     links = links.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     roots = components(links.mapInPandas(_similar, "a long, b long"))
