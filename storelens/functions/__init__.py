@@ -1 +1 @@
-"""Column logic shared by the reports: rounding, ratios, calendars, exact ranks, quantiles, histograms and size-checked joins."""
+"""Column logic shared by the reports: rounding, ratios, calendars, exact ranks, quantiles and histograms."""

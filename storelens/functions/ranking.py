@@ -28,7 +28,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.joins import broadcast_if_small
 from storelens.session import materialize, stored
 
 _LOCAL_BITS = 33
@@ -85,13 +84,13 @@ def group_row_index(
     index_col: str = "row_index",
     total_col: str = "row_total",
     buckets: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """0-based position of each row inside its group, and the group size.
 
     Ranks over the key (group, order) globally, then subtracts each group's
-    first position. The per-group table holds one row per group; it is
-    broadcast when small (classes, segments, categories) and shuffled
-    otherwise.
+    first position. `few_groups` says that the number of groups has a small
+    bound (classes, months), so their table is sent to every task.
     """
     keyed = global_row_index(
         df,
@@ -107,7 +106,7 @@ def group_row_index(
     # NULL is a group of its own, so match keys null-safely.
     cond = [keyed[g].eqNullSafe(renamed[f"_g_{g}"]) for g in group_by]
     return (
-        keyed.join(broadcast_if_small(renamed), cond, "inner")
+        keyed.join(F.broadcast(renamed) if few_groups else renamed, cond, "inner")
         .withColumn(index_col, F.col("_global") - F.col("_first"))
         .drop("_global", "_first", *[f"_g_{g}" for g in group_by])
     )

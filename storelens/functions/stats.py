@@ -1,20 +1,19 @@
 """Exact quantiles, box-plot statistics and equal-width histograms.
 
 Quantiles use linear interpolation between order statistics at position
-p x (n - 1) counted from 0. They are taken from exact ranks (see `ranking`),
-not from an aggregate buffer that would hold every distinct value of a group
-in one task.
+p x (n - 1) counted from 0. They are taken from running totals over the counts
+of equal values (see `ranking`), not from an aggregate buffer that would hold
+every distinct value of a group in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.joins import broadcast_if_small
-from storelens.functions.ranking import global_row_index, group_row_index
+from storelens.functions.ranking import running_totals
 from storelens.session import stored
 
 _NO_GROUP = "_all"
@@ -24,99 +23,52 @@ def _interpolate(lo_val: Column, hi_val: Column, frac: Column) -> Column:
     return lo_val + (hi_val - lo_val) * frac
 
 
-# Largest number of distinct (group, value) pairs for which quantiles are read
-# off a table of value counts instead of exact ranks.
-DISTINCT_VALUE_LIMIT = 100_000
-
-
-def _quantiles_from_ranks(base: DataFrame, value: str, probs, names, keys, order) -> DataFrame:
-    """Exact quantiles from row positions (range-partitioned ranks)."""
-    if keys == [_NO_GROUP]:
-        ranked = global_row_index(base, order, index_col="_i", total_col="_n")
-    else:
-        ranked = group_row_index(base, keys, order, index_col="_i", total_col="_n")
-    aggs = [F.first("_n").alias("n")]
-    wanted = F.lit(False)
-    for p, name in zip(probs, names, strict=True):
-        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
-        wanted = wanted | (F.col("_i") == lo) | (F.col("_i") == hi)
-        aggs += [
-            F.max(F.when(F.col("_i") == lo, F.col(value).cast("double"))).alias(f"_{name}_lo"),
-            F.max(F.when(F.col("_i") == hi, F.col(value).cast("double"))).alias(f"_{name}_hi"),
-            F.first(pos - lo).alias(f"_{name}_frac"),
-        ]
-    return ranked.where(wanted).groupBy(*keys).agg(*aggs)
-
-
-def _quantiles_from_counts(counts: DataFrame, value: str, probs, names, keys) -> DataFrame:
-    """Exact quantiles from a bounded table of (keys, value, count): a value
-    covers positions [cum - count, cum) of its group in value order."""
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    cum = counts.select(
-        *keys, value, F.sum("_c").over(upto).alias("_cum"), F.sum("_c").over(whole).alias("_n")
-    )
-    aggs = [F.first("_n").alias("n")]
-    for p, name in zip(probs, names, strict=True):
-        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
-        lo, hi = F.floor(pos), F.ceil(pos)
-        x = F.col(value).cast("double")
-        aggs += [
-            F.min(F.when(F.col("_cum") > lo, x)).alias(f"_{name}_lo"),
-            F.min(F.when(F.col("_cum") > hi, x)).alias(f"_{name}_hi"),
-            F.first(pos - lo).alias(f"_{name}_frac"),
-        ]
-    return cum.groupBy(*keys).agg(*aggs)
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
     group_by: Sequence[str] = (),
-    tie_breaker: str | None = None,
 ) -> DataFrame:
     """One row per group with the value's quantiles at `probs`, named `names`,
     plus the group size `n`.
 
-    When the groups hold few distinct values (at most DISTINCT_VALUE_LIMIT
-    (group, value) pairs, checked with a distributed count), the quantiles are
-    read off the table of value counts. Beyond that, they come from exact
-    range-partitioned ranks; `tie_breaker` (a unique column) keeps those
-    partitions balanced when one value repeats many times. Both ways give the
-    same numbers.
+    Equal values are counted first, so a value that fills a third of the rows
+    is one row from then on. Running totals over these counts, kept in range
+    partitions, give the positions that each value covers in its group.
     """
-    order = [F.col(value).asc()] + ([F.col(tie_breaker).asc()] if tie_breaker else [])
     source = df if group_by else df.withColumn(_NO_GROUP, F.lit(1))
     keys = list(group_by) or [_NO_GROUP]
-    base = stored(
-        source.select(*keys, value, *([tie_breaker] if tie_breaker else [])).where(F.col(value).isNotNull())
+    counts = source.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    order = [F.col(c).asc() for c in (*keys, value)]
+    running = running_totals(counts, order, ["_c"]).withColumn("_start", F.col("_c_cum") - F.col("_c"))
+    groups = running.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(
+        F.min("_start").alias("_first"), F.sum("_c").alias("_n")
     )
-    counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    if counts.limit(DISTINCT_VALUE_LIMIT + 1).count() <= DISTINCT_VALUE_LIMIT:
-        picked = _quantiles_from_counts(counts, value, probs, names, keys)
-    else:
-        picked = _quantiles_from_ranks(base, value, probs, names, keys, order)
-    cols = [*keys, "n"] + [
-        _interpolate(F.col(f"_{n}_lo"), F.col(f"_{n}_hi"), F.col(f"_{n}_frac")).alias(n) for n in names
-    ]
-    out = picked.select(*cols)
-    return out.drop(_NO_GROUP) if not group_by else out
-
-
-def box_statistics(
-    df: DataFrame, value: str, group_by: Sequence[str], tie_breaker: str | None = None
-) -> DataFrame:
+    # NULL is a group of its own, so match keys null-safely.
+    same = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    placed = running.join(groups if group_by else F.broadcast(groups), same)
+    first, upto = F.col("_start") - F.col("_first"), F.col("_c_cum") - F.col("_first")
+    x = F.col(value).cast("double")
+    aggs = [F.first("_n").alias("n")]
+    for p, name in zip(probs, names, strict=True):
+        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
+        for end, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.max(F.when((first <= at) & (at < upto), x)).alias(f"_{name}_{end}"))
+        aggs.append(F.first(pos - F.floor(pos)).alias(f"_{name}_frac"))
+    out = placed.groupBy(*keys).agg(*aggs).select(
+        *keys, "n", *[_interpolate(F.col(f"_{n}_lo"), F.col(f"_{n}_hi"), F.col(f"_{n}_frac")).alias(n) for n in names]
+    )
+    return out if group_by else out.drop(_NO_GROUP)
+
+
+def box_statistics(df: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
     """Per group: n, q1, median, q3, iqr, whiskers (1.5 x IQR rule) and outlier count.
 
-    The whiskers are the most extreme values still inside the fences. The
-    per-group fences are broadcast back to the rows when the groups are few
-    (categories, segments).
+    The whiskers are the most extreme values still inside the fences.
     """
     df = stored(df)
-    quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], group_by, tie_breaker)
+    quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], group_by)
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     x = F.col(value).cast("double")
     low_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
@@ -124,7 +76,7 @@ def box_statistics(
     fences = (
         df.select(*group_by, value)
         .where(F.col(value).isNotNull())
-        .join(broadcast_if_small(quart), list(group_by))
+        .join(quart, list(group_by))
         .groupBy(*group_by)
         .agg(
             F.min(F.when(x >= low_fence, x)).alias("lower_whisker"),
@@ -154,9 +106,7 @@ def equal_width_histogram(
     bucket = F.when(
         F.col("_hi") == F.col("_lo"), F.lit(1)
     ).otherwise(F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + F.lit(1), F.lit(bins)))
-    # Groups are usually few (genders, classes, or one): their ranges are
-    # broadcast when the size check passes.
-    joined = base.join(broadcast_if_small(ranges), keys, "inner")
+    joined = base.join(ranges if group_by else F.broadcast(ranges), keys)
     counts = joined.groupBy(*keys, bucket.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias(count_col))
     grid = ranges.select(*keys, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = (

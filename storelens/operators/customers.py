@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.calendar import month_label
 from storelens.functions.numeric import money_mean, percent, ratio, round_half_away
-from storelens.functions.ranking import add_ntile, global_row_index
+from storelens.functions.ranking import add_ntile, global_row_index, group_row_index, tile_of_index
 from storelens.functions.sqltext import UNIQUE_ORDERS, UNIQUE_SHOPPERS, box_stats_sql, half_away, histogram_sql, money_mean_sql, pct
 from storelens.functions.stats import box_statistics, equal_width_histogram, exact_quantiles
 from storelens.operators.revenue import ntz_literal
@@ -172,6 +172,80 @@ SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
 FROM s
 """
 
+HISTORY_FROM, HISTORY_TO = dt.date(2023, 1, 1), dt.date(2024, 6, 1)
+
+
+def segment_history(orders: DataFrame, first: dt.date = HISTORY_FROM, last: dt.date = HISTORY_TO) -> DataFrame:
+    """RFM scores (5 is best) and segment of every buyer at the start of the
+    last day of each month from `first` to `last`, with the segment before.
+
+    Orders are reduced to one row per buyer and snapshot in which they first
+    count; running totals over a buyer's few rows give each snapshot.
+    """
+    month_end = F.last_day("order_date")
+    # An order on the last day of a month first counts at the next one.
+    counted = F.when(F.to_date("order_date") < month_end, month_end).otherwise(F.last_day(F.date_add(month_end, 1)))
+    start, end = F.last_day(F.lit(first)), F.last_day(F.lit(last))
+    per = (
+        orders.where(F.col("status") == "Delivered")
+        .groupBy("customer_id", F.greatest(counted, start).alias("_from"))
+        .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_sum"))
+        .where(F.col("_from") <= end)
+    )
+    buyer = Window.partitionBy("customer_id").orderBy("_from")
+    before = buyer.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.date_sub(F.trunc(F.lead("_from").over(buyer), "month"), 1), end)
+    # Months from this row's first snapshot to the one before the next row's.
+    months = F.sequence(F.trunc("_from", "month"), F.trunc(until, "month"), F.expr("INTERVAL 1 MONTH"))
+    standing = per.select(
+        "customer_id",
+        F.max("_last").over(before).alias("_last"),
+        F.sum("_n").over(before).alias("frequency"),
+        F.sum("_sum").over(before).cast(MONEY_SUM).alias("monetary"),
+        F.transform(months, F.last_day).alias("_months"),
+    ).select("customer_id", "_last", "frequency", "monetary", F.explode("_months").alias("as_of"))
+    days = F.timestamp_diff("DAY", F.col("_last"), F.col("as_of").cast("timestamp_ntz")).cast("int")
+    scored = standing.withColumn("recency_days", days).drop("_last")
+    for name, by in (("r", F.col("recency_days").asc()), ("f", F.col("frequency").desc()), ("m", F.col("monetary").desc())):
+        ranked = group_row_index(scored, ["as_of"], [by, F.col("customer_id").asc()], "_i", "_n", few_groups=True)
+        scored = ranked.withColumn(f"{name}_score", 6 - tile_of_index("_i", "_n", 5)).drop("_i", "_n")
+    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
+    # The same rules as the inverted score; here high totals are the best buyers.
+    segment = rfm_segment_inverted(total, F.col("r_score"), F.col("f_score"))
+    return scored.select(
+        "as_of", "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score", total.alias("rfm_total"), segment.alias("rfm_segment")
+    ).withColumn("previous_segment", F.lag("rfm_segment").over(Window.partitionBy("customer_id").orderBy("as_of")))
+
+
+def segment_moves(history: DataFrame) -> DataFrame:
+    """Customers per snapshot, previous segment and segment."""
+    return history.groupBy("as_of", "previous_segment", "rfm_segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+SEGMENT_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS as_of
+  FROM generate_series(TIMESTAMP '{HISTORY_FROM}', TIMESTAMP '{HISTORY_TO}', INTERVAL 1 MONTH) g(m)
+), b AS (
+  SELECT as_of, customer_id,
+         CAST(trunc((epoch(CAST(as_of AS TIMESTAMP)) - epoch(max(order_date))) / 86400.0) AS INTEGER) AS recency_days,
+         count(*) AS frequency, CAST(sum(total_amount) AS DECIMAL(28,2)) AS monetary
+  FROM d JOIN {UNIQUE_ORDERS} o ON order_date < as_of WHERE status = 'Delivered' GROUP BY as_of, customer_id
+), s AS (
+  SELECT *, CAST(6 - ntile(5) OVER (PARTITION BY as_of ORDER BY recency_days, customer_id) AS INTEGER) AS r_score,
+    CAST(6 - ntile(5) OVER (PARTITION BY as_of ORDER BY frequency DESC, customer_id) AS INTEGER) AS f_score,
+    CAST(6 - ntile(5) OVER (PARTITION BY as_of ORDER BY monetary DESC, customer_id) AS INTEGER) AS m_score
+  FROM b
+), t AS (
+  SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_total,
+    CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champions' WHEN r_score + f_score + m_score >= 10 THEN 'Loyal'
+         WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customer' WHEN r_score <= 2 AND f_score >= 3 THEN 'At-Risk'
+         ELSE 'Needs Attention' END AS rfm_segment
+  FROM s
+)
+SELECT *, lag(rfm_segment) OVER (PARTITION BY customer_id ORDER BY as_of) AS previous_segment FROM t
+"""
+
 _EDGE_PROBS = (0.2, 0.4, 0.6, 0.8)
 
 
@@ -231,8 +305,8 @@ def rfm_quantile(base: DataFrame) -> DataFrame:
     base = stored(base)
     names_r = [f"_r{i}" for i in range(1, 5)]
     names_m = [f"_m{i}" for i in range(1, 5)]
-    er = exact_quantiles(base, "recency_days", _EDGE_PROBS, names_r, tie_breaker="customer_id").drop("n")
-    em = exact_quantiles(base, "monetary", _EDGE_PROBS, names_m, tie_breaker="customer_id").drop("n")
+    er = exact_quantiles(base, "recency_days", _EDGE_PROBS, names_r).drop("n")
+    em = exact_quantiles(base, "monetary", _EDGE_PROBS, names_m).drop("n")
     edges = er.withColumn("_k", F.lit(1)).join(em.withColumn("_k", F.lit(1)), "_k").drop("_k")
     carry = ["customer_id", "recency_days", "frequency", "monetary", "city", "acquisition_channel"]
     return _score(_attach_edges(_frequency_score(base), edges), carry)
@@ -450,7 +524,7 @@ GROUP BY g.city, g.rfm_segment
 def segment_spend_distribution(rfm: DataFrame) -> DataFrame:
     """Box statistics of raw monetary value per quantile-RFM segment."""
     values = rfm.select("rfm_segment", "customer_id", F.col("monetary").cast("double").alias("x"))
-    box = box_statistics(values, "x", ["rfm_segment"], tie_breaker="customer_id")
+    box = box_statistics(values, "x", ["rfm_segment"])
     return box.select("rfm_segment", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.joins import broadcast_if_small
 from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_SESSIONS
 
 MONEY = "decimal(18,2)"
@@ -36,7 +35,7 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     total = F.round(F.col("price") * F.col("quantity") * (F.lit(1) - discount), 2)
     return (
         lines.select("item_id", "order_id", "product_id", "quantity", "discount_pct")
-        .join(broadcast_if_small(products.select("product_id", "price")), "product_id")
+        .join(products.select("product_id", "price"), "product_id")
         .select(
             "item_id",
             "order_id",

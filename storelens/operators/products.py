@@ -11,7 +11,7 @@ Plan shape, chosen for fact tables far larger than memory:
   partitioned on order_id too, so the line-order join needs no further
   exchange;
 * the catalogue is a fixed set that does not grow with the business (tens of
-  thousands of rows at most), so it is broadcast to the join;
+  thousands of rows at most), so Spark broadcasts it by its size in bytes;
 * per-category distinct order counts first reduce to (category, order_id)
   inside the same order_id partitioning, then a small shuffle by category.
 """
@@ -21,16 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.joins import broadcast_if_small
 from storelens.functions.numeric import percent, ratio, round_half_away
 from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, box_stats_sql, half_away, pct
 from storelens.functions.stats import box_statistics, exact_quantiles
 
 MONEY_SUM = "decimal(28,2)"
 
-# Catalogue size bound that justifies broadcasting it (rows).
-CATALOG_BROADCAST_LIMIT = 1_000_000
-
 
 def lines_by_order(lines: DataFrame) -> DataFrame:
     """Distinct order lines, hash-partitioned by order_id.
@@ -42,13 +38,6 @@ def lines_by_order(lines: DataFrame) -> DataFrame:
     return lines.repartition("order_id").distinct()
 
 
-def catalog(products: DataFrame) -> DataFrame:
-    """The catalogue, broadcast to the join when its size check passes (it is
-    a fixed set of tens of thousands of products); a larger one is joined by
-    shuffle instead."""
-    return broadcast_if_small(products, CATALOG_BROADCAST_LIMIT)
-
-
 def sold_lines(
     lines: DataFrame,
     orders: DataFrame,
@@ -57,16 +46,18 @@ def sold_lines(
     line_cols: tuple[str, ...] = ("item_id", "order_id", "product_id", "quantity", "discount_pct", "line_total"),
     product_cols: tuple[str, ...] = ("product_id", "category", "price"),
     order_cols: tuple[str, ...] = ("order_id", "status"),
+    distinct: bool = True,
 ) -> DataFrame:
     """Distinct lines of distinct orders (of `status`, or any status when None)
-    with a known product; carries the order columns `order_cols`."""
+    with a known product; carries the order columns `order_cols`. Lines that hold
+    one row per key already, as curated ones do, need no `distinct`."""
     picked = orders.select(*order_cols)
     if status is not None:
         picked = picked.where(F.col("status") == status)
     return (
-        lines_by_order(lines.select(*line_cols))
+        (lines_by_order(lines.select(*line_cols)) if distinct else lines.select(*line_cols))
         .join(picked, "order_id")
-        .join(catalog(products.select(*product_cols)), "product_id")
+        .join(products.select(*product_cols), "product_id")
     )
 
 
@@ -126,7 +117,7 @@ def top_products(sold: DataFrame, products: DataFrame, k: int = 10) -> DataFrame
     units sold and a revenue rank where equal revenue shares a rank."""
     top = _per_product(sold).orderBy(F.col("revenue").desc(), F.col("product_id")).limit(k)
     attrs = products.select("product_id", "name", "category", "price", "rating")
-    return top.join(catalog(attrs), "product_id").select(
+    return top.join(attrs, "product_id").select(
         "product_id",
         "name",
         "category",
@@ -164,7 +155,7 @@ def product_leaderboard(sold: DataFrame, products: DataFrame, k: int = 20) -> Da
     order = [F.col("revenue_k").desc(), F.col("product_id")]
     top = per.orderBy(*order).limit(k)
     attrs = products.select("product_id", "name", "category", "price", "rating")
-    return top.join(catalog(attrs), "product_id").select(
+    return top.join(attrs, "product_id").select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "product_id",
         "name",
@@ -247,8 +238,8 @@ def price_distribution(products: DataFrame) -> DataFrame:
     listed = products.where((F.col("is_active") == 1) & (F.col("price") > 0)).select(
         "category", "product_id", F.log10(F.col("price").cast("double")).alias("x"), F.col("price").cast("double").alias("p")
     )
-    box = box_statistics(listed, "x", ["category"], tie_breaker="product_id")
-    med = exact_quantiles(listed, "p", [0.5], ["median_price"], ["category"], tie_breaker="product_id").drop("n")
+    box = box_statistics(listed, "x", ["category"])
+    med = exact_quantiles(listed, "p", [0.5], ["median_price"], ["category"]).drop("n")
     return box.join(med, "category").select(
         "category", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers", "median_price"
     )
@@ -295,7 +286,7 @@ def discount_sample(
     delivered = orders.where(F.col("status") == "Delivered").select("order_id")
     return (
         drawn.join(delivered, "order_id", "left_semi")
-        .join(catalog(products.select("product_id", "category")), "product_id")
+        .join(products.select("product_id", "category"), "product_id")
         .select(
             "item_id",
             "category",

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import (
+    accounts,
+    baskets,
     churn,
     customers,
     features,
@@ -26,35 +28,36 @@ from storelens.sources import curate
 from storelens.sources.tables import load_tables
 from storelens.streaming import live
 
-# Order columns the revenue, customer, product and forecast reports read; the
-# rest (subtotal, tax, shipping, delivery time) is pruned at the scan.
-ORDER_FACTS = ("order_id", "customer_id", "order_date", "status", "payment_method", "total_amount")
+# Order columns that reports read besides the key. Each report names the columns
+# it needs: a column that takes part in a distinct cannot be pruned any more.
+SALES = ("order_date", "status", "total_amount")
+BUYER_SALES = ("customer_id", *SALES)
 
 # ---------------------------------------------------------------- revenue and orders
 
 
 def monthly_revenue_trend(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.monthly_revenue_trend(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    return revenue.monthly_revenue_trend(load_tables(spark, path).unique_orders(*SALES))
 
 
 def monthly_revenue_scaled(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.monthly_revenue_scaled(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    return revenue.monthly_revenue_scaled(load_tables(spark, path).unique_orders(*SALES))
 
 
 def resample_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.resample_revenue(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    return revenue.resample_revenue(load_tables(spark, path).unique_orders(*SALES))
 
 
 def peak_period(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.peak_period(revenue.resample_revenue(load_tables(spark, path).unique_orders(*ORDER_FACTS)))
+    return revenue.peak_period(revenue.resample_revenue(load_tables(spark, path).unique_orders(*SALES)))
 
 
 def weekly_rolling_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.weekly_rolling_revenue(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    return revenue.weekly_rolling_revenue(load_tables(spark, path).unique_orders(*SALES))
 
 
 def centered_rolling_mean(spark: SparkSession, path: str) -> DataFrame:
-    weekly = revenue.delivered_series(load_tables(spark, path).unique_orders(*ORDER_FACTS), "week")
+    weekly = revenue.delivered_series(load_tables(spark, path).unique_orders(*SALES), "week")
     return revenue.centered_rolling_mean(weekly)
 
 
@@ -70,62 +73,66 @@ def filter_domain(spark: SparkSession, path: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.kpi_summary(revenue.filter_orders(t.unique_orders(*ORDER_FACTS), t.shoppers))
+    return revenue.kpi_summary(revenue.filter_orders(t.unique_orders(*BUYER_SALES), t.shoppers))
 
 
 def period_over_period(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.period_over_period(t.unique_orders(*ORDER_FACTS), t.shoppers)
+    return revenue.period_over_period(t.unique_orders(*BUYER_SALES), t.shoppers)
 
 
 def order_status_mix(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.order_status_mix(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    return revenue.order_status_mix(load_tables(spark, path).unique_orders("status"))
 
 
 def payment_mix(spark: SparkSession, path: str) -> DataFrame:
-    return revenue.payment_mix(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    return revenue.payment_mix(load_tables(spark, path).unique_orders("status", "payment_method", "total_amount"))
 
 
 def top_cities(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.top_cities(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
+    return revenue.top_cities(t.unique_orders("customer_id", "status", "total_amount"), t.unique_shoppers("city"))
 
 
 def channel_order_value(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.channel_order_value(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
+    return revenue.channel_order_value(t.unique_orders("customer_id", "status", "total_amount"), t.unique_shoppers("acquisition_channel"))
 
 
 def payment_share_by_city(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.payment_share_by_city(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
+    return revenue.payment_share_by_city(t.unique_orders("customer_id", "payment_method"), t.unique_shoppers("city"))
 
 
 # ---------------------------------------------------------------- products and categories
 
 
-def _sold(spark: SparkSession, path: str, status: str | None = "Delivered") -> tuple[DataFrame, DataFrame]:
+def _sold(
+    spark: SparkSession, path: str, *line_cols: str, status: str | None = "Delivered", product_cols: tuple[str, ...] = ("category",)
+) -> tuple[DataFrame, DataFrame]:
+    """Sold lines with the named line and product columns, and the catalogue."""
     t = load_tables(spark, path)
-    return products.sold_lines(t.lines, t.unique_orders("status"), t.products, status=status), t.products
+    cols = {"line_cols": ("item_id", "order_id", "product_id", *line_cols), "product_cols": ("product_id", *product_cols)}
+    return products.sold_lines(t.lines, t.unique_orders("status"), t.products, status=status, **cols), t.products
 
 
 def category_revenue(spark: SparkSession, path: str) -> DataFrame:
-    sold, _ = _sold(spark, path)
+    sold, _ = _sold(spark, path, "line_total", product_cols=("category", "price"))
     return products.category_revenue(sold)
 
 
 def top_products(spark: SparkSession, path: str) -> DataFrame:
-    sold, catalog = _sold(spark, path)
+    sold, catalog = _sold(spark, path, "quantity", "discount_pct", "line_total", product_cols=())
     return products.top_products(sold, catalog)
 
 
 def product_leaderboard(spark: SparkSession, path: str) -> DataFrame:
-    sold, catalog = _sold(spark, path)
+    sold, catalog = _sold(spark, path, "quantity", "discount_pct", "line_total", product_cols=())
     return products.product_leaderboard(sold, catalog)
 
 
 def category_discounts(spark: SparkSession, path: str) -> DataFrame:
-    sold, _ = _sold(spark, path)
+    sold, _ = _sold(spark, path, "discount_pct", "line_total")
     return products.category_discounts(sold)
 
 
@@ -140,7 +147,7 @@ def price_distribution(spark: SparkSession, path: str) -> DataFrame:
 
 def discount_sample(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return products.discount_sample(t.lines, t.unique_orders(*ORDER_FACTS), t.products)
+    return products.discount_sample(t.lines, t.unique_orders("status"), t.products)
 
 
 def active_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -152,12 +159,12 @@ def active_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def price_lines(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return pricing.price_lines(t.unique_lines(), t.products)
+    return pricing.price_lines(t.unique_lines("order_id", "product_id", "quantity", "discount_pct"), t.products)
 
 
 def order_totals(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return pricing.order_totals(products.lines_by_order(t.lines))
+    return pricing.order_totals(products.lines_by_order(t.lines.select("item_id", "order_id", "line_total")))
 
 
 def label_sessions(spark: SparkSession, path: str) -> DataFrame:
@@ -188,7 +195,7 @@ def channel_conversion(spark: SparkSession, path: str) -> DataFrame:
 
 def _rfm_base(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return customers.rfm_base(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
+    return customers.rfm_base(t.unique_orders(*BUYER_SALES), t.unique_shoppers("segment", "city", "acquisition_channel", "age", "gender"))
 
 
 def _rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
@@ -205,7 +212,7 @@ def rfm_base(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rfm_ntile(spark: SparkSession, path: str) -> DataFrame:
-    return customers.rfm_ntile(customers.delivered_rfm(load_tables(spark, path).unique_orders(*ORDER_FACTS)))
+    return customers.rfm_ntile(customers.delivered_rfm(load_tables(spark, path).unique_orders(*BUYER_SALES)))
 
 
 def rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
@@ -218,15 +225,15 @@ def rfm_quantile_approx(spark: SparkSession, path: str) -> DataFrame:
 
 def customer_ltv(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return customers.customer_ltv(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
+    return customers.customer_ltv(t.unique_orders(*BUYER_SALES), t.unique_shoppers("segment", "city", "acquisition_channel"))
 
 
 def customer_segment_mix(spark: SparkSession, path: str) -> DataFrame:
-    return customers.customer_segment_mix(load_tables(spark, path).unique_shoppers())
+    return customers.customer_segment_mix(load_tables(spark, path).unique_shoppers("segment"))
 
 
 def age_histogram_by_gender(spark: SparkSession, path: str) -> DataFrame:
-    return customers.age_histogram_by_gender(load_tables(spark, path).unique_shoppers())
+    return customers.age_histogram_by_gender(load_tables(spark, path).unique_shoppers("age", "gender"))
 
 
 def rfm_segment_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -262,7 +269,7 @@ def table_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def orders_before_signup(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return quality.orders_before_signup(t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
+    return quality.orders_before_signup(t.unique_orders("customer_id", "order_date"), t.unique_shoppers("signup_date"))
 
 
 def invalid_prices(spark: SparkSession, path: str) -> DataFrame:
@@ -279,13 +286,13 @@ def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    lines = products.sold_lines(t.lines, t.unique_orders(*ORDER_FACTS), t.products, status=None)
+    lines = products.sold_lines(t.lines, t.unique_orders("status"), t.products, status=None)
     return quality.load_summary(t.unique_orders("status", "total_amount"), lines, t.unique_sessions("converted"))
 
 
 def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return quality.data_quality_report(t.raw(), t.unique_orders(*ORDER_FACTS), t.unique_shoppers())
+    return quality.data_quality_report(t.raw(), t.unique_orders("customer_id", "order_date"), t.unique_shoppers("signup_date"))
 
 
 # ---------------------------------------------------------------- customer features
@@ -293,7 +300,7 @@ def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
 
 def _feature_blocks(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     t = load_tables(spark, path)
-    orders = t.unique_orders(*ORDER_FACTS, "shipping_fee")
+    orders = t.unique_orders(*BUYER_SALES, "shipping_fee")
     lines = products.sold_lines(
         t.lines, t.unique_orders("customer_id"), t.products, status=None, order_cols=("order_id", "customer_id")
     )
@@ -315,7 +322,7 @@ def customer_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_features(spark: SparkSession, path: str) -> DataFrame:
-    return features.order_features(load_tables(spark, path).unique_orders(*ORDER_FACTS, "shipping_fee"))
+    return features.order_features(load_tables(spark, path).unique_orders(*BUYER_SALES, "shipping_fee"))
 
 
 def category_diversity(spark: SparkSession, path: str) -> DataFrame:
@@ -485,7 +492,7 @@ def pca_projection(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, path: str) -> DataFrame:
-    return forecast.monthly_series(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    return forecast.monthly_series(load_tables(spark, path).unique_orders(*SALES))
 
 
 def seasonal_features(spark: SparkSession, path: str) -> DataFrame:
@@ -510,7 +517,7 @@ def forecast_residuals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _dashboard_forecast(spark: SparkSession, path: str) -> DataFrame:
-    series = forecast.dashboard_series(load_tables(spark, path).unique_orders(*ORDER_FACTS))
+    series = forecast.dashboard_series(load_tables(spark, path).unique_orders(*SALES))
     return forecast.forecast(series, train_periods=None, ddof=1, month_start=True)
 
 
@@ -524,12 +531,12 @@ def forecast_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def city_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    per_city = forecast.city_month_revenue(t.unique_orders(*ORDER_FACTS), t.unique_shoppers("city"))
+    per_city = forecast.city_month_revenue(t.unique_orders(*BUYER_SALES), t.unique_shoppers("city"))
     return forecast.keyed_forecast(per_city, "city")
 
 
 def payment_revenue_forecast(spark: SparkSession, path: str) -> DataFrame:
-    orders = load_tables(spark, path).unique_orders(*ORDER_FACTS)
+    orders = load_tables(spark, path).unique_orders("payment_method", *SALES)
     return forecast.keyed_forecast(revenue.period_revenue(orders, "month", ["payment_method"]), "payment_method")
 
 
@@ -567,6 +574,65 @@ def customer_model_run(spark: SparkSession, path: str) -> DataFrame:
     return runs.customer_model_run(spark, path)
 
 
+# ---------------------------------------------------------------- corrected rules
+
+
+def period_over_period_like_for_like(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return revenue.period_over_period(t.unique_orders(*BUYER_SALES), t.shoppers, like_for_like=True)
+
+
+def category_diversity_per_order(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    cols = {"line_cols": ("item_id", "order_id", "product_id"), "product_cols": ("product_id", "category"), "order_cols": ("order_id", "customer_id")}
+    lines = products.sold_lines(t.lines, t.unique_orders("customer_id"), t.products, status=None, **cols)
+    return features.category_diversity(lines, per_order=True)
+
+
+def churn_risk_bands_including_zero(spark: SparkSession, path: str) -> DataFrame:
+    lost = F.col("cancellations") + F.col("returns")
+    # One division, so that 3 of 10 orders is exactly 0.3.
+    share = lost.cast("double") / F.greatest(F.col("frequency"), F.lit(1))
+    return churn.churn_risk_bands(customer_feature_table(spark, path).withColumn("score", share), include_lowest=True)
+
+
+# ---------------------------------------------------------------- linked tables
+
+
+def profit_cube(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    cols = {
+        "line_cols": ("item_id", "order_id", "product_id", "quantity", "line_total"),
+        "product_cols": ("product_id", "category", "cost"),
+        "order_cols": ("order_id", "customer_id", "order_date", "status"),
+    }
+    sold = products.sold_lines(t.lines, t.unique_orders("customer_id", "order_date", "status"), t.products, **cols)
+    return baskets.profit_cube(sold, t.unique_shoppers("city"))
+
+
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    sold, catalog = _sold(spark, path, product_cols=())
+    return baskets.product_recommendations(sold, catalog)
+
+
+def reconcile_orders(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    orders = t.unique_orders("subtotal", "shipping_fee", "tax", "total_amount")
+    return accounts.reconcile_orders(orders, products.lines_by_order(t.lines.select("item_id", "order_id", "line_total")))
+
+
+def attribute_orders(spark: SparkSession, path: str) -> DataFrame:
+    return runs.attribute_orders(spark, path)
+
+
+def unified_customers(spark: SparkSession, path: str) -> DataFrame:
+    return runs.unified_customers(spark, path)
+
+
+def segment_history(spark: SparkSession, path: str) -> DataFrame:
+    return runs.segment_history(spark, path)
+
+
 # ---------------------------------------------------------------- learned-model reports
 
 

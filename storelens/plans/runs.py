@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import (
+    accounts,
     churn,
     customers,
     features,
@@ -47,8 +48,8 @@ def kpi_datasets(t: ShopTables) -> dict[str, DataFrame]:
     """The twelve standing KPI queries over one set of tables."""
     orders, shoppers = t.unique_orders(), t.unique_shoppers()
     sessions = t.unique_sessions()
-    sold = products.sold_lines(t.lines, orders, t.products)
-    any_status = products.sold_lines(t.lines, orders, t.products, status=None)
+    sold = products.sold_lines(t.lines, orders, t.products, distinct=not t.curated)
+    any_status = products.sold_lines(t.lines, orders, t.products, status=None, distinct=not t.curated)
     return {
         "monthly_revenue_trend": revenue.monthly_revenue_trend(orders),
         "category_revenue": products.category_revenue(sold),
@@ -81,7 +82,7 @@ def dashboard_datasets(
     dashboard's five tabs (revenue, products, customers, funnel, forecast)."""
     orders, shoppers = t.unique_orders(), t.unique_shoppers()
     selected = revenue.filter_orders(orders, shoppers, start, end, cities)
-    sold = products.sold_lines(t.lines, orders, t.products)
+    sold = products.sold_lines(t.lines, orders, t.products, distinct=not t.curated)
     rfm = materialize(customers.rfm_quantile(customers.rfm_base(orders, shoppers)))
     base = customers.rfm_base(orders, shoppers)
     sessions = t.unique_sessions()
@@ -127,7 +128,7 @@ def dashboard_refresh(
 def eda_datasets(t: ShopTables) -> dict[str, DataFrame]:
     """The twelve exploratory chart datasets and the data-quality report."""
     orders, shoppers = t.unique_orders(), t.unique_shoppers()
-    sold = products.sold_lines(t.lines, orders, t.products)
+    sold = products.sold_lines(t.lines, orders, t.products, distinct=not t.curated)
     sessions = t.unique_sessions()
     series = revenue.resample_revenue(orders)
     return {
@@ -198,3 +199,35 @@ def customer_model_run(spark: SparkSession, path: str, out: str | None = None) -
             "revenue_forecast": forecast.forecast(monthly),
         },
     )
+
+
+def _with_summary(spark: SparkSession, out: str, rows: DataFrame, name: str, summary) -> DataFrame:
+    """Store `rows`, then `summary(rows)` as `out/<name>`, and return the stored rows."""
+    rows.write.mode("overwrite").parquet(os.path.join(out, "rows"))
+    rows = spark.read.parquet(os.path.join(out, "rows"))
+    summary(rows).write.mode("overwrite").parquet(os.path.join(out, name))
+    return rows
+
+
+def attribute_orders(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Credit delivered orders to visits, and store the totals per channel."""
+    t = load_tables(spark, path)
+    orders = t.unique_orders("customer_id", "order_date", "status", "total_amount")
+    rows = accounts.attribute_orders(orders, t.unique_sessions("customer_id", "session_start", "channel"))
+    return _with_summary(spark, out or work_dir(spark, "attribute_orders"), rows, "channels", accounts.credited_channels)
+
+
+def segment_history(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Monthly segments of every buyer, and the moves between them as a table."""
+    orders = load_tables(spark, path).unique_orders("customer_id", "order_date", "status", "total_amount")
+    return _with_summary(spark, out or work_dir(spark, "segment_history"), customers.segment_history(orders), "moves", customers.segment_moves)
+
+
+def unified_customers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Totals per person; the person of every account is stored beside them."""
+    out = out or work_dir(spark, "unified_customers")
+    t = load_tables(spark, path)
+    accounts.account_persons(t.shoppers).write.mode("overwrite").parquet(os.path.join(out, "persons"))
+    persons = spark.read.parquet(os.path.join(out, "persons"))
+    orders = t.unique_orders("customer_id", "order_date", "status", "total_amount")
+    return accounts.unified_customers(persons, orders, t.unique_sessions("customer_id"))

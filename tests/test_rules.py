@@ -4,6 +4,7 @@ built in the test (all rows are made up for the test)."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -14,7 +15,8 @@ from storelens.functions.numeric import money_mean
 from storelens.functions.calendar import monday_week_label, week_ending_sunday
 from storelens.functions.ranking import add_ntile, global_row_index, running_totals
 from storelens.functions.stats import box_statistics, equal_width_histogram, exact_quantiles
-from storelens.operators import churn, customers, features, forecast, funnel, pricing, products, quality, revenue
+from storelens.operators import accounts, churn, customers, features, forecast, funnel, pricing, products, quality, revenue
+from storelens.plans import jobs
 from storelens.sources.tables import LINES_SCHEMA, ORDERS_SCHEMA, PRODUCTS_SCHEMA, SESSIONS_SCHEMA, SHOPPERS_SCHEMA
 
 TS = dt.datetime
@@ -246,9 +248,9 @@ def test_exact_quantiles_and_box_match_numpy(spark):
     rng = np.random.default_rng(7)
     xs = rng.normal(size=101).tolist() + [25.0]
     df = spark.createDataFrame([(i, "g", float(x)) for i, x in enumerate(xs)], "id long, g string, x double")
-    q = exact_quantiles(df, "x", [0.25, 0.5, 0.75], ["a", "b", "c"], ["g"], "id").collect()[0]
+    q = exact_quantiles(df, "x", [0.25, 0.5, 0.75], ["a", "b", "c"], ["g"]).collect()[0]
     assert np.allclose([q.a, q.b, q.c], np.quantile(xs, [0.25, 0.5, 0.75]), rtol=1e-12)
-    box = box_statistics(df, "x", ["g"], "id").collect()[0]
+    box = box_statistics(df, "x", ["g"]).collect()[0]
     q1, q3 = np.quantile(xs, [0.25, 0.75])
     hi = q3 + 1.5 * (q3 - q1)
     assert box.upper_whisker == max(x for x in xs if x <= hi) and box.outliers >= 1
@@ -334,18 +336,16 @@ def test_single_key_forecast_equals_plain_forecast(spark):
     assert [r.ds for r in keyed] == [r.ds for r in plain]
 
 
-def test_quantile_paths_agree(spark, monkeypatch):
-    from storelens.functions import stats
-
+def test_quantiles_of_repeated_values_match_numpy(spark):
     rng = np.random.default_rng(0)
-    xs = [float(x) for x in rng.integers(0, 30, 97)] + [100.0]
-    df = spark.createDataFrame([(i, "g" if i % 3 else "h", x) for i, x in enumerate(xs)], "id long, g string, x double")
-    from_counts = sorted(stats.exact_quantiles(df, "x", [0.2, 0.5, 0.75], ["a", "b", "c"], ["g"], "id").collect())
-    monkeypatch.setattr(stats, "DISTINCT_VALUE_LIMIT", 0)
-    from_ranks = sorted(stats.exact_quantiles(df, "x", [0.2, 0.5, 0.75], ["a", "b", "c"], ["g"], "id").collect())
-    assert from_counts == from_ranks
-    g = [x for i, x in enumerate(xs) if i % 3]
-    assert [from_counts[0].a, from_counts[0].b, from_counts[0].c] == pytest.approx(list(np.quantile(g, [0.2, 0.5, 0.75])))
+    xs = [float(x) for x in rng.integers(0, 30, 97)] + [100.0] + [7.0] * 60
+    df = spark.createDataFrame([("g" if i % 3 else None, x) for i, x in enumerate(xs)], "g string, x double")
+    probs = [0.2, 0.5, 0.75]
+    found = {r.g: r for r in exact_quantiles(df, "x", probs, ["a", "b", "c"], ["g"]).collect()}
+    for group, keep in (("g", lambda i: i % 3), (None, lambda i: not i % 3)):
+        values = [x for i, x in enumerate(xs) if keep(i)]
+        assert found[group].n == len(values)
+        assert np.allclose(found[group][2:], np.quantile(values, probs))
 
 
 def test_like_for_like_previous_window(spark):
@@ -363,3 +363,42 @@ def test_zero_score_band_option(spark):
     s = spark.createDataFrame([(0.0, 1.0, 3), (0.5, 2.0, 5)], "score double, monetary double, recency_days int")
     assert {r.band for r in churn.churn_risk_bands(s).collect()} == {"Medium"}
     assert {r.band for r in churn.churn_risk_bands(s, include_lowest=True).collect()} == {"Low", "Medium"}
+
+
+def test_category_diversity_per_order_weighs_orders_equally(spark):
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (1, 2, "a")], "customer_id long, order_id long, category string")
+    assert features.category_diversity(lines, per_order=True).collect() == [(1, 1.5)]
+
+
+def test_orders_are_credited_to_the_last_visit(spark):
+    orders = orders_df(spark, [(i, 1, TS(2024, 1, 2, h), "Delivered", "1.00") for i, h in enumerate((8, 12, 15))] + [(9, 1, TS(2024, 2, 1), "Delivered", "1.00")])
+    visits = [(1, 1, TS(2024, 1, 2, 9), "Email"), (2, 1, TS(2024, 1, 2, 12), "Search"), (3, 1, TS(2024, 1, 2, 12), "Social"), (4, None, TS(2024, 1, 3), "Direct")]
+    sessions = spark.createDataFrame(visits, "session_id long, customer_id long, session_start timestamp_ntz, channel string")
+    found = accounts.attribute_orders(orders, sessions)
+    assert {r.order_id: r.channel for r in found.collect()} == {0: None, 1: "Social", 2: "Social", 9: "Social"}
+    assert {(r.credited, r.channel, r.orders) for r in accounts.credited_channels(found).collect()} == {(False, None, 1), (True, "Social", 3)}
+
+
+def test_accounts_with_one_address_are_one_person(spark):
+    rows = [(5, "É@x.y "), (3, "é@X.y"), (3, "é@X.y"), (7, " "), (8, ""), (9, "e@x.y")]
+    found = accounts.account_persons(spark.createDataFrame(rows, "customer_id long, email string"))
+    assert {tuple(r) for r in found.collect()} == {(5, 3), (3, 3), (7, 7), (8, 8), (9, 9)}
+
+
+@pytest.mark.parametrize(
+    ("job", "scanned"),
+    [
+        (jobs.order_status_mix, {"shop_orders": {"order_id", "status"}}),
+        (jobs.top_cities, {"shop_orders": {"order_id", "customer_id", "status", "total_amount"}, "shoppers": {"customer_id", "city"}}),
+        (jobs.order_totals, {"order_lines": {"item_id", "order_id", "line_total"}}),
+        (jobs.price_lines, {"order_lines": {"item_id", "order_id", "product_id", "quantity", "discount_pct"}}),
+        (jobs.category_revenue, {"order_lines": {"item_id", "order_id", "product_id", "line_total"}, "shop_orders": {"order_id", "status"}}),
+    ],
+)
+def test_reports_scan_only_their_columns(spark, sf001, capsys, job, scanned):
+    job(spark, sf001).explain("formatted")
+    plan = capsys.readouterr().out
+    found = {}
+    for table, schema in re.findall(r"Location: \S+ \[\S*?/(\w+)\.parquet\].*?ReadSchema: struct<(.*?)>\n", plan, re.DOTALL):
+        found[table] = set(re.findall(r"(\w+):", schema))
+    assert {t: found[t] for t in scanned} == scanned
