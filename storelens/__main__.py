@@ -2,12 +2,14 @@
 
     python -m storelens list
     python -m storelens run monthly_revenue_trend /data/shop /data/reports/monthly_revenue_trend
+    python -m storelens run kpi_summary /data/shop /data/reports/kpi --start 2024-04-01 --end 2024-06-30 --city Kelmora
     python -m storelens run customer_features /data/shop /data/out/features --master yarn --partitions 2000
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -35,7 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir")
     run.add_argument("out")
     run.add_argument("--master", default="local[*]")
-    run.add_argument("--partitions", type=int, default=8, help="spark.sql.shuffle.partitions")
+    run.add_argument("--partitions", type=int, help="spark.sql.shuffle.partitions")
+    run.add_argument("--start", type=dt.date.fromisoformat, help="first order date of a filtered report")
+    run.add_argument("--end", type=dt.date.fromisoformat, help="last order date of a filtered report")
+    run.add_argument("--city", action="append", dest="cities", help="shopper city of a filtered report; may be repeated")
+    run.add_argument("--as-of", type=dt.datetime.fromisoformat, help="snapshot date of a customer report")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -44,10 +50,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.report not in available_reports():
         print(f"unknown report {args.report!r}; see `python -m storelens list`", file=sys.stderr)
         return 2
-    from storelens.session import build_session
+    report = getattr(jobs, args.report)
+    options = {name: getattr(args, name) for name in ("start", "end", "cities", "as_of") if getattr(args, name) is not None}
+    unused = options.keys() - inspect.signature(report).parameters.keys()
+    if unused:
+        print(f"{args.report} does not take {', '.join(sorted(unused))}", file=sys.stderr)
+        return 2
+    from storelens.session import build_session, release_work_tables
 
     spark = build_session(master=args.master, shuffle_partitions=args.partitions)
-    getattr(jobs, args.report)(spark, args.data_dir).write.mode("overwrite").parquet(args.out)
+    report(spark, args.data_dir, **options).write.mode("overwrite").parquet(args.out)
+    release_work_tables(spark)
     return 0
 
 

@@ -5,6 +5,9 @@ the operators they compose live in `storelens.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +64,11 @@ def centered_rolling_mean(spark: SparkSession, path: str) -> DataFrame:
     return revenue.centered_rolling_mean(weekly)
 
 
-def filter_orders(spark: SparkSession, path: str) -> DataFrame:
+def filter_orders(
+    spark: SparkSession, path: str, start: dt.date = revenue.FILTER_START, end: dt.date = revenue.FILTER_END, cities: Sequence[str] = revenue.FILTER_CITIES
+) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.filter_orders(t.unique_orders(), t.shoppers)
+    return revenue.filter_orders(t.unique_orders(), t.shoppers, start, end, cities)
 
 
 def filter_domain(spark: SparkSession, path: str) -> DataFrame:
@@ -71,14 +76,18 @@ def filter_domain(spark: SparkSession, path: str) -> DataFrame:
     return revenue.filter_domain(t.orders, t.shoppers)
 
 
-def kpi_summary(spark: SparkSession, path: str) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, path: str, start: dt.date = revenue.FILTER_START, end: dt.date = revenue.FILTER_END, cities: Sequence[str] = revenue.FILTER_CITIES
+) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.kpi_summary(revenue.filter_orders(t.unique_orders(*BUYER_SALES), t.shoppers))
+    return revenue.kpi_summary(revenue.filter_orders(t.unique_orders(*BUYER_SALES), t.shoppers, start, end, cities))
 
 
-def period_over_period(spark: SparkSession, path: str) -> DataFrame:
+def period_over_period(
+    spark: SparkSession, path: str, start: dt.date = revenue.FILTER_START, end: dt.date = revenue.FILTER_END, cities: Sequence[str] = revenue.FILTER_CITIES
+) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.period_over_period(t.unique_orders(*BUYER_SALES), t.shoppers)
+    return revenue.period_over_period(t.unique_orders(*BUYER_SALES), t.shoppers, start, end, cities)
 
 
 def order_status_mix(spark: SparkSession, path: str) -> DataFrame:
@@ -193,9 +202,9 @@ def channel_conversion(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- customers
 
 
-def _rfm_base(spark: SparkSession, path: str) -> DataFrame:
+def _rfm_base(spark: SparkSession, path: str, as_of: dt.datetime = customers.AS_OF) -> DataFrame:
     t = load_tables(spark, path)
-    return customers.rfm_base(t.unique_orders(*BUYER_SALES), t.unique_shoppers("segment", "city", "acquisition_channel", "age", "gender"))
+    return customers.rfm_base(t.unique_orders(*BUYER_SALES), t.unique_shoppers("segment", "city", "acquisition_channel", "age", "gender"), as_of)
 
 
 def _rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
@@ -207,12 +216,12 @@ def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     return customers.cohort_retention(load_tables(spark, path).orders)
 
 
-def rfm_base(spark: SparkSession, path: str) -> DataFrame:
-    return _rfm_base(spark, path)
+def rfm_base(spark: SparkSession, path: str, as_of: dt.datetime = customers.AS_OF) -> DataFrame:
+    return _rfm_base(spark, path, as_of)
 
 
-def rfm_ntile(spark: SparkSession, path: str) -> DataFrame:
-    return customers.rfm_ntile(customers.delivered_rfm(load_tables(spark, path).unique_orders(*BUYER_SALES)))
+def rfm_ntile(spark: SparkSession, path: str, as_of: dt.datetime = customers.AS_OF) -> DataFrame:
+    return customers.rfm_ntile(customers.delivered_rfm(load_tables(spark, path).unique_orders(*BUYER_SALES), as_of))
 
 
 def rfm_quantile(spark: SparkSession, path: str) -> DataFrame:
@@ -577,9 +586,11 @@ def customer_model_run(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- corrected rules
 
 
-def period_over_period_like_for_like(spark: SparkSession, path: str) -> DataFrame:
+def period_over_period_like_for_like(
+    spark: SparkSession, path: str, start: dt.date = revenue.FILTER_START, end: dt.date = revenue.FILTER_END, cities: Sequence[str] = revenue.FILTER_CITIES
+) -> DataFrame:
     t = load_tables(spark, path)
-    return revenue.period_over_period(t.unique_orders(*BUYER_SALES), t.shoppers, like_for_like=True)
+    return revenue.period_over_period(t.unique_orders(*BUYER_SALES), t.shoppers, start, end, cities, like_for_like=True)
 
 
 def category_diversity_per_order(spark: SparkSession, path: str) -> DataFrame:

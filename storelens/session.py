@@ -25,17 +25,19 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "storelens",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a SparkSession with the storelens defaults.
 
-    On a cluster, pass the master of the cluster manager and a shuffle
-    partition count sized so each partition holds roughly 128-256 MB.
+    On a cluster, pass the master of the cluster manager. Spark's own shuffle
+    partition count stays unless one is given; a good one leaves roughly
+    128-256 MB in each partition.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -66,13 +68,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure `DataFrame.checkpoint()` has a folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        base = _configured_checkpoint_dir(spark) or tempfile.mkdtemp(prefix="storelens-")
-        spark.sparkContext.setCheckpointDir(base)
-
-
 _STORED_NODES = {"Project", "Filter", "Relation", "LogicalRelation"}
 
 

@@ -28,18 +28,24 @@ MONTH_PARTITIONS = {"shop_orders": ("order_date", "order_month"), "web_sessions"
 
 
 def _flag(df: DataFrame, name: str, raw: dict[str, DataFrame]) -> DataFrame:
-    """Add `rule`: the first broken rule of the row, NULL when it passes."""
+    """Add `rule`: the first broken rule of the row, NULL when it passes.
+
+    Unknown ids are found among distinct ids and stored. Few ids are unknown, so
+    Spark can send them to the rows by their size in bytes, and the rows of a
+    shopper with a large share of the table stay where they are.
+    """
     checks = [(F.col(c).isNull(), f"not_null:{c}") for c in REQUIRED_COLUMNS[name]]
     flagged = df
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child != name:
             continue
-        known = raw[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        marker = f"_known_{col}"
-        flagged = flagged.join(known.withColumn(marker, F.lit(True)), col, "left")
-        checks.append((F.col(col).isNotNull() & F.col(marker).isNull(), f"foreign_key:{col}"))
+        named = raw[name].select(col).where(F.col(col).isNotNull()).distinct()
+        unknown = materialize(named.join(raw[parent].select(F.col(pcol).alias(col)), col, "left_anti"))
+        marker = f"_unknown_{col}"
+        flagged = flagged.join(unknown.withColumn(marker, F.lit(True)), col, "left")
+        checks.append((F.col(marker).isNotNull(), f"foreign_key:{col}"))
     rule = reduce(lambda acc, c: acc.when(c[0], c[1]), checks[1:], F.when(checks[0][0], checks[0][1]))
-    return flagged.withColumn("rule", rule).drop(*[c for c in flagged.columns if c.startswith("_known_")])
+    return flagged.withColumn("rule", rule).drop(*[c for c in flagged.columns if c.startswith("_unknown_")])
 
 
 def curate_table(spark: SparkSession, name: str, raw: dict[str, DataFrame], out: str) -> DataFrame:

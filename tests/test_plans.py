@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from storelens.__main__ import main
 from storelens.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapCoGroupsInPandas")
@@ -58,3 +59,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = executed_plan(jobs.session_funnel(spark, sf001))
     scan = [line for line in plan.splitlines() if "web_sessions.parquet" in line][0]
     assert "pages_viewed" in scan and "device" not in scan and "duration_seconds" not in scan
+
+
+def test_command_line_passes_dates_and_cities(spark, sf001, duck, tmp_path):
+    out = str(tmp_path / "orders")
+    chosen = ["--start", "2024-04-01", "--end", "2024-04-30", "--city", "Kelmora"]
+    assert main(["run", "filter_orders", sf001, out, *chosen]) == 0
+    wanted = """SELECT count(DISTINCT order_id) FROM shop_orders WHERE CAST(order_date AS DATE) BETWEEN '2024-04-01' AND '2024-04-30'
+                AND customer_id IN (SELECT customer_id FROM shoppers WHERE city = 'Kelmora')"""
+    assert spark.read.parquet(out).count() == duck.execute(wanted).fetchone()[0] > 0
+    assert main(["run", "order_status_mix", sf001, out, *chosen]) == 2
