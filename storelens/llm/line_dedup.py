@@ -1,16 +1,16 @@
 """Passages that repeat across documents, deleted from the later document.
 
-1. Every run of whole lines with at least `MIN_WORDS` words gets a key. A
-   passage that two documents share holds at least one common run, so matching
-   keys find every such pair.
-2. Each key points to the first document (smallest id) that has it. A document
-   is paired with those firsts only, so a passage in a million documents gives
-   a million pairs and not their square.
-3. The two documents of a pair are aligned by their rare lines first (patience
-   diff), common blocks grow around them, and blocks of `MIN_WORDS` words or
-   more are deleted from the later document.
+1. The shortest runs of whole lines with at least `MIN_WORDS` words get a key,
+   one run from each line onward and one back from it.
+2. Each key points to the first document (smallest id) that has it, so a
+   passage in a million documents gives a million matches and not their square.
+3. Every run that an earlier document has too is deleted. Together these runs
+   cover each shared passage to its last line, in whatever order and however
+   often the passages occur.
 
 Short shared lines, such as a licence notice between different texts, stay.
+Blank lines do not count when passages are compared, and go with the line
+before them.
 
 Defined results: null and empty texts come back unchanged, as do rows with a
 null id; repeated rows of one id are one document and get the same deletions;
@@ -19,13 +19,11 @@ a text that is wholly repeated becomes ''; an empty table stays empty.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -36,108 +34,69 @@ from storelens.session import materialize
 MIN_WORDS = 25
 
 
+def runs_of(lines: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and key of the shortest runs with `MIN_WORDS` words that begin
+    or end at each line. `lines` and `words` are hashes and word counts.
+
+    Every line of a longer passage is in one of the passage's own runs, so the
+    runs two documents share cover all that they have in common.
+    """
+    n, before = len(words), np.r_[0, np.cumsum(words)]
+    end = np.searchsorted(before, before[:-1] + MIN_WORDS)
+    start = np.searchsorted(before, before[1:] - MIN_WORDS, side="right") - 1
+    onward, back = np.flatnonzero(end <= n), np.flatnonzero(start >= 0)
+    both = np.unique(np.r_[onward * (n + 1) + end[onward], start[back] * (n + 1) + back + 1])
+    start, end = both // (n + 1), both % (n + 1)
+    # Sums of scrambled hashes and places identify a run's content and order.
+    keys, reach = np.zeros(len(start), np.uint64), end - start
+    for i in range(int(reach.max(initial=0))):
+        on = reach > i
+        keys[on] = mix(keys[on] + lines[start[on] + i])
+    return start, end, keys
+
+
 def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per document: hash and word count of each line, and the keys of its runs."""
+    """Per document: the keys of its runs and the lines they span."""
     for frame in frames:
         rows = []
         for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
             lines = text.split("\n")
             words = np.array([len(line.split()) for line in lines])
-            hashes = np.array([xxh3_64_intdigest(line.strip()) for line in lines], np.uint64)
             full = np.flatnonzero(words)
             if words.sum() < MIN_WORDS:
                 continue
-            # The run from each line to the first line that completes it. Sums
-            # of scrambled hashes and places identify its content and order.
-            before = np.r_[0, np.cumsum(words[full])]
-            end = np.searchsorted(before, before[:-1] + MIN_WORDS)
-            start = np.flatnonzero(end < len(before))
-            end, keys = end[start], np.zeros(len(start), np.uint64)
-            reach = end - start
-            for i in range(int(reach.max())):
-                on = reach > i
-                keys[on] = mix(keys[on] + hashes[full[start[on] + i]])
-            rows.append((doc_id, hashes.view(np.int64), words.astype(np.int32), np.unique(keys).view(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "lines", "words", "keys"])
-
-
-def _rising(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest chain of (a, b), sorted by a, with rising b."""
-    tops, ends, back = [], [], []
-    for k, (_, b) in enumerate(places):
-        at = bisect_left(tops, b)
-        tops[at:], ends[at:] = [b] + tops[at + 1 :], [k] + ends[at + 1 :]
-        back.append(ends[at - 1] if at else -1)
-    chain, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        chain.append(places[k])
-        k = back[k]
-    return chain[::-1]
-
-
-def common_blocks(later: list, earlier: list) -> list[tuple[int, int]]:
-    """Blocks of lines of `later` that an alignment with `earlier` matches, as
-    (start, end). Lines that occur once in both anchor the alignment; if there
-    are none, first occurrences do. A line None matches nothing."""
-    once_a, once_b = Counter(later), Counter(earlier)
-    place = {}
-    for j, line in enumerate(earlier):
-        place.setdefault(line, j)
-    shared = [(i, place[line]) for i, line in enumerate(later) if line is not None and line in place]
-    rare = [(i, j) for i, j in shared if once_a[later[i]] == 1 == once_b[later[i]]]
-    blocks, i_end, j_end = [], 0, 0
-    for i, j in _rising(rare or shared):
-        if i < i_end or j < j_end:
-            continue
-        start = i
-        while start > i_end and j - (i - start) > j_end and later[start - 1] is not None and later[start - 1] == earlier[j - (i - start) - 1]:
-            start -= 1
-        i_end, j_end = i + 1, j + 1
-        while i_end < len(later) and j_end < len(earlier) and later[i_end] is not None and later[i_end] == earlier[j_end]:
-            i_end, j_end = i_end + 1, j_end + 1
-        if blocks and blocks[-1][1] == start:
-            start = blocks.pop()[0]
-        blocks.append((start, i_end))
-    return blocks
-
-
-def repeated_blocks(later: list, words: list[int], earlier: list) -> list[tuple[int, int]]:
-    """All blocks of at least `MIN_WORDS` words that `later` has from `earlier`.
-
-    Aligned again without the blocks found, for passages in another order.
-    """
-    left, found = list(later), []
-    while True:
-        long = [(i, j) for i, j in common_blocks(left, earlier) if sum(words[i:j]) >= MIN_WORDS]
-        if not long:
-            return found
-        found += long
-        for i, j in long:
-            left[i:j] = [None] * (j - i)
-
-
-def _align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        out = []
-        for row in frame.itertuples(index=False):
-            blocks = repeated_blocks(row.lines.tolist(), row.words.tolist(), row.earlier.tolist())
-            out += [(row.doc_id, i, j) for i, j in blocks]
-        yield pd.DataFrame(out, columns=["doc_id", "start", "end"])
+            hashes = np.array([xxh3_64_intdigest(lines[i].strip()) for i in full], np.uint64)
+            start, end, keys = runs_of(hashes, words[full])
+            # Blank lines belong to the line before them, leading ones to the first.
+            place = np.r_[0, full[1:], len(lines)].astype(np.int32)
+            rows.append((doc_id, keys.view(np.int64), place[start], place[end]))
+        yield pd.DataFrame(rows, columns=["doc_id", "key", "start", "end"])
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Line ranges (`doc_id`, `start`, `end`, from 0, end excluded) of `docs`
     that repeat a passage of an earlier document. Ranges may overlap."""
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")).dropna()
-    schema = "doc_id long, lines array<long>, words array<int>, keys array<long>"
-    # Hashes only, a small part of the text; read by the steps below.
+    schema = "doc_id long, key array<long>, start array<int>, end array<int>"
+    # Hashes and places only, a small part of the text; read by the steps below.
     found = materialize(rows.mapInPandas(_runs, schema))
-    keys = found.select("doc_id", F.explode("keys").alias("key"))
+    keys = found.select("doc_id", F.explode("key").alias("key"))
     firsts = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = keys.join(firsts.select("key", "first"), "key").where("doc_id > first").select("doc_id", "first").distinct()
-    earlier = found.select(F.col("doc_id").alias("first"), F.col("lines").alias("earlier"))
-    both = pairs.join(earlier, "first").join(found.select("doc_id", "lines", "words"), "doc_id")
-    return both.mapInPandas(_align, "doc_id long, start int, end int")
+    runs = found.select("doc_id", F.inline(F.arrays_zip("key", "start", "end")))
+    return runs.join(firsts.select("key", "first"), "key").where("doc_id > first").select("doc_id", "start", "end")
+
+
+def _merged(ranges: Column) -> Column:
+    """Ranges (start, end) in order, with those that touch or overlap made one."""
+    kind = "array<struct<start:int,end:int>>"
+
+    def add(done: Column, new: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], new["end"]).alias("end"))
+        touches = (F.size(done) > 0) & (new["start"] <= last["end"])
+        return F.when(touches, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))).otherwise(F.concat(done, F.array(new))).cast(kind)
+
+    return F.aggregate(F.array_sort(ranges), F.array().cast(kind), add)
 
 
 def delete_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", deleted: str = "deleted_lines") -> DataFrame:
@@ -145,7 +104,7 @@ def delete_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     of lines each row lost as the column `deleted`."""
     key, cuts = free_name(docs, "_cut_id"), free_name(docs, "_cuts")
     blocks = repeated_passages(docs, doc_id, text)
-    blocks = blocks.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("start", "end")).alias(cuts))
+    blocks = blocks.groupBy(F.col("doc_id").alias(key)).agg(_merged(F.collect_set(F.struct("start", "end"))).alias(cuts))
     joined = docs.join(blocks, F.col(f"`{doc_id}`").cast("long") == F.col(key), "left")
     lines = F.split(F.col(f"`{text}`"), "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.exists(cuts, lambda c: (c["start"] <= i) & (i < c["end"])))

@@ -73,6 +73,16 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert line_dedup.delete_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_repeated_passage_goes_wherever_it_stands(spark):
+    passage, twice = prose(40, 60), "\n\n".join(prose(s, 30) for s in (43, 44))
+    # A short line in both documents, before the passage in one and after it in the other.
+    rows = [(1, f"Comments\n{passage}", 0), (2, f"{passage}\nComments", 0)]
+    # A passage that occurs twice in one document, next to a line that is unique in both.
+    rows += [(3, f"Reply\n{twice}", 0), (4, f"{twice}\nmine\nReply\nyours\n{twice}\nend", 0)]
+    out = line_dedup.delete_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "Comments", 3: rows[2][1], 4: "mine\nReply\nyours\nend"}
+
+
 def test_near_duplicates_form_classes(spark):
     words = prose(30, 300).split()
     near = words[:150] + ["changed"] + words[151:]
