@@ -14,6 +14,8 @@ similar, and a text needs a few darts per coordinate however long it is.
    all pairs.
 4. Those links are checked on the full window sets, and connected texts form a
    class.
+5. Texts of one block that are in different classes but look alike are all
+   checked, so no true pair is crowded out by closer-looking ones.
 
 Defined results: texts with fewer than five words are one window; texts
 without words, and null ones, are classes of their own; repeated rows of one id
@@ -101,10 +103,11 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["doc_id", "content", "bands", "signature", "windows"])
 
 
-def _links(frame: pd.DataFrame) -> pd.DataFrame:
-    """Links inside one block, or between its two halves."""
-    frame = frame.drop_duplicates("doc_id")
+def _candidates(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows inside one block, or between its two halves, that may be
+    near duplicates by their signatures, the most alike first."""
     ids, side = frame["doc_id"].to_numpy(), frame["side"].to_numpy()
+    group = frame["class"].to_numpy() if "class" in frame else ids
     marks = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(len(frame), -1)
     left, right = (np.arange(len(ids)),) * 2 if side.min() == side.max() else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
     # Agreement of all pairs, a slice of rows at a time. One byte per
@@ -116,30 +119,72 @@ def _links(frame: pd.DataFrame) -> pd.DataFrame:
         same = np.zeros((len(rows), len(right)), np.uint8)
         for k in range(len(columns)):
             same += marks[rows, k][:, None] == columns[k]
-        same[ids[rows][:, None] == ids[right]] = 0
+        same[group[rows][:, None] == group[right]] = 0
         r, c = np.nonzero(same >= near)
         found.append((rows[r], right[c], same[r, c]))
     a, b, score = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.argsort(-score.astype(int), kind="stable")
-    # The closest partners of each text, and a spanning forest of best links.
-    root, taken, keep = list(range(len(ids))), np.zeros(len(ids), int), []
+    return a[order], b[order], score[order]
+
 
-    def top(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
+def _top(root: list[int], x: int) -> int:
+    while root[x] != x:
+        root[x] = root[root[x]]
+        x = root[x]
+    return x
 
-    for e, x, y in zip(order, a[order].tolist(), b[order].tolist(), strict=True):
-        joins = top(x) != top(y)
+
+def _links(frame: pd.DataFrame) -> pd.DataFrame:
+    """The closest partners of each text, and a spanning forest of best links."""
+    frame = frame.drop_duplicates("doc_id")
+    ids, (a, b, _) = frame["doc_id"].to_numpy(), _candidates(frame)
+    root, taken, keep = list(range(len(ids))), np.zeros(len(ids), int), []
+    for e, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
+        joins = _top(root, x) != _top(root, y)
         if joins or taken[x] < PARTNERS:
             keep.append(e)
             taken[x] += 1
-            root[top(x)] = top(y)
+            root[_top(root, x)] = _top(root, y)
     a, b = ids[a[keep]], ids[b[keep]]
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def _open(frame: pd.DataFrame) -> pd.DataFrame:
+    """The texts of a block that may be near duplicates of another class."""
+    frame = frame.drop_duplicates("doc_id")
+    if frame["class"].nunique() < 2:
+        return frame[:0]
+    a, b, _ = _candidates(frame)
+    return frame.iloc[np.union1d(a, b)]
+
+
+def _missing_links(frame: pd.DataFrame) -> pd.DataFrame:
+    """Links between the classes of a block. Every candidate is compared on the
+    full window sets until its two classes are one."""
+    ids, (a, b, _) = frame["doc_id"].to_numpy(), _candidates(frame)
+    _, group = np.unique(frame["class"], return_inverse=True)
+    root, keep = list(range(len(ids))), []
+    sets = [np.frombuffer(w, np.uint32) for w in frame["windows"]]
+    sizes = np.array([len(w) for w in sets])
+    names, cells = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    cells = [cells[end - n : end] for end, n in zip(ends, sizes, strict=True)]
+    inside = np.zeros(len(names), bool)
+    # All partners of one text at a time, so that its windows are marked once.
+    order = np.argsort(a, kind="stable")
+    a, b = a[order], b[order]
+    for x, start, n in zip(*np.unique(a, return_index=True, return_counts=True), strict=True):
+        inside[cells[x]] = True
+        for y in b[start : start + n].tolist():
+            if _top(root, group[x]) != _top(root, group[y]):
+                both = np.count_nonzero(inside[cells[y]])
+                if both >= THRESHOLD * (sizes[x] + sizes[y] - both):
+                    keep.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+                    root[_top(root, group[x])] = _top(root, group[y])
+        inside[cells[x]] = False
+    return pd.DataFrame(keep, columns=["a", "b"], dtype=np.int64)
+
+
 def _similar(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         keep = []
@@ -178,7 +223,21 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     links = pairs.groupBy("band", "i", "j").applyInPandas(_links, "a long, b long").union(twos).distinct()
     sets = sketches.select("doc_id", "windows")
     links = links.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    roots = components(links.mapInPandas(_similar, "a long, b long"))
+    checked = materialize(links.mapInPandas(_similar, "a long, b long"))
+    roots = components(checked)
+
+    # A link that fails the check may have taken the place of a true one, so
+    # blocks that still hold several classes are compared again, without a limit.
+    of_text = roots.select(F.col("node").alias("doc_id"), "root")
+    mixed = pairs.join(of_text, "doc_id", "left").withColumn("class", F.coalesce("root", "doc_id")).drop("root")
+    several = mixed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("band")
+    mixed = mixed.join(several, "band").repartition(parts, "band", "i", "j")
+    kinds = "doc_id long, signature binary, band long, i int, j int, side int, class long"
+    still = materialize(mixed.select("doc_id", "signature", "band", "i", "j", "side", "class").groupBy("band", "i", "j").applyInPandas(_open, kinds))
+    if not still.isEmpty():
+        still = still.join(sets.dropDuplicates(["doc_id"]), "doc_id").repartition(parts, "band", "i", "j")
+        more = still.groupBy("band", "i", "j").applyInPandas(_missing_links, "a long, b long")
+        roots = components(checked.union(more))
 
     classes = firsts.join(roots, F.col("first") == F.col("node"), "left").select("content", F.coalesce("root", "first").alias("class"))
     of_doc = sketches.select("doc_id", "content").distinct().join(classes, "content").groupBy(F.col("doc_id").alias("_id")).agg(F.min("class").alias("class"))

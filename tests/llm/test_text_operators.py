@@ -94,6 +94,23 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(r.doc_id for r in near_duplicates.keep_first(docs).collect()) == [1, 3, 20, 21, 22]
 
 
+def test_near_duplicates_are_found_among_many_similar_texts(spark):
+    draw, base = random.Random(6), prose(50, 1500).split()
+
+    def changed(words: list, n: int) -> list:
+        at = set(draw.sample(range(0, 1500, 5), n))
+        return [f"{w}{draw.random()}" if i in at else w for i, w in enumerate(words)]
+
+    # Texts about 0.74 alike, and pairs among them that are 0.83 alike.
+    texts = [changed(base, 22) for _ in range(600)]
+    for _ in range(40):
+        first = changed(base, 8)
+        texts += [changed(first, 14), changed(first, 14)]
+    docs = spark.createDataFrame([(i, " ".join(t), 0) for i, t in enumerate(texts)], SCHEMA)
+    found = dict(near_duplicates.near_duplicate_classes(docs).collect())
+    assert all(found[i] == found[i + 1] for i in range(600, 680, 2))
+
+
 def test_pieces_match_the_library_and_round_trip(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = [*odd_texts, "日本語 🙂 x=1;\n    return", "  two  blanks "]
