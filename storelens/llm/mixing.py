@@ -5,9 +5,11 @@ weight w may release its k-th block at time k / w and must place it by
 (k + 1) / w; always placing the released block with the earliest deadline keeps
 every prefix of the mix within one block of each target weight.
 
-The schedule repeats, so one cycle per phase describes it: a phase lasts until
-a source runs out, then the others share its time in proportion. Phases are
-computed from one row count per source; numbering the documents and looking up
+When a source runs out, the others share its time in proportion. Times follow
+from the exact weights over the whole mix, so nothing adds up with its length.
+
+The schedule is made block by block from one row count per source, in time
+proportional to the number of blocks; numbering the documents and looking up
 their places are DataFrame operations. Every document appears exactly once.
 
 Defined results: a null source is mixed as the source ''; sources beyond the
@@ -18,67 +20,57 @@ places of their own; an empty table gives an empty mix.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import accumulate, islice
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.ranking import group_row_index
 from storelens.llm.common import free_name
+from storelens.session import materialize
 
 MAX_SOURCES = 100
-CYCLE_BLOCKS = 1000
 BLOCK_DOCS = 16
 POOLED = "\x00pooled"
+# Blocks of the schedule held in memory at a time.
+PART_BLOCKS = 1_000_000
 
 
-def cycle(quotas: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of one cycle for each source: `quotas` blocks each, earliest
-    deadline first among the released blocks."""
-    length = sum(quotas.values())
-    waiting = [(0, -(-length // q), s, 0) for s, q in quotas.items() if q]
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> Iterator[tuple[str, int]]:
+    """The blocks of the whole mix in order, as (source, block of the source)."""
+    # The time at which each source runs out, and the weight left until then.
+    ends = sorted((n / weights[s], s) for s, n in blocks.items() if n)
+    left = list(accumulate(weights[s] for _, s in reversed(ends)))
+    waiting = [(0.0, s, 0) for _, s in ends]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s, q in quotas.items() if q}
-    for now in range(length):
-        while waiting and waiting[0][0] <= now:
-            _, deadline, s, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, s, k))
+    ready: list[tuple[float, str, int]] = []
+    # `time` is when a perfectly even mix would be `place` blocks long.
+    phase, time, place = 0, 0.0, 0.0
+    for now in range(1, sum(blocks.values()) + 1):
+        while phase < len(ends) - 1 and place + (ends[phase][0] - time) * left[-1 - phase] <= now:
+            place += (ends[phase][0] - time) * left[-1 - phase]
+            time, phase = ends[phase][0], phase + 1
+        until = (time + (now - place) / left[-1 - phase]) * (1 - 1e-12)
+        # Rounding alone can leave nothing released.
+        while waiting and (waiting[0][0] < until or not ready):
+            _, s, k = heapq.heappop(waiting)
+            heapq.heappush(ready, ((k + 1) / weights[s], s, k))
         _, s, k = heapq.heappop(ready)
-        slots[s].append(now)
-        if k + 1 < quotas[s]:
-            released, due = (k + 1) * length // quotas[s], -(-(k + 2) * length // quotas[s])
-            heapq.heappush(waiting, (released, due, s, k + 1))
-    return slots
-
-
-def quotas_of(weights: Mapping[str, float], length: int) -> dict[str, int]:
-    """`length` blocks dealt out by weight, one at least, largest remainder first."""
-    total = sum(weights.values())
-    shares = {s: max(1.0, w / total * length) for s, w in weights.items()}
-    quotas = {s: int(x) for s, x in shares.items()}
-    by_rest = sorted(shares, key=lambda s: (quotas[s] - shares[s], s))
-    for s in by_rest[: max(0, length - sum(quotas.values()))]:
-        quotas[s] += 1
-    return quotas
-
-
-def phases(blocks: Mapping[str, int], weights: Mapping[str, float], length: int = CYCLE_BLOCKS) -> list[tuple]:
-    """The whole schedule as rows (source, first block, end block, place of the
-    phase, cycle length, slots in a cycle), for `blocks` blocks per source."""
-    used, start, rows = dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n - used[s] for s, n in blocks.items() if n > used[s]}:
-        quotas = quotas_of({s: weights[s] for s in left}, length)
-        repeats = min(left[s] // quotas[s] for s in left)
-        if not repeats:
-            # The last blocks of a source fill a part of a cycle only.
-            quotas, repeats = {s: min(quotas[s], left[s]) for s in left}, 1
-        slots, span = cycle(quotas), sum(quotas.values())
-        for s, q in quotas.items():
-            rows.append((s, used[s], used[s] + q * repeats, start, span, slots[s]))
-            used[s] += q * repeats
-        start += span * repeats
-    return rows
+        yield s, k
+        if k + 1 < blocks[s]:
+            heapq.heappush(waiting, ((k + 1) / weights[s], s, k + 1))
+
+
+def _stored_schedule(spark: SparkSession, blocks: Mapping[str, int], weights: Mapping[str, float]) -> DataFrame:
+    """The schedule as a table (`_source`, `_block`, `mix_block`), written in parts."""
+    order, start, table = schedule(blocks, weights), 0, None
+    while part := list(islice(order, PART_BLOCKS)):
+        frame = pd.DataFrame(part, columns=["_source", "_block"]).assign(mix_block=range(start, start + len(part)))
+        stored = materialize(spark.createDataFrame(frame, "_source string, _block long, mix_block long"))
+        table, start = stored if table is None else table.union(stored), start + len(part)
+    return table if table is not None else spark.createDataFrame([], "_source string, _block long, mix_block long")
 
 
 def smoothed_weights(counts: Mapping[str, int], smoothing: float) -> dict[str, float]:
@@ -106,26 +98,17 @@ def mix(
     counts = rows.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     largest = {r["source"]: r["n"] for r in counts.orderBy(F.desc("n"), "source").limit(MAX_SOURCES - 1).collect()}
     rows = rows.withColumn("_pool", F.when(F.col("source").isin(list(largest)), F.col("source")).otherwise(F.lit(POOLED)))
+    sizes = {r["_pool"]: r["n"] for r in rows.groupBy("_pool").agg(F.count(F.lit(1)).alias("n")).collect()}
     ranked = group_row_index(rows, ["_pool"], [F.xxhash64("doc_id"), F.col("doc_id"), F.col("source")], "_at", "_n")
     ranked = ranked.withColumn("source_block", F.floor(F.col("_at") / block_docs))
-    sizes = {r["_pool"]: r["n"] for r in ranked.groupBy("_pool").agg(F.max("_n").alias("n")).collect()}
     target = smoothed_weights(sizes, smoothing)
     if weights:
         named = {s: w for s, w in weights.items() if s in sizes}
         scale = sum(named.values()) / (sum(target[s] for s in named) or 1.0) or 1.0
         target = {s: named.get(s, t * scale) for s, t in target.items()}
-    plan = phases({s: -(-n // block_docs) for s, n in sizes.items()}, target)
-    schema = "_source string, _from long, _to long, _start long, _span long, _slots array<int>"
-    # At most two phases per source with one cycle each: bounded whatever the data size.
-    schedule = F.broadcast(docs.sparkSession.createDataFrame(plan, schema))
-    block = F.col("source_block")
-    here = (F.col("_pool") == F.col("_source")) & (block >= F.col("_from")) & (block < F.col("_to"))
-    since, per_cycle = block - F.col("_from"), F.size("_slots")
-    slot = F.get("_slots", (since % per_cycle).cast("int"))
-    place = F.col("_start") + F.floor(since / per_cycle) * F.col("_span") + slot
-    return ranked.join(schedule, here).select(
-        "doc_id", "source", "source_block", place.alias("mix_block"), (F.col("_at") % block_docs).cast("int").alias("mix_row")
-    )
+    places = _stored_schedule(docs.sparkSession, {s: -(-n // block_docs) for s, n in sizes.items()}, target)
+    here = (F.col("_pool") == F.col("_source")) & (F.col("source_block") == F.col("_block"))
+    return ranked.join(places, here).select("doc_id", "source", "source_block", "mix_block", (F.col("_at") % block_docs).cast("int").alias("mix_row"))
 
 
 def in_mixed_order(docs: DataFrame, doc_id: str = "doc_id", partitions: int | None = None, **options) -> DataFrame:
@@ -140,7 +123,8 @@ def in_mixed_order(docs: DataFrame, doc_id: str = "doc_id", partitions: int | No
     first = F.min(F.struct("mix_block", "mix_row"))
     places = places.groupBy(F.col("doc_id").alias(key)).agg(first.alias(at))
     parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    end = docs.count() / options.get("block_docs", BLOCK_DOCS) + MAX_SOURCES
+    sizes = docs.groupBy(F.coalesce(F.col(f"`{options.get('source', 'source')}`").cast("string"), F.lit(""))).agg(F.count(F.lit(1)).alias("n"))
+    end = sizes.agg(F.sum(F.ceil(F.col("n") / options.get("block_docs", BLOCK_DOCS)))).first()[0] or 1
     joined = docs.join(places, F.col(f"`{doc_id}`").eqNullSafe(F.col(key)))
     part = F.least(F.floor(F.col(at)["mix_block"] * parts / F.lit(end)), F.lit(parts - 1)).cast("int")
     return joined.repartitionById(parts, part).sortWithinPartitions(at).select(*[f"`{c}`" for c in docs.columns])

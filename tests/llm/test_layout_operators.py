@@ -13,14 +13,21 @@ from storelens.llm import mixing, nearest, resharding
 
 def test_every_prefix_of_the_mix_is_within_a_block_of_the_weights():
     quotas = {"a": 37, "b": 5, "c": 1, "d": 57}
-    slots = mixing.cycle(quotas)
-    order = {at: s for s, places in slots.items() for at in places}
     seen = Counter()
-    for at in range(100):
-        seen[order[at]] += 1
+    for at, (source, _) in enumerate(mixing.schedule(quotas, quotas)):
+        seen[source] += 1
         assert all(abs(seen[s] - q * (at + 1) / 100) < 1 for s, q in quotas.items())
 
 
+def test_long_mixes_keep_uneven_and_tiny_weights():
+    weights = {"a": 2.0, "b": 1.0, "tiny": 0.0003}
+    total, seen = sum(weights.values()), Counter()
+    for at, (source, block) in enumerate(mixing.schedule({"a": 40_000, "b": 20_000, "tiny": 6}, weights), 1):
+        assert block == seen[source]
+        seen[source] += 1
+        assert all(abs(seen[s] - w / total * at) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_mix_places_every_document_once(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 5}") for i in range(900)] + [(5000, None), (5001, ""), (5000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
