@@ -12,8 +12,7 @@ The schedule is made block by block from one row count per source, in time
 proportional to the number of blocks; numbering the documents and looking up
 their places are DataFrame operations. Every document appears exactly once.
 
-Defined results: a null source is mixed as the source ''; sources beyond the
-`MAX_SOURCES` - 1 largest are mixed together as one source; repeated rows take
+Defined results: a null source is mixed as the source ''; repeated rows take
 places of their own; an empty table gives an empty mix.
 """
 
@@ -31,9 +30,7 @@ from storelens.functions.ranking import group_row_index
 from storelens.llm.common import free_name
 from storelens.session import materialize
 
-MAX_SOURCES = 100
 BLOCK_DOCS = 16
-POOLED = "\x00pooled"
 # Blocks of the schedule held in memory at a time.
 PART_BLOCKS = 1_000_000
 
@@ -95,11 +92,8 @@ def mix(
     that block in the mix, from 0) and `mix_row` (its place in the block).
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("")).alias("source"))
-    counts = rows.groupBy("source").agg(F.count(F.lit(1)).alias("n"))
-    largest = {r["source"]: r["n"] for r in counts.orderBy(F.desc("n"), "source").limit(MAX_SOURCES - 1).collect()}
-    rows = rows.withColumn("_pool", F.when(F.col("source").isin(list(largest)), F.col("source")).otherwise(F.lit(POOLED)))
-    sizes = {r["_pool"]: r["n"] for r in rows.groupBy("_pool").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ranked = group_row_index(rows, ["_pool"], [F.xxhash64("doc_id"), F.col("doc_id"), F.col("source")], "_at", "_n")
+    sizes = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranked = group_row_index(rows, ["source"], [F.xxhash64("doc_id"), F.col("doc_id")], "_at", "_n")
     ranked = ranked.withColumn("source_block", F.floor(F.col("_at") / block_docs))
     target = smoothed_weights(sizes, smoothing)
     if weights:
@@ -107,7 +101,7 @@ def mix(
         scale = sum(named.values()) / (sum(target[s] for s in named) or 1.0) or 1.0
         target = {s: named.get(s, t * scale) for s, t in target.items()}
     places = _stored_schedule(docs.sparkSession, {s: -(-n // block_docs) for s, n in sizes.items()}, target)
-    here = (F.col("_pool") == F.col("_source")) & (F.col("source_block") == F.col("_block"))
+    here = (F.col("source") == F.col("_source")) & (F.col("source_block") == F.col("_block"))
     return ranked.join(places, here).select("doc_id", "source", "source_block", "mix_block", (F.col("_at") % block_docs).cast("int").alias("mix_row"))
 
 

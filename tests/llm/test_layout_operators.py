@@ -28,6 +28,14 @@ def test_long_mixes_keep_uneven_and_tiny_weights():
         assert all(abs(seen[s] - w / total * at) < 1 + 1e-6 for s, w in weights.items())
 
 
+def test_each_of_many_sources_keeps_its_own_weight(spark):
+    docs = spark.range(1200).select(F.col("id").alias("doc_id"), F.concat(F.lit("site"), F.col("id") % 150).alias("source"))
+    found = mixing.mix(docs, {"site98": 9.0, "site99": 1.0}, block_docs=1)
+    last = dict(found.groupBy("source").agg(F.max("mix_block")).collect())
+    # At nearly twice its natural weight a source is used up in little over half the mix.
+    assert len(last) == 150 and last["site98"] < 800 and last["site99"] > 1100
+
+
 def test_mix_places_every_document_once(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 5}") for i in range(900)] + [(5000, None), (5001, ""), (5000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
