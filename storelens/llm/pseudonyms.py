@@ -13,7 +13,8 @@ no shuffle, and texts without a digit or an @ are passed through untouched.
 
 Defined results: a null text stays null with no replacements; repeated rows get
 equal results; an empty table stays empty; a match that fails its check (a
-date such as 2023-02-30, an address such as 300.1.1.1) is left as it is.
+date such as 2023-02-30, an address such as 300.1.1.1) is left as it is; a card
+number is also found between other numbers.
 """
 
 from __future__ import annotations
@@ -34,9 +35,12 @@ PATTERNS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     r"|(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "identity": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    # With the numbers next to it, up to one that is of another kind.
+    "card": r"(?<![\w.-])\d(?:(?:[ -](?!\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}|\d{3}-\d\d-\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|\d{1,3}(?:\.\d{1,3}){3}))?\d){12,400}(?![\w-])",
 }
 ANY = "|".join(PATTERNS.values())
+# How card numbers are grouped when other numbers stand next to them.
+PRINTED_CARD = r"^[ -]?(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5})$"
 
 # The days from 1700-01-01 to 2099-12-31: one full cycle of the calendar, and
 # 189 x 773 of them.
@@ -97,10 +101,31 @@ def check_digit(payload: Column) -> Column:
     return F.substr(F.filter(tens, _luhn)[0], F.length(payload) + 1)
 
 
+def _cards_apart(match: Column) -> Column:
+    """`match` cut into card numbers and the groups of digits between them."""
+    groups = F.regexp_extract_all(match, F.lit(r"[ -]?\d+"), F.lit(0))
+
+    def add(done: Column, i: Column) -> Column:
+        runs = F.transform(F.sequence(F.least(F.size(groups), i + 5), i + 1, F.lit(-1)), lambda end: F.struct(end.alias("end"), F.array_join(F.slice(groups, i + 1, end - i), "").alias("text")))
+        card = F.get(F.filter(runs, lambda r: r["text"].rlike(PRINTED_CARD) & _luhn(F.regexp_replace(r["text"], r"\D", ""))), F.lit(0))
+        piece = F.coalesce(card["text"], F.get(groups, i))
+        new = F.struct(F.concat(done["pieces"], F.array(piece)).alias("pieces"), F.coalesce(card["end"], i + 1).alias("next"))
+        return F.when(i < done["next"], done).otherwise(new)
+
+    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("next"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, add, lambda done: done["pieces"])
+
+
 def _card(match: Column, key: str) -> Column:
     digits = F.regexp_replace(match, r"\D", "")
-    payload = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    return F.when(_luhn(digits), fill_digits(match, F.concat(payload, check_digit(payload)))).otherwise(match)
+    whole = F.length(digits).between(13, 19) & _luhn(digits)
+
+    def renamed(piece: Column) -> Column:
+        digits = F.regexp_replace(piece, r"\D", "")
+        payload = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        return F.when(F.length(digits).between(13, 19) & _luhn(digits), fill_digits(piece, F.concat(payload, check_digit(payload)))).otherwise(piece)
+
+    return F.array_join(F.transform(F.when(whole, F.array(match)).otherwise(_cards_apart(match)), renamed), "")
 
 
 def _numbers(kind: str):
@@ -183,7 +208,7 @@ def kind_of(match: Column) -> Column:
         .when(match.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "address")
         .when(match.rlike(r"^\d{3}-\d{2}-\d{4}$"), "identity")
         .when(match.rlike(r"^(?:\+[\d ().-]+|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})$"), "phone")
-        .when(match.rlike(r"^\d(?:[ -]?\d){12,18}$"), "card")
+        .when(match.rlike(r"^\d(?:[ -]?\d){12,400}$"), "card")
         .otherwise("secret")
     )
 

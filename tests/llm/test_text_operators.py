@@ -135,6 +135,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_cards_next_to_other_numbers_are_replaced(spark):
+    # A made-up card number that passes the check.
+    card = "4111 1111 1111 1111"
+    texts = [f"{card} 123", f"{card} 12/27", f"12 {card}", f"1234 {card}", f"{card} {card}", f"{card} 2023-02-28", card]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA), "key").collect()
+    out = [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+    new = out.pop()
+    assert new != card and out[:5] == [t.replace(card, new) for t in texts[:5]]
+    assert out[5].startswith(new) and "2023-02-28" not in out[5]
+
+
 def test_digit_permutation_is_one_to_one(spark):
     rows = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert rows.select(pseudonyms.permute_digits(F.col("d"), "key", "x").alias("p")).distinct().count() == 1000
