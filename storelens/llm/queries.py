@@ -17,6 +17,7 @@ from storelens.llm.html_text import extract_text
 from storelens.llm.line_dedup import delete_repeated_passages
 from storelens.llm.near_duplicates import near_duplicate_classes
 from storelens.llm.nearest import nearest
+from storelens.llm.ranked_search import rank_documents
 from storelens.llm.weak_quality import classify
 
 SHARDS = 40
@@ -90,3 +91,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and verdict of the weakly trained classifier for every document."""
     return classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that hold the words of each benchmark item best, to
+    show where test questions may have leaked into the training texts."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
