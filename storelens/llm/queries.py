@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import mixing, pieces, pseudonyms, quality_rules, resharding
+from storelens.llm.collocations import collocations
 from storelens.llm.common import read_table
 from storelens.llm.html_text import extract_text
 from storelens.llm.line_dedup import delete_repeated_passages
@@ -97,3 +98,8 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that hold the words of each benchmark item best, to
     show where test questions may have leaked into the training texts."""
     return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
