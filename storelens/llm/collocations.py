@@ -39,7 +39,7 @@ LEAST_COUNT = 30
 # A phrase goes if a longer one has at least this share of its occurrences, in percent.
 ABSORBED = 80
 # Text in one shard, in bytes. A piece is never cut, however long it is.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 6_000_000
 
 # Where pieces end, in bytes; the mark occurs in no UTF-8 text.
 PIECE_END = b"\xff"
