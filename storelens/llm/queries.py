@@ -19,9 +19,17 @@ from storelens.llm.line_dedup import delete_repeated_passages
 from storelens.llm.near_duplicates import near_duplicate_classes
 from storelens.llm.nearest import nearest
 from storelens.llm.ranked_search import rank_documents
+from storelens.llm.url_filter import Rule, judge_addresses
 from storelens.llm.weak_quality import classify
 
 SHARDS = 40
+ADDRESS_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -103,3 +111,8 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words go together most."""
     return collocations(read_table(spark, data_dir, "documents"))
+
+
+def judged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to accept or block the address of every page."""
+    return judge_addresses(read_table(spark, data_dir, "pages"), ADDRESS_RULES)
