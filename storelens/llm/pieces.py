@@ -12,8 +12,8 @@ a piece may follow the last piece of a shorter prefix exactly if merging the
 two pieces' characters by rank gives those two pieces again. One piece passes
 for each prefix, and the result equals the merge procedure's.
 
-Encoded words are kept between batches up to `KEEP_WORDS`. Every row is worked
-on alone: no shuffle, and a lost task repeats its rows only.
+Encoded words are kept between batches up to `KEEP_CHARACTERS` in all. Every row
+is worked on alone: no shuffle, and a lost task repeats its rows only.
 
 Defined results: a null text has null ids and a null decoding; an empty text
 has no ids; characters without a piece become byte pieces; repeated rows get
@@ -24,12 +24,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from storelens.llm.common import free_name
 
 MARK = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-KEEP_WORDS = 1_000_000
+KEEP_CHARACTERS = 10_000_000
 BATCH_TEXTS = 400
 
 
@@ -58,10 +59,9 @@ class PieceModel:
         self.unknown = self.model.unk_id()
         self.has_bytes = self.model.is_byte(self.bytes[0])
         raw = {self.bytes[b]: bytes([b]) for b in range(256)} if self.has_bytes else {}
-        self.raw = [raw.get(i, b"") for i in range(size)]
-        for piece, i in self.ids.items():
-            self.raw[i] = piece.replace(MARK, " ").encode()
-        self.raw[self.unknown] = " ⁇ ".encode()
+        raw |= {i: piece.replace(MARK, " ").encode() for piece, i in self.ids.items()}
+        raw[self.unknown] = " ⁇ ".encode()
+        self.raw = pa.array([raw.get(i, b"") for i in range(size)], pa.binary())
         # Words end before a mark unless a piece has a mark after another character.
         crossing = any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.ids)
         newline = any("\n" in piece and len(piece) > 1 for piece in self.ids)
@@ -72,6 +72,7 @@ class PieceModel:
         else:
             self.words = re.compile(f"{MARK}*(?:[{LETTERS}]+|[^{LETTERS}{MARK}\n]+[{LETTERS}]*)|{MARK}+|\n")
         self.known: dict[str, bytes] = {}
+        self.held = 0
         # For each piece, which pieces it may follow, as far as seen.
         self.follows: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
 
@@ -125,22 +126,32 @@ class PieceModel:
                 end -= len(piece)
             pieces.reverse()
             self.known[word] = b"".join(pieces)
+            self.held += len(word)
             before = word
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         split = [self.words.findall(self.model.normalize(t)) if t else [] for t in texts]
-        if len(self.known) > KEEP_WORDS:
+        if self.held > KEEP_CHARACTERS:
             self.known.clear()
+            self.held = 0
         self.learn(set(chain.from_iterable(split)).difference(self.known))
         rows = [b"".join(map(self.known.__getitem__, words)) for words in split]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=pa.array([t is None for t in texts]))
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of `ids`, put together from the bytes of the pieces."""
+        offsets = ids.offsets.to_numpy()
+        pieces = ids.values.slice(offsets[0], offsets[-1] - offsets[0])
+        spelt = pa.ListArray.from_arrays(pa.array(offsets - offsets[0], pa.int32()), pc.take(self.raw, pieces), mask=ids.is_null())
+        texts = pc.binary_join(spelt, b"")
         # The mark that normalisation puts in front is no part of the text.
-        return text[1:] if text.startswith(" ") else text
+        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # Ids that are no encoding may spell half a character.
+            return pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -149,31 +160,39 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def _apply(df: DataFrame, model_path: str, column: str, into: str, kind: T.DataType, work) -> DataFrame:
-    """Add `into` = work(model, values of `column`), in batches of bounded size."""
+def _apply(df: DataFrame, model_path: str, column: str, into: Mapping[str, T.DataType], work: Callable[[PieceModel, pa.Array], list[pa.Array]]) -> DataFrame:
+    """Add the columns `into`, made by `work` from the values of `column`, in
+    batches of bounded size."""
     df.sparkSession.sparkContext.addFile(model_path)
-    name, taken = os.path.basename(model_path), free_name(df, "_coded")
+    name, taken = os.path.basename(model_path), {}
+    for i, kind in enumerate(into.values()):
+        taken[free_name(df, f"_coded{i}")] = kind
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(SparkFiles.get(name))
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(start, BATCH_TEXTS)
-                yield part.append_column(taken, work(model, part.column(part.schema.get_field_index(column))))
+                for new, values in zip(taken, work(model, part.column(part.schema.get_field_index(column))), strict=True):
+                    part = part.append_column(new, values)
+                yield part
 
-    out = df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(taken, kind)]))
-    return out.withColumn(into, F.col(taken)).drop(taken)
+    out = df.mapInArrow(run, T.StructType([*df.schema.fields, *(T.StructField(c, kind) for c, kind in taken.items())]))
+    return out.withColumns({c: F.col(new) for c, new in zip(into, taken, strict=True)}).drop(*taken)
 
 
-def encode(df: DataFrame, model_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """Add the piece ids of column `text` as `into`. `model_path` is a file of the driver."""
-    return _apply(df, model_path, text, into, T.ArrayType(T.IntegerType()), lambda model, column: model.encode(column.to_pylist()))
+def encode(df: DataFrame, model_path: str, text: str = "text", into: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add the piece ids of column `text` as `into`, and what they decode to as
+    `decoded` if that is named. `model_path` is a file of the driver."""
+    columns = {into: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {})
 
+    def work(model: PieceModel, column: pa.Array) -> list[pa.Array]:
+        ids = model.encode(column.to_pylist())
+        return [ids, model.decode(ids)] if decoded else [ids]
 
-def decode(df: DataFrame, model_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """Add the text of the piece ids in column `ids` as `into`."""
+    return _apply(df, model_path, text, columns, work)
 
-    def work(model: PieceModel, column: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else model.decode(row) for row in column.to_pylist()], pa.string())
 
-    return _apply(df, model_path, ids, into, T.StringType(), work)
+def decode(df: DataFrame, model_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
+    """Add the text of the piece ids in column `ids` as `into`."""
+    return _apply(df, model_path, ids, {into: T.StringType()}, lambda model, column: [model.decode(column)])

@@ -83,8 +83,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text they decode to. The model is
     `piece_bpe_32k.model` in the folder TOKENIZER_DIR."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    docs = pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
-    return pieces.decode(docs, model).withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode(docs, model, decoded="decoded").drop("text").withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
