@@ -10,6 +10,7 @@ and the AUC numerator is summed as an exact integer.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -56,6 +57,18 @@ def cancel_return_score(features: DataFrame) -> DataFrame:
     return features.select("*", (F.col("cancel_rate") + F.col("return_rate")).alias("score"))
 
 
+# The last 30 days before the snapshot can be forecast and checked.
+FORECAST_FROM = dt.datetime(2024, 5, 31)
+
+
+def label_next_orders(features: DataFrame, orders: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """`features` with churned = 1 for shoppers without an order of any status
+    in the `days` days from `as_of` on."""
+    coming = orders.where((F.col("order_date") >= F.lit(as_of)) & (F.col("order_date") < F.lit(as_of + dt.timedelta(days=days))))
+    coming = coming.select("customer_id").distinct().withColumn("_ordered", F.lit(True))
+    return features.join(coming, "customer_id", "left").withColumn("churned", F.col("_ordered").isNull().cast("int")).drop("_ordered")
+
+
 # ---------------------------------------------------------------- split and fit
 
 

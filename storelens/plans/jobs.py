@@ -26,15 +26,17 @@ from storelens.operators import (
     segmentation,
 )
 from storelens.plans import runs
-from storelens.session import materialize, work_dir
+from storelens.session import materialize
 from storelens.sources import curate
-from storelens.sources.tables import load_tables
+from storelens.sources.tables import TABLES, ShopTables, load_tables
+from storelens.sources.versions import home_of, new_version, stored_once
 from storelens.streaming import live
 
 # Order columns that reports read besides the key. Each report names the columns
 # it needs: a column that takes part in a distinct cannot be pruned any more.
 SALES = ("order_date", "status", "total_amount")
 BUYER_SALES = ("customer_id", *SALES)
+TENURE_INPUTS = ("age", "gender", "city", "segment", "acquisition_channel", "is_active", "signup_date")
 
 # ---------------------------------------------------------------- revenue and orders
 
@@ -295,7 +297,7 @@ def constraint_violations(spark: SparkSession, path: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    lines = products.sold_lines(t.lines, t.unique_orders("status"), t.products, status=None)
+    lines, _ = _sold(spark, path, "line_total", status=None)
     return quality.load_summary(t.unique_orders("status", "total_amount"), lines, t.unique_sessions("converted"))
 
 
@@ -307,27 +309,32 @@ def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- customer features
 
 
-def _feature_blocks(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    t = load_tables(spark, path)
+def _category_lines(t: ShopTables, orders: DataFrame) -> DataFrame:
+    """The customer and category of every line of `orders`."""
+    cols = {"line_cols": ("item_id", "order_id", "product_id"), "product_cols": ("product_id", "category"), "order_cols": ("order_id", "customer_id")}
+    return products.sold_lines(t.lines, orders.select("order_id", "customer_id"), t.products, status=None, **cols)
+
+
+def _features(t: ShopTables, as_of: dt.datetime = customers.AS_OF, before: dt.datetime | None = None) -> DataFrame:
+    """The customer feature table as of `as_of`; with `before`, from orders and
+    sessions dated before that time only."""
     orders = t.unique_orders(*BUYER_SALES, "shipping_fee")
-    lines = products.sold_lines(
-        t.lines, t.unique_orders("customer_id"), t.products, status=None, order_cols=("order_id", "customer_id")
+    sessions = t.unique_sessions("customer_id", "duration_seconds", "pages_viewed", "converted", "device", *(["session_start"] if before else []))
+    placed = t.unique_orders("customer_id", *(["order_date"] if before else []))
+    if before:
+        orders, placed, sessions = orders.where(F.col("order_date") < F.lit(before)), placed.where(F.col("order_date") < F.lit(before)), sessions.where(F.col("session_start") < F.lit(before))
+    return features.customer_features(
+        features.customer_tenure(t.unique_shoppers(*TENURE_INPUTS), as_of),
+        features.order_features(orders, as_of),
+        features.category_diversity(_category_lines(t, placed)),
+        features.session_features(sessions),
     )
-    return {
-        "tenure": features.customer_tenure(t.unique_shoppers()),
-        "orders": features.order_features(orders),
-        "diversity": features.category_diversity(lines),
-        "sessions": features.session_features(
-            t.unique_sessions("customer_id", "duration_seconds", "pages_viewed", "converted", "device")
-        ),
-    }
 
 
 def customer_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """The customer feature table, written once to the checkpoint folder so the
-    model jobs reuse it instead of recomputing four aggregates."""
-    b = _feature_blocks(spark, path)
-    return materialize(features.customer_features(b["tenure"], b["orders"], b["diversity"], b["sessions"]))
+    """The customer feature table. It is stored and serves all model jobs until
+    one of the shop tables changes."""
+    return stored_once(spark, "customer_features", path, list(TABLES), lambda: _features(load_tables(spark, path)))
 
 
 def order_features(spark: SparkSession, path: str) -> DataFrame:
@@ -335,7 +342,8 @@ def order_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def category_diversity(spark: SparkSession, path: str) -> DataFrame:
-    return _feature_blocks(spark, path)["diversity"]
+    t = load_tables(spark, path)
+    return features.category_diversity(_category_lines(t, t.unique_orders("customer_id")))
 
 
 def session_features(spark: SparkSession, path: str) -> DataFrame:
@@ -345,7 +353,7 @@ def session_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_tenure(spark: SparkSession, path: str) -> DataFrame:
-    return features.customer_tenure(load_tables(spark, path).unique_shoppers())
+    return features.customer_tenure(load_tables(spark, path).unique_shoppers(*TENURE_INPUTS))
 
 
 def customer_features(spark: SparkSession, path: str) -> DataFrame:
@@ -437,6 +445,19 @@ def cross_validate_churn(spark: SparkSession, path: str, folds: int = 5) -> Data
     return churn.cross_validate(materialize(churn.fold_of(_labelled(spark, path), folds=folds)), folds)
 
 
+def next_month_churn(spark: SparkSession, path: str, as_of: dt.datetime = churn.FORECAST_FROM) -> DataFrame:
+    """Who will not order in the 30 days from `as_of`, judged by what was known
+    then. Unlike the churn label, this one is no threshold on an input."""
+    t = load_tables(spark, path)
+    known = _features(t, as_of, before=as_of).where(F.col("frequency") > 0)
+    labelled = churn.label_next_orders(known, t.unique_orders("customer_id", "order_date"), as_of)
+    split = materialize(churn.stratified_split(materialize(labelled)))
+    model = churn.train_churn(split.where(F.col("split") == "train"))
+    return churn.score_churn(model, split, keep=["recency_days", "churned", "split"]).select(
+        "customer_id", "recency_days", "churned", "split", "churn_probability", "predicted"
+    )
+
+
 # ---------------------------------------------------------------- segmentation
 
 
@@ -564,7 +585,9 @@ def live_funnel(spark: SparkSession, path: str) -> DataFrame:
 
 
 def curate_raw_tables(spark: SparkSession, path: str) -> DataFrame:
-    return curate.curate_raw_tables(spark, path, work_dir(spark, "curate_raw_tables"))
+    """Replace the curated tables of `path`; `versions.latest` finds them."""
+    with new_version(spark, home_of(spark, "curated", path)) as out:
+        return curate.curate_raw_tables(spark, path, out)
 
 
 def kpi_query_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -583,6 +606,12 @@ def customer_model_run(spark: SparkSession, path: str) -> DataFrame:
     return runs.customer_model_run(spark, path)
 
 
+def model_run_report(spark: SparkSession, path: str) -> DataFrame:
+    with new_version(spark, home_of(spark, "model_run", path)) as out:
+        orders = load_tables(spark, path).unique_orders(*SALES)
+        return runs.model_run_report(spark, customer_feature_table(spark, path), orders, out)
+
+
 # ---------------------------------------------------------------- corrected rules
 
 
@@ -595,9 +624,7 @@ def period_over_period_like_for_like(
 
 def category_diversity_per_order(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    cols = {"line_cols": ("item_id", "order_id", "product_id"), "product_cols": ("product_id", "category"), "order_cols": ("order_id", "customer_id")}
-    lines = products.sold_lines(t.lines, t.unique_orders("customer_id"), t.products, status=None, **cols)
-    return features.category_diversity(lines, per_order=True)
+    return features.category_diversity(_category_lines(t, t.unique_orders("customer_id")), per_order=True)
 
 
 def churn_risk_bands_including_zero(spark: SparkSession, path: str) -> DataFrame:

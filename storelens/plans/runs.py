@@ -201,6 +201,50 @@ def customer_model_run(spark: SparkSession, path: str, out: str | None = None) -
     )
 
 
+def model_run_report(spark: SparkSession, feats: DataFrame, orders: DataFrame, out: str) -> DataFrame:
+    """One run of the churn, segmentation and forecast models over the feature
+    table `feats`: the stored results go to `out`, and the figures of the same
+    fitted models come back as one row."""
+    labelled = feats.withColumn("churned", (F.col("recency_days") > features.CHURN_AFTER_DAYS).cast("int"))
+    split = materialize(churn.stratified_split(labelled))
+    model = churn.train_churn(split.where(F.col("split") == "train"))
+    scored = materialize(churn.score_churn(model, split, keep=["churned", "monetary", "recency_days", "split"]))
+    tested = scored.where(F.col("split") == "test")
+    folds = materialize(churn.cross_validate(materialize(churn.fold_of(labelled))))
+
+    z = materialize(segmentation.standardize(feats))
+    clusters = materialize(segmentation.segment_customers(z, feats.select("customer_id", "monetary")))
+    plane = materialize(segmentation.pca_projection(z))
+    profiles = segmentation.named_profiles(segmentation.cluster_profiles(feats, clusters))
+    monthly = forecast.monthly_series(orders)
+    _store(
+        spark,
+        out,
+        {
+            "churn_scores": scored.withColumn("band", churn.risk_band(F.col("churn_probability"))),
+            "churn_report": churn.classification_report(churn.confusion_matrix(tested)),
+            "cluster_profiles": profiles,
+            "segments": clusters.join(plane.select("customer_id", "pc1", "pc2"), "customer_id"),
+            "revenue_forecast": forecast.forecast(monthly),
+        },
+    )
+    # One row from each model.
+    parts = [
+        labelled.agg(F.count(F.lit(1)).alias("shoppers"), F.avg("churned").alias("churn_rate")),
+        churn.roc_auc(tested, score="churn_probability").select(F.col("auc").alias("test_auc")),
+        folds.agg(F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std")),
+        churn.revenue_at_risk(scored, score="churn_probability").select("revenue_at_risk"),
+        segmentation.silhouette_estimate(segmentation.cluster_points(z, clusters, segmentation.Z_COLUMNS)).select("silhouette"),
+        plane.agg(F.max("explained_pct_1").alias("explained_pct_1"), F.max("explained_pct_2").alias("explained_pct_2")),
+        forecast.backtest(monthly).select(F.col("mae").alias("forecast_mae"), F.col("mape_pct").alias("forecast_mape_pct")),
+    ]
+    report = parts[0].withColumn("_k", F.lit(1))
+    for part in parts[1:]:
+        report = report.join(part.withColumn("_k", F.lit(1)), "_k")
+    report.drop("_k").write.parquet(os.path.join(out, "figures"))
+    return spark.read.parquet(os.path.join(out, "figures"))
+
+
 def _with_summary(spark: SparkSession, out: str, rows: DataFrame, name: str, summary) -> DataFrame:
     """Store `rows`, then `summary(rows)` as `out/<name>`, and return the stored rows."""
     rows.write.mode("overwrite").parquet(os.path.join(out, "rows"))

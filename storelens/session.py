@@ -53,19 +53,24 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for `name` under the cluster's shared checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that every machine of the cluster sees.
 
-    The folder comes from `spark.checkpoint.dir` (shared storage on a
-    cluster). Only when the session names none, as in a local test run, a
-    new local folder is made and registered as the checkpoint folder.
+    It comes from `spark.checkpoint.dir` (shared storage on a cluster). Only
+    when the session names none, as in a local test run, a new local folder is
+    made and registered as the checkpoint folder.
     """
     base = _configured_checkpoint_dir(spark)
     if not base:
         base = tempfile.mkdtemp(prefix="storelens-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
-    return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for `name` in the shared folder."""
+    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 _STORED_NODES = {"Project", "Filter", "Relation", "LogicalRelation"}

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.calendar import month_label
-from storelens.session import work_dir
 from storelens.sources.tables import TABLES
+from storelens.sources.versions import home_of
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,8 +39,10 @@ class LiveRun:
     result: str
 
 
-def default_run(spark: SparkSession, name: str) -> LiveRun:
-    base = work_dir(spark, name)
+def default_run(spark: SparkSession, name: str, folder: str) -> LiveRun:
+    """The home of the live job `name` over `folder`, the same at every start,
+    so that a later start goes on where the last one stopped."""
+    base = home_of(spark, name, folder)
     return LiveRun(checkpoint=os.path.join(base, "checkpoint"), result=os.path.join(base, "result"))
 
 
@@ -112,7 +114,7 @@ def live_monthly_revenue(spark: SparkSession, folder: str, run: LiveRun | None =
     """Bring the monthly revenue table up to date with every order file under
     `folder` and return it."""
     _use_rocksdb(spark)
-    run = run or default_run(spark, "live_monthly_revenue")
+    run = run or default_run(spark, "live_monthly_revenue", folder)
     run_to_result(monthly_revenue_stream(read_stream(spark, folder, "shop_orders")), run, "live_monthly_revenue")
     return spark.read.parquet(run.result)
 
@@ -121,7 +123,7 @@ def live_funnel(spark: SparkSession, folder: str, run: LiveRun | None = None) ->
     """Bring the daily funnel table up to date with every session file under
     `folder` and return it."""
     _use_rocksdb(spark)
-    run = run or default_run(spark, "live_funnel")
+    run = run or default_run(spark, "live_funnel", folder)
     run_to_result(daily_funnel_stream(read_stream(spark, folder, "web_sessions")), run, "live_funnel")
     return spark.read.parquet(run.result)
 
