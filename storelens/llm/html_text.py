@@ -16,7 +16,7 @@ missing end tags are closed by the end of their container.
 from __future__ import annotations
 
 import re
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -27,26 +27,37 @@ from pyspark.sql import functions as F
 
 # Elements whose content is no text of the page.
 UNSEEN = "script|style|noscript|template|svg|iframe|object|select|textarea|title|math|canvas"
+# At most 500 parts of attributes, so that tags without an end cost little each.
+ATTRIBUTES = r"(?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'){0,500}+"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?:{UNSEEN})\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<(?:{UNSEEN})\b{ATTRIBUTES}>.*?(?:</(?:{UNSEEN})\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>{ATTRIBUTES})>|<[!?/][^<>]*+>|(?P<text>[^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks that end where the next block of any kind begins.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 dt dd".split())
-BOILERPLATE = frozenset("nav header footer aside form menu dialog button head fieldset".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog button head fieldset".split())
 CONTENT = frozenset("article main".split())
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|header|masthead|footer|sidebar|widget|comments?|replies|reply|respond|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup"
-    r"|login|search|pagination|pager|copyright|legal|disclaimer|toolbar|skip)(?=$|[\s_-])",
+# Words in names of classes and ids. The first kind marks what a part is, the
+# second may also name a page-wide frame by one of its parts.
+PART = re.compile(
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|breadcrumbs?|comments?|replies|reply|respond|disqus"
+    r"|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|pagination|pager|copyright|legal|disclaimer|skip)(?=$|[_-])",
     re.IGNORECASE,
 )
+FRAME = re.compile(r"(?:^|[_-])(?:banner|modal|overlay|nav|navbar|navigation|menu|footer|sidebar|widget|search|toolbar)(?=$|[_-])", re.IGNORECASE)
+HEADER = re.compile(r"(?:^|[_-])(?:header|masthead)(?=$|[_-])", re.IGNORECASE)
+# Names that say whether an element has such a part, not that it is one.
+ABOUT = re.compile(r"(?:no|not|with|without|has|hide|show|is)[_-].*|.*[_-](?:open|opened|closed|enabled|disabled|allowed|active|visible|fixed|left|right)", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
+# What surrounds a block: the article, nothing known, a frame that is named like
+# boilerplate, an article in such a frame, or boilerplate.
+ARTICLE, PLAIN, FRAMED, FRAMED_ARTICLE, LEFT_OUT = "article", "plain", "framed", "framed article", "left out"
+
 # Costs of cutting between two blocks.
 NEXT, SAME_CONTAINER = 1.0, 1.0
 
@@ -56,14 +67,31 @@ class Block:
     text: str
     linked: int
     container: int
-    surroundings: int
-    """1 inside an article, -1 inside boilerplate, 0 elsewhere; the innermost decides."""
+    surroundings: str
+
+
+def inside(outer: str, tag: str, attributes: str) -> str:
+    """What surrounds the blocks of an element that stands in `outer`."""
+    if outer == LEFT_OUT or tag in ("html", "body"):
+        return outer
+    names = [n for found in NAMES.findall(attributes) for n in "".join(found).split() if not ABOUT.fullmatch(n)] if attributes else []
+    if tag in BOILERPLATE or HIDDEN.search(attributes) or any(map(PART.search, names)):
+        return LEFT_OUT
+    article = outer in (ARTICLE, FRAMED_ARTICLE)
+    if tag == "form" or any(map(FRAME.search, names)):
+        return LEFT_OUT if article else FRAMED
+    if tag == "header" or any(map(HEADER.search, names)):
+        return outer if article else FRAMED  # The heading of an article is part of it.
+    if tag in CONTENT:
+        return {PLAIN: ARTICLE, FRAMED: FRAMED_ARTICLE}.get(outer, outer)
+    return outer
 
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in page order."""
-    # Open elements as (tag, number, surroundings); boilerplate holds for all inside.
-    open_tags, count, blocks = [("", 0, 0)], 0, []
+    # Open elements as (tag, number, surroundings), and how many have each tag.
+    open_tags, count, blocks = [("", 0, PLAIN)], 0, []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = 0
 
@@ -71,7 +99,7 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            holder = next(o for o in reversed(open_tags) if o[0] not in LEAVES)
+            holder = open_tags[-1] if open_tags[-1][0] not in LEAVES else open_tags[-2]
             blocks.append(Block(text, linked, holder[1], open_tags[-1][2]))
         parts.clear()
         linked = 0
@@ -88,32 +116,30 @@ def blocks_of(html: str) -> list[Block]:
         elif tag and tag not in INLINE:
             close()
             if token["end"]:
-                names = [o[0] for o in open_tags]
-                if tag in names:
-                    del open_tags[len(names) - 1 - names[::-1].index(tag) :]
+                while opened[tag]:
+                    last = open_tags.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             if open_tags[-1][0] in LEAVES:
-                open_tags.pop()
+                opened[open_tags.pop()[0]] -= 1
             if tag in VOID:
                 continue
             count += 1
-            inside, attributes = open_tags[-1][2], token["attributes"]
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-            page = tag in ("html", "body")
-            if not page and (tag in BOILERPLATE or MARKED.search(names) or HIDDEN.search(attributes)):
-                # The heading of an article is part of it.
-                inside = inside if tag == "header" and inside > 0 else -1
-            elif tag in CONTENT and inside == 0:
-                inside = 1
-            open_tags.append((tag, count, inside))
+            opened[tag] += 1
+            open_tags.append((tag, count, inside(open_tags[-1][2], tag, token["attributes"])))
     close()
     return blocks
 
 
-def costs(block: Block) -> tuple[float, float]:
-    """What calling a block boilerplate and calling it content costs."""
-    if block.surroundings:
-        return (8.0, 0.0) if block.surroundings > 0 else (0.0, 8.0)
+def costs(block: Block, content: frozenset[str], boilerplate: frozenset[str]) -> tuple[float, float]:
+    """What calling a block boilerplate and calling it content costs, with the
+    surroundings that speak for each."""
+    if block.surroundings in content:
+        return 8.0, 0.0
+    if block.surroundings in boilerplate:
+        return 0.0, 8.0
     words = len(block.text.split())
     links = min(1.0, block.linked / max(1, len(block.text)))
     return min(3.0, words / 10) * (1 - links), 1.0 + 3.0 * links
@@ -140,32 +166,33 @@ def minimum_cut(terminals: list[tuple[float, float]], edges: dict[tuple[int, int
             del near[y][x]
             surplus[y] += capacity if side[x] else -capacity
             queue.append(y)
-    left = [x for x in range(len(surplus)) if x not in side]
-    source, sink = -1, -2
-    room: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
-    for x in left:
-        room[source][x], room[x][sink] = max(0.0, surplus[x]), max(0.0, -surplus[x])
-        room[x].update(near[x])
-    while left:
-        came, queue = {source: source}, deque([source])
-        while queue and sink not in came:
-            x = queue.popleft()
-            for y, capacity in room[x].items():
-                if capacity > 1e-9 and y not in came:
-                    came[y] = x
-                    queue.append(y)
-        if sink not in came:
-            side |= {x: x in came for x in left}
-            break
-        path, y = [], sink
-        while y != source:
-            path.append((came[y], y))
-            y = came[y]
-        flow = min(room[x][y] for x, y in path)
-        for x, y in path:
-            room[x][y] -= flow
-            room[y][x] += flow
-    return [side[x] for x in range(len(surplus))]
+    # Push what each node has too much to the nearest nodes that lack it. Where
+    # nothing more can leave, all that was reached is on the source's side.
+    for x in range(len(surplus)):
+        while x not in side and surplus[x] > 1e-9:
+            came, queue, end = {x: x}, deque([x]), None
+            while queue and end is None:
+                y = queue.popleft()
+                for z, capacity in near[y].items():
+                    if capacity > 1e-9 and z not in came and z not in side:
+                        came[z] = y
+                        queue.append(z)
+                        if surplus[z] < -1e-9:
+                            end = z
+                            break
+            if end is None:
+                side |= dict.fromkeys(came, True)
+                break
+            path, z = [], end
+            while z != x:
+                path.append((came[z], z))
+                z = came[z]
+            flow = min(surplus[x], -surplus[end], *(near[y][z] for y, z in path))
+            surplus[x], surplus[end] = surplus[x] - flow, surplus[end] + flow
+            for y, z in path:
+                near[y][z] -= flow
+                near[z][y] += flow
+    return [side.get(x, False) for x in range(len(surplus))]
 
 
 def main_text(html: str | None) -> str:
@@ -173,14 +200,23 @@ def main_text(html: str | None) -> str:
     blocks = blocks_of(html or "")
     edges: dict[tuple[int, int], float] = defaultdict(float)
     last: dict[int, int] = {}
+    size: Counter[str] = Counter()
     for i, block in enumerate(blocks):
+        size[block.surroundings] += len(block.text) - block.linked
         if i and block.container == blocks[i - 1].container:
             edges[i - 1, i] += NEXT
         if block.container in last:
             edges[last[block.container], i] += SAME_CONTAINER
         last[block.container] = i
-    content = minimum_cut([costs(b) for b in blocks], edges)
-    return "\n\n".join(b.text for b, keep in zip(blocks, content, strict=True) if keep)
+    # An article in a frame is the page's own if most of the text is in it.
+    own = size[FRAMED_ARTICLE] > size[ARTICLE] + size[PLAIN]
+    content = frozenset({ARTICLE, FRAMED_ARTICLE} if own else {ARTICLE})
+    for boilerplate in ({LEFT_OUT, FRAMED, FRAMED_ARTICLE}, {LEFT_OUT}):
+        labels = minimum_cut([costs(b, content, frozenset(boilerplate) - content) for b in blocks], edges)
+        # A frame that holds all there is says nothing against it.
+        if any(labels):
+            break
+    return "\n\n".join(b.text for b, keep in zip(blocks, labels, strict=True) if keep)
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,12 +1,12 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Numbers and dates that pass their validity check (card check digit, address
-octets, real calendar dates) go through a keyed Feistel network over exactly
+Numbers and dates that pass their validity check (check digits of cards and
+accounts, address octets, real calendar dates) go through a keyed Feistel network over exactly
 the values of their format. The network is a permutation, so different values
 stay different, and the same value gets the same pseudonym in every document:
-records stay linked without the key revealing them. Mail addresses and access
-secrets have no numeric domain; their characters are replaced by keyed ones of
-the same kind.
+records stay linked, and only the key can undo it. Mail and version 6 network
+addresses become made-up ones named by a keyed digest of the whole value, and
+the characters of access secrets are replaced by keyed ones of the same kind.
 
 Everything runs in built-in string and array functions inside one projection:
 no shuffle, and texts without a digit or an @ are passed through untouched.
@@ -19,6 +19,8 @@ number is also found between other numbers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +28,28 @@ from storelens.llm.common import free_name
 
 ROUNDS = 8
 
+# Names that a secret is assigned to.
+SECRET_NAMES = "api[_-]?key|access[_-]?key|secret|password|passwd|pwd|auth[_-]?token|token"
+# Numbers of another kind that end a list of numbers.
+_OTHER_NUMBERS = r"\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}|\d{3}-\d\d-\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|\d{1,3}(?:\.\d{1,3}){3}"
+_HEX = "[0-9a-fA-F]{1,4}"
+_DIGITS = r"\d++(?!\w|-(?!\d))"
+
 # One pattern per kind, tried from left to right at each place of the text.
 PATTERNS = {
-    "secret": r"AKIA[0-9A-Z]{16}|(?<=password=)[^\s\"']{8,}|(?<=token = \")[^\s\"]{16,}(?=\")",
+    "secret": r"AKIA[0-9A-Z]{16}|(?<!\w)gh[pousr]_[A-Za-z0-9]{20,}+|(?<![\w-])(?:sk|xox[abprs])-[A-Za-z0-9-]{20,}+"
+    # A value after a name and an equals sign, or with a digit after a colon.
+    rf"|(?<=[=:][ \"']{{0,3}})(?<![^\s=:\"'])(?:(?<=(?i:{SECRET_NAMES})[\"']?\s{{0,2}}=\s{{0,2}}[\"']?)|(?<=(?i:{SECRET_NAMES})[\"']?\s{{0,2}}:\s{{0,2}}[\"']?)(?=[^\s\"']*\d))[^\s\"'=]{{8,}}+",
     "email": r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "account": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "host": rf"(?<![\w:.])[23fF][0-9a-fA-F]{{3}}(?:(?::{_HEX}){{7}}|(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,5}})?)(?![\w:])",
     "date": r"(?<![\d./-])(?:(?:1[7-9]|20)\d\d-\d\d-\d\d|\d\d[/.]\d\d[/.](?:1[7-9]|20)\d\d)(?![\d/-])",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     r"|(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "identity": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    # With the numbers next to it, up to one that is of another kind.
-    "card": r"(?<![\w.-])\d(?:(?:[ -](?!\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4}|\d{3}-\d\d-\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|\d{1,3}(?:\.\d{1,3}){3}))?\d){12,400}(?![\w-])",
+    # With the numbers next to it, however many, up to one that is of another kind.
+    "card": rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_DIGITS}(?:[ -](?!{_OTHER_NUMBERS}){_DIGITS})*+",
 }
 ANY = "|".join(PATTERNS.values())
 # How card numbers are grouped when other numbers stand next to them.
@@ -101,31 +114,71 @@ def check_digit(payload: Column) -> Column:
     return F.substr(F.filter(tens, _luhn)[0], F.length(payload) + 1)
 
 
-def _cards_apart(match: Column) -> Column:
-    """`match` cut into card numbers and the groups of digits between them."""
-    groups = F.regexp_extract_all(match, F.lit(r"[ -]?\d+"), F.lit(0))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & _luhn(digits)
+
+
+def _renamed_card(card: Column, key: str) -> Column:
+    digits = F.regexp_replace(card, r"\D", "")
+    payload = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    return fill_digits(card, F.concat(payload, check_digit(payload)))
+
 
-    def add(done: Column, i: Column) -> Column:
-        runs = F.transform(F.sequence(F.least(F.size(groups), i + 5), i + 1, F.lit(-1)), lambda end: F.struct(end.alias("end"), F.array_join(F.slice(groups, i + 1, end - i), "").alias("text")))
-        card = F.get(F.filter(runs, lambda r: r["text"].rlike(PRINTED_CARD) & _luhn(F.regexp_replace(r["text"], r"\D", ""))), F.lit(0))
-        piece = F.coalesce(card["text"], F.get(groups, i))
-        new = F.struct(F.concat(done["pieces"], F.array(piece)).alias("pieces"), F.coalesce(card["end"], i + 1).alias("next"))
-        return F.when(i < done["next"], done).otherwise(new)
+def _cards_among(groups: Column, key: str) -> Column:
+    """The text of `groups`, numbers with the sign before them, with the card
+    numbers among them replaced. Of overlapping ones the first counts."""
 
-    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("next"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, add, lambda done: done["pieces"])
+    def card_from(i: Column) -> Column:
+        ends = F.sequence(F.least(F.size(groups), i + 5), i + 1, F.lit(-1))
+        runs = F.transform(ends, lambda end: F.struct(i.alias("start"), end.alias("end"), F.array_join(F.slice(groups, i + 1, end - i), "").alias("text")))
+        return F.get(F.filter(runs, lambda r: r["text"].rlike(PRINTED_CARD) & _is_card(F.regexp_replace(r["text"], r"\D", ""))), F.lit(0))
+
+    found = F.filter(F.transform(F.sequence(F.lit(0), F.size(groups) - 1), card_from), lambda c: c.isNotNull())
+    kind = "array<struct<start:int,end:int,text:string>>"
+    end_of = lambda cards, i: F.coalesce(F.get(cards, i)["end"], F.lit(0))
+    add = lambda kept, c: F.when(c["start"] >= end_of(kept, F.size(kept) - 1), F.concat(kept, F.array(c))).otherwise(kept).cast(kind)
+    between = lambda start, end: F.array_join(F.slice(groups, start + 1, end - start), "")
+
+    def joined(cards: Column) -> Column:
+        parts = F.transform(cards, lambda c, i: F.concat(between(end_of(cards, i - 1), c["start"]), _renamed_card(c["text"], key)))
+        return F.concat(F.array_join(parts, ""), between(end_of(cards, F.size(cards) - 1), F.size(groups)))
+
+    return _let(F.aggregate(found, F.array().cast(kind), add), joined)
 
 
 def _card(match: Column, key: str) -> Column:
-    digits = F.regexp_replace(match, r"\D", "")
-    whole = F.length(digits).between(13, 19) & _luhn(digits)
+    apart = _let(F.regexp_extract_all(match, F.lit(r"[ -]?\d+"), F.lit(0)), lambda groups: _cards_among(groups, key))
+    return F.when(_is_card(F.regexp_replace(match, r"\D", "")), _renamed_card(match, key)).otherwise(apart)
+
+
+def _remainder(text: Column) -> Column:
+    """`text` modulo 97, with A to Z read as 10 to 35."""
+    value = lambda c: F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), c) - 1
+    return F.aggregate(F.split(text, ""), F.lit(0), lambda sum, c: (sum * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+
+
+def _account(match: Column, key: str) -> Column:
+    """An account number (IBAN) with other digits and the check digits they
+    need. The country and letters, which name the bank, stay."""
+    plain = F.replace(match, F.lit(" "), F.lit(""))
+    country, rest = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5))
+    digits = F.regexp_replace(rest, r"\D", "")
+    new = fill_digits(rest, permute_digits(digits, key, "account"))
+    check = F.lpad((98 - _remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+    shaped = fill_digits(match, F.concat(check, F.regexp_replace(new, r"\D", "")))
+    valid = (_remainder(F.concat(rest, F.substr(plain, F.lit(1), F.lit(4)))) == 1) & (F.length(digits) >= 2)
+    return F.when(valid, shaped).otherwise(match)
 
-    def renamed(piece: Column) -> Column:
-        digits = F.regexp_replace(piece, r"\D", "")
-        payload = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-        return F.when(F.length(digits).between(13, 19) & _luhn(digits), fill_digits(piece, F.concat(payload, check_digit(payload)))).otherwise(piece)
 
-    return F.array_join(F.transform(F.when(whole, F.array(match)).otherwise(_cards_apart(match)), renamed), "")
+def _host(match: Column, key: str) -> Column:
+    """A version 6 network address as one of the range kept for examples."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("host"), F.lower(match)).cast("binary"), 256)
+    return F.concat_ws(":", F.lit("2001"), F.lit("db8"), *[F.substring(digest, 1 + 4 * i, 4) for i in range(6)])
 
 
 def _numbers(kind: str):
@@ -162,9 +215,8 @@ def _characters(kind: str):
     """Every letter and digit replaced by a keyed one of its kind. The keyed
     stream depends on the whole value, so equal values agree."""
 
-    def replace(match: Column, key: str) -> Column:
-        body = F.substring_index(match, "@", 1)
-        draw = lambda i, n: F.pmod(_keyed(key, F.lit(kind), match, i), F.lit(n)).cast("int")
+    def replace(body: Column, key: str) -> Column:
+        draw = lambda i, n: F.pmod(_keyed(key, F.lit(kind), body, i), F.lit(n)).cast("int")
         hexadecimal = body.rlike("^[0-9a-f]+$")
         pick = lambda alphabet, i: F.substr(F.lit(alphabet), draw(i, len(alphabet)) + 1, F.lit(1))
         one = lambda c, i: (
@@ -180,7 +232,9 @@ def _characters(kind: str):
 
 
 def _email(match: Column, key: str) -> Column:
-    return F.concat(_characters("email")(match, key), F.lit("@mail.invalid"))
+    """An address no one has. Addresses of one domain keep a common one."""
+    name = lambda kind, value: F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), F.lower(value)).cast("binary"), 256), 1, 15)
+    return F.concat(F.lit("u"), name("email", match), F.lit("@d"), name("domain", F.substring_index(match, "@", -1)), F.lit(".invalid"))
 
 
 def _secret(match: Column, key: str) -> Column:
@@ -192,6 +246,8 @@ def _secret(match: Column, key: str) -> Column:
 REPLACE = {
     "secret": _secret,
     "email": _email,
+    "account": _account,
+    "host": _host,
     "date": _date,
     "address": _address,
     "phone": _numbers("phone"),
@@ -208,7 +264,9 @@ def kind_of(match: Column) -> Column:
         .when(match.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "address")
         .when(match.rlike(r"^\d{3}-\d{2}-\d{4}$"), "identity")
         .when(match.rlike(r"^(?:\+[\d ().-]+|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})$"), "phone")
-        .when(match.rlike(r"^\d(?:[ -]?\d){12,400}$"), "card")
+        .when(match.rlike(r"^\d(?:[ -]?\d){12,}+$"), "card")
+        .when(match.rlike(rf"^(?:{PATTERNS['account']})$"), "account")
+        .when(match.rlike(r"^[23fF][0-9a-fA-F]{3}:[0-9a-fA-F:]+$"), "host")
         .otherwise("secret")
     )
 
@@ -219,7 +277,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", found: str = "re
     """
     tmp = free_name(docs, "_matches")
     whole, matches = F.col(f"`{text}`"), F.col(tmp)
-    maybe = whole.rlike(r"[@\d]|password=|token = ")
+    maybe = whole.rlike(rf"[@\d]|(?i:{SECRET_NAMES})[\"']?\s{{0,2}}=")
     none = F.array().cast("array<struct<old:string,kind:string,new:string>>")
     raw = F.when(maybe, F.regexp_extract_all(whole, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     out = docs.withColumn(tmp, F.transform(raw, lambda m: F.struct(m.alias("old"), kind_of(m).alias("kind"))))

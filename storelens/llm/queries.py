@@ -7,6 +7,7 @@ operator with its production settings and returns its full result.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +62,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by linked pseudonyms.
 
-    The key comes from PSEUDONYM_KEY; set it to a secret to keep pseudonyms
-    from being recomputed by others.
+    The key comes from PSEUDONYM_KEY. Without one, a random key links equal
+    values within this result only.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "storelens"))
+    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -146,6 +147,45 @@ def test_cards_next_to_other_numbers_are_replaced(spark):
     assert out[5].startswith(new) and "2023-02-28" not in out[5]
 
 
+def test_a_card_is_replaced_wherever_it_stands(spark):
+    # A made-up card number between up to 3,000 other numbers.
+    card = "4111 1111 1111 1111"
+    texts = [" ".join(["7"] * before + [card] + ["5"] * after) for before, after in ((393, 0), (397, 5), (3000, 3000), (0, 1), (1, 0))]
+    texts += ["1 " * 50_000, f"{card} 12ab", f"{card}\n{card}"]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA), "key").collect()
+    out = [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+    new = out[-1].split("\n")[0]
+    assert new != card and [t.replace(card, new) for t in texts] == out
+
+
+def test_different_addresses_stay_different(spark):
+    rows = [(i, f"jo@d{i}.org", 0) for i in range(2000)] + [(i, f"x{i - 2000}@d1.org", 0) for i in range(2000, 3000)]
+    out = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, SCHEMA), "key").collect()]
+    assert len(set(out)) == 3000 and not set(out) & {r[1] for r in rows}
+
+
+def test_accounts_hosts_and_secrets_are_replaced(spark):
+    # Made-up secrets and the usual example numbers.
+    found = {
+        "pay DE89 3704 0044 0532 0130 00 now": "account",
+        "GB82WEST12345698765432": "account",
+        "from 2001:0db8:85a3:0000:0000:8a2e:0370:7334": "host",
+        "at fe80::1ff:fe23:4567:890a, up": "host",
+        "api_key=Zx81kLmNoP": "secret",
+        'password: "hunter2hunter2"': "secret",
+        "ghp_" + "a1B2" * 9: "secret",
+        'SECRET_TOKEN = "abcdefghij"': "secret",
+    }
+    left = ["DE88 3704 0044 0532 0130 00", "std::vector a::b 12:30:45", "The password: international", "the token economy = something", "2001: a film", "key=value12345"]
+    texts = [*found, *left]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA), "key").collect()}
+    for i, (text, kind) in enumerate(found.items()):
+        assert rows[i].replaced == [kind] and rows[i].text != text
+    assert [rows[len(found) + i].text for i in range(len(left))] == left
+    account = re.search(r"DE[\d ]+\d", rows[0].text)[0].replace(" ", "")
+    assert int(account[4:] + "1314" + account[2:4]) % 97 == 1
+
+
 def test_digit_permutation_is_one_to_one(spark):
     rows = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert rows.select(pseudonyms.permute_digits(F.col("d"), "key", "x").alias("p")).distinct().count() == 1000
@@ -173,6 +213,31 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
+def test_names_of_frames_do_not_hide_the_article():
+    text = "\n\n".join(["Head", "some words of the article here " * 5 + "end", "more of them follow in it " * 5 + "end"])
+    article = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*text.split("\n\n"))
+    pages = [
+        f'<div class="content with-sidebar">{article}</div>',
+        f'<div class="no-sidebar"><article>{article}</article></div>',
+        f'<article class="post comments-open">{article}</article>',
+        f"<form action=x><nav>Home</nav><article>{article}</article><input></form>",
+        f'<div class="widget">{article}</div>',
+        f'<div class="sidebar"><article>A teaser</article></div><main>{article}</main>',
+        f'<article>{article}<div class="comments"><article>Nice one</article></div></article>',
+    ]
+    assert [main_text(page) for page in pages] == [text] * len(pages)
+    assert main_text(f'<article><div class="entry-header"><h2>Top</h2></div>{article}</article>') == f"Top\n\n{text}"
+
+
+def test_long_broken_pages_take_time_in_proportion():
+    parts = ("<a ", '<a "', "<!", "<p>short one</p>", "<p>short</p><p>" + "word " * 40 + "</p>", "<div>", "<div></x>")
+    start = time.perf_counter()
+    for part in parts:
+        main_text(part * 20_000)
+    # Quadratic steps would take minutes.
+    assert time.perf_counter() - start < 60
+
+
 def test_labeller_accuracies_and_unseen_documents(spark):
     accuracies = weak_quality.accuracies_of({(1, 1): 90, (1, 0): 10, (None, 0): 900, (None, 1): 20})
     assert accuracies[0] > 0.7 and accuracies[1] > 0.9
