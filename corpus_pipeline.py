@@ -3,6 +3,11 @@
 Each stage is a function (spark, docs, data_dir) that returns a DataFrame; its
 result is stored as Parquet and read again as the documents of the next stage.
 All but the last return the columns they were given.
+
+Defined results: a null text, or one of under 20 words, is rejected by the
+quality rules; rows that share an id are one document, of which near-duplicate
+removal keeps one row; a null source is mixed as a source of its own; further
+columns pass through whatever their names; an empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -49,9 +54,14 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with its id and source."""
+    """Token ids of every document, with its id, source and place in the mix.
+
+    Spark reads stored files in any order, so the place is taken from where a
+    row stands in them; `docs` must be read from Parquet files. Places grow in
+    the order of the mix, with gaps between files.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return pieces.encode(docs.select("doc_id", "source", "text"), model).drop("text")
+    return pieces.encode(docs.select("doc_id", "source", mixing.stored_place().alias("place"), "text"), model).drop("text")
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from collections.abc import Iterator, Mapping
 from itertools import accumulate, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.ranking import group_row_index
@@ -105,6 +105,13 @@ def mix(
     return ranked.join(places, here).select("doc_id", "source", "source_block", "mix_block", (F.col("_at") % block_docs).cast("int").alias("mix_row"))
 
 
+def stored_place() -> Column:
+    """Where a row of stored documents stands in their order: the number of its
+    file, then its row. For tables read from Parquet files that Spark wrote."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return F.shiftleft(part, 40) + F.col("_metadata.row_index")
+
+
 def in_mixed_order(docs: DataFrame, doc_id: str = "doc_id", partitions: int | None = None, **options) -> DataFrame:
     """`docs` with its own columns, laid out in the order of the mix: partition
     after partition, and row after row inside each.
