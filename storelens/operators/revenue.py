@@ -320,17 +320,26 @@ SELECT (SELECT CAST(min(order_date) AS DATE) FROM shop_orders) AS first_date,
 
 
 def kpi_summary(selected: DataFrame) -> DataFrame:
-    """Headline cards over already-filtered orders (one row)."""
-    delivered_sum = F.sum(F.when(is_delivered(), F.col("total_amount")))
-    delivered_n = F.count_if(is_delivered())
-    return selected.agg(
-        F.coalesce(delivered_sum, F.lit(0)).cast(MONEY_SUM).alias("delivered_revenue"),
-        delivered_n.alias("delivered_orders"),
-        F.coalesce(ratio(delivered_sum, delivered_n), F.lit(0.0)).alias("avg_order_value"),
-        F.coalesce(percent(F.count_if(F.col("status") == CANCELLED), F.count(F.lit(1))), F.lit(0.0)).alias(
-            "cancelled_pct"
-        ),
-        F.count_distinct("customer_id").alias("customers"),
+    """Headline cards over already-filtered orders (one row).
+
+    Distinct shoppers are counted exactly with one bitmap for each 32,768
+    neighbouring ids. Each task sends its bitmaps and sums, not its shoppers, so
+    a shopper with many orders costs no more than others.
+    """
+    parts = selected.groupBy(F.bitmap_bucket_number("customer_id").alias("ids")).agg(
+        F.sum(F.when(is_delivered(), F.col("total_amount"))).alias("revenue"),
+        F.count_if(is_delivered()).alias("delivered"),
+        F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
+        F.count(F.lit(1)).alias("orders"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("customer_id"))).alias("customers"),
+    )
+    revenue, delivered = F.sum("revenue"), F.coalesce(F.sum("delivered"), F.lit(0))
+    return parts.agg(
+        F.coalesce(revenue, F.lit(0)).cast(MONEY_SUM).alias("delivered_revenue"),
+        delivered.alias("delivered_orders"),
+        F.coalesce(ratio(revenue, delivered), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(percent(F.sum("cancelled"), F.sum("orders")), F.lit(0.0)).alias("cancelled_pct"),
+        F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"),
     )
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import churn, forecast, segmentation
+from storelens.operators import churn, forecast, revenue, segmentation
 from storelens.plans import jobs
 from storelens.sources.tables import load_tables
 
@@ -62,6 +62,15 @@ def test_backtest_matches_a_plain_ridge_fit(spark):
     assert row.mae == pytest.approx(error.mean()) and row.mape_pct == pytest.approx(100 * (error / y[test]).mean())
 
 
+def test_kpi_cards_count_each_shopper_once(spark):
+    ids = [1, 1, 32768, 32769, 10**12, 10**12, 0, None]
+    rows = [(i, "Delivered" if n % 2 else "Cancelled", 10) for n, i in enumerate(ids)]
+    orders = spark.createDataFrame(rows, "customer_id long, status string, total_amount int").withColumn("total_amount", F.col("total_amount").cast("decimal(18,2)"))
+    row = revenue.kpi_summary(orders).first()
+    assert (row.customers, row.delivered_orders, float(row.delivered_revenue), row.avg_order_value, row.cancelled_pct) == (5, 4, 40.0, 10.0, 50.0)
+    assert tuple(map(float, revenue.kpi_summary(orders.limit(0)).first())) == (0, 0, 0, 0, 0)
+
+
 def test_forecast_summary_adds_up_the_steps(spark):
     steps = [(dt.date(2024, m, 1), float(v)) for m, v in ((8, 5), (9, 9), (10, 1), (11, 9), (12, 2), (7, 3))]
     row = forecast.forecast_summary(spark.createDataFrame(steps, "ds date, forecast double")).first()
