@@ -331,10 +331,15 @@ def _features(t: ShopTables, as_of: dt.datetime = customers.AS_OF, before: dt.da
     )
 
 
+def build_customer_features(spark: SparkSession, path: str) -> DataFrame:
+    """The customer feature table computed anew, whatever is stored."""
+    return _features(load_tables(spark, path))
+
+
 def customer_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """The customer feature table. It is stored and serves all model jobs until
     one of the shop tables changes."""
-    return stored_once(spark, "customer_features", path, list(TABLES), lambda: _features(load_tables(spark, path)))
+    return stored_once(spark, "customer_features", path, list(TABLES), lambda: build_customer_features(spark, path))
 
 
 def order_features(spark: SparkSession, path: str) -> DataFrame:
