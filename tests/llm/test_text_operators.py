@@ -9,6 +9,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,51 @@ def test_a_repeated_passage_goes_wherever_it_stands(spark):
     assert {r.doc_id: r.text for r in out} == {1: rows[0][1], 2: "Comments", 3: rows[2][1], 4: "mine\nReply\nyours\nend"}
 
 
+def brute_repeats(rows: list[tuple]) -> dict:
+    """Every block of 25 words or more that any earlier text has too, deleted."""
+    out = {}
+    for doc_id, text, _ in rows:
+        lines, gone = text.split("\n"), set()
+        for other in (t.split("\n") for i, t, _ in rows if i < doc_id):
+            for i in range(len(lines)):
+                for j in range(len(other)):
+                    n = 0
+                    while i + n < len(lines) and j + n < len(other) and lines[i + n] == other[j + n]:
+                        n += 1
+                    if sum(len(line.split()) for line in lines[i : i + n]) >= line_dedup.MIN_WORDS:
+                        gone |= set(range(i, i + n))
+        out[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    return out
+
+
+def test_repeated_passages_match_a_comparison_of_all_texts(spark):
+    draw = random.Random(8)
+    lines = [prose(s, draw.choice((1, 3, 9, 14, 30))) for s in range(60, 90)]
+    rows = []
+    for i in range(120):
+        text = []
+        while len(text) < draw.randint(1, 25):
+            at = draw.randrange(len(lines))
+            text += lines[at : at + draw.randint(1, 6)]
+        rows.append((i, "\n".join(text), 0))
+    out = line_dedup.delete_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in out} == brute_repeats(rows)
+
+
+def test_patience_diff_aligns_lines_in_order():
+    ids = lambda text: np.array([ord(c) for c in text], np.uint64)
+    assert line_dedup.common_blocks(ids("xabcydeez"), ids("abcqdeerx")) == [(1, 0, 3), (5, 4, 3)]
+    assert line_dedup.common_blocks(ids("aa"), ids("aa")) == line_dedup.common_blocks(ids(""), ids("a")) == []
+
+
+def test_passages_in_reverse_order_take_time_in_proportion():
+    n = 50_000
+    lines, at = np.arange(2, n + 2, dtype=np.uint64), np.arange(n)
+    start = time.perf_counter()
+    found = line_dedup.repeated_ranges(lines, np.full(n, 30), at, at + 1, 2 * (n - at))
+    assert found == [(0, n)] and time.perf_counter() - start < 20
+
+
 def test_near_duplicates_form_classes(spark):
     words = prose(30, 300).split()
     near = words[:150] + ["changed"] + words[151:]
