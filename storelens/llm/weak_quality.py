@@ -3,12 +3,13 @@
 Heuristic labellers each notice one kind of bad text, and reviewers have judged
 some documents. None is always right, and no document has a sure label. From how
 often the votes agree, expectation-maximisation estimates how reliable each
-labeller is and how likely each document is bad. Those probabilities train a
+labeller is, how many documents are bad, and how likely each one is. Those probabilities train a
 linear scorer over hashed words, which then judges every document, also those
 no labeller voted on.
 
-The fit uses at most about `FIT_ROWS` documents, drawn by a hash of their id;
-scoring is one pass over all documents without a shuffle.
+The fit uses at most about `FIT_ROWS` documents, drawn by a hash of their id: up
+to half are reviewed ones, however few of all documents that is. Scoring is one
+pass over all documents without a shuffle.
 
 Defined results: a null text is scored like an empty one; repeated rows get
 equal scores; documents without a review have none; an empty table gives an
@@ -18,7 +19,9 @@ kept.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -42,44 +45,74 @@ ATTACKS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 VOTING_RULES = ("repeated_windows", "many_symbols", "repeated_lines", "upper_case", "stuttering")
 LABELLERS = (*VOTING_RULES, "attacks", "reviewed")
 
+# How often a reviewer is right. Votes alone cannot tell a reviewer's slip from
+# a bad document that no rule notices.
+REVIEW_ACCURACY = 0.99
 
-# How many documents are bad as long as nobody says anything about them.
-BAD_SHARE = 0.1
+# Share of invented votes that keeps the estimated rates inside 0 and 1.
+INVENTED = 1e-4
 
 
-def chance_of_bad(pattern: tuple[int | None, ...], accuracies: tuple[float, ...]) -> float:
-    """How likely a document with these votes (1 bad, 0 good, None silent) is bad."""
-    if all(vote is None for vote in pattern):
-        return BAD_SHARE
-    # A labeller speaks up when it sees something, so its vote is weighed
-    # without regard to how rare bad documents are.
-    odds = 0.0
-    for vote, accuracy in zip(pattern, accuracies, strict=True):
-        if vote is not None:
-            odds += (1 if vote else -1) * np.log(accuracy / (1 - accuracy))
-    return float(1 / (1 + np.exp(-odds)))
+class Labellers(NamedTuple):
+    """What labellers do about each class of documents: good ones first, then
+    the kinds of bad ones.
+
+    `shares` holds the share of each class, and `rates[c][l][o]` how often
+    labeller l gives outcome o (0 good, 1 bad, 2 silent) on class c.
+    """
+
+    shares: np.ndarray
+    rates: np.ndarray
+
+    def chances(self, votes: np.ndarray) -> np.ndarray:
+        """How likely documents with these outcomes, one row each, are of each class."""
+        seen = np.log(self.shares)[:, None] + np.log(self.rates)[:, np.arange(votes.shape[1]), votes].sum(axis=2)
+        found = np.exp(seen - seen.max(axis=0))
+        return (found / found.sum(axis=0)).T
+
+    def accuracies(self) -> np.ndarray:
+        """How often each labeller is right when it votes."""
+        right = np.r_[self.rates[:1, :, 0], self.rates[1:, :, 1]]
+        return self.shares @ right / (self.shares @ self.rates[:, :, :2].sum(axis=2))
 
 
-def accuracies_of(patterns: Mapping[tuple[int | None, ...], int], rounds: int = 200) -> tuple[float, ...]:
-    """How often each labeller is right when it votes, from how often each
-    pattern of votes occurs.
+def outcomes(patterns: Iterable[tuple[int | None, ...]]) -> np.ndarray:
+    """Patterns of votes as an array, one row each, with 2 for silence."""
+    return np.array([[2 if v is None else v for v in p] for p in patterns])
 
-    Starts from labellers that are right nine times in ten. One invented right
-    and one wrong vote each keep the rates inside 0 and 1.
+
+def fit_labellers(patterns: Mapping[tuple[int | None, ...], float], known: Mapping[int, float] | None = None) -> Labellers:
+    """Estimate the labellers from how often each pattern of votes (1 bad, 0
+    good, None silent) occurs, by expectation-maximisation.
+
+    Silence is an outcome with its own rate. A labeller that never says good is
+    a specialist: it looks for one kind of bad document and is silent on the
+    others, so each specialist gets a kind of its own, and one more kind holds
+    what none of them looks for. `known` gives accuracies, by place, that are
+    known beforehand. Only the shares of the patterns count: ten times the rows
+    give the same result.
     """
-    counts = np.array(list(patterns.values()), float)
-    votes = np.array([[np.nan if v is None else v for v in p] for p in patterns], float)
-    cast, said_bad = ~np.isnan(votes), votes == 1
-    found = (0.9,) * votes.shape[1]
-    for _ in range(rounds):
-        bad = np.array([chance_of_bad(p, found) for p in patterns])[:, None]
-        right = np.where(said_bad, bad, 1 - bad) * cast
-        new = (counts @ right + 1) / (counts @ cast + 2)
-        done = np.abs(new - found).max() < 1e-6
-        found = tuple(new.tolist())
-        if done:
-            break
-    return found
+    votes, share = outcomes(patterns), np.array(list(patterns.values()), float)
+    share /= share.sum()
+    cast = np.eye(3)[votes]
+    noticed = (votes == 1)[:, ~(votes == 0).any(axis=0)]
+    kinds = np.c_[noticed, ~noticed.any(axis=1)]
+    # Starts from the majority of the votes.
+    bad = np.where((votes == 1).sum(axis=1) > (votes == 0).sum(axis=1), 0.9, 0.1)[:, None]
+    chances = np.c_[1 - bad, bad * kinds / kinds.sum(axis=1, keepdims=True)]
+    while True:
+        weights = share[:, None] * chances
+        totals = weights.sum(axis=0) + INVENTED
+        rates = (np.einsum("pc,plo->clo", weights, cast) + INVENTED / 3) / totals[:, None, None]
+        for labeller, accuracy in (known or {}).items():
+            voted = rates[:, labeller, :2].sum(axis=1)
+            rates[:, labeller, 0], rates[:, labeller, 1] = voted * (1 - accuracy), voted * accuracy
+            rates[0, labeller, :2] = rates[0, labeller, 1::-1]
+        found = Labellers(totals / totals.sum(), rates)
+        new = found.chances(votes)
+        if np.abs(new - chances).max() < 1e-6:
+            return found
+        chances = new
 
 
 def _features(docs: DataFrame, text: str, into: str) -> DataFrame:
@@ -108,24 +141,32 @@ def with_votes(docs: DataFrame, reviews: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.array(*[F.when(c, 1) for c in (*rules, attacks)], "reviewed").alias("votes"))
 
 
-def fit(docs: DataFrame, reviews: DataFrame, rows: int = FIT_ROWS) -> tuple[tuple[float, ...], LogisticRegressionModel | None]:
-    """Labeller accuracies and the scorer, from about `rows` documents of `docs`."""
+def _draw(docs: DataFrame, rows: int) -> tuple[DataFrame, float]:
+    """About `rows` of `docs`, drawn by a hash of their id, and their share."""
     share = min(1.0, rows / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    voted = materialize(with_votes(drawn, reviews))
+    return docs.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000_000)) < F.lit(share * 1_000_000_000)), share
+
+
+def fit(docs: DataFrame, reviews: DataFrame, rows: int = FIT_ROWS) -> tuple[Labellers | None, LogisticRegressionModel | None]:
+    """The labellers and the scorer, from about `rows` documents of `docs`: up to
+    half of them reviewed, the others not."""
+    texts, ids = docs.select("doc_id", "text"), reviews.select("doc_id").distinct()
+    parts = [_draw(texts.join(ids, "doc_id", how), rows // 2) for how in ("left_semi", "left_anti")]
+    # Each row stands for as many documents as its part was thinned by.
+    voted = materialize(reduce(DataFrame.union, [with_votes(part, reviews).withColumn("stands_for", F.lit(1 / share)) for part, share in parts]))
     # At most 3 to the number of labellers, whatever the data size.
-    patterns = {tuple(r["votes"]): r["n"] for r in voted.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()}
+    patterns = {tuple(r["votes"]): r["n"] for r in voted.groupBy("votes").agg(F.sum("stands_for").alias("n")).collect()}
     if not patterns:
-        return (0.5,) * len(LABELLERS), None
-    accuracies = accuracies_of(patterns)
-    chances = [(list(p), chance_of_bad(p, accuracies)) for p in patterns]
-    if len({p > 0.5 for _, p in chances}) < 2:
-        return accuracies, None
-    table = docs.sparkSession.createDataFrame(chances, "pattern array<int>, bad double")
+        return None, None
+    labellers = fit_labellers(patterns, {LABELLERS.index("reviewed"): REVIEW_ACCURACY})
+    chances = (1 - labellers.chances(outcomes(patterns))[:, 0]).tolist()
+    if len({c > 0.5 for c in chances}) < 2:
+        return labellers, None
+    table = docs.sparkSession.createDataFrame(list(zip(map(list, patterns), chances, strict=True)), "pattern array<int>, bad double")
     labelled = voted.join(F.broadcast(table), F.to_json("votes") == F.to_json("pattern"))
     labelled = labelled.select("text", (F.col("bad") <= 0.5).cast("double").alias("label"), F.abs(2 * F.col("bad") - 1).alias("sure"))
     scorer = LogisticRegression(weightCol="sure", regParam=REGULARISATION, maxIter=100, standardization=False)
-    return accuracies, scorer.fit(_features(labelled, "text", "features"))
+    return labellers, scorer.fit(_features(labelled, "text", "features"))
 
 
 def classify(docs: DataFrame, reviews: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
@@ -133,6 +174,6 @@ def classify(docs: DataFrame, reviews: DataFrame, rows: int = FIT_ROWS) -> DataF
     _, model = fit(docs, reviews, rows)
     texts = docs.select("doc_id", "text")
     if model is None:
-        return texts.select("doc_id", F.lit(1 - BAD_SHARE).alias("score"), F.lit(True).alias("kept"))
+        return texts.select("doc_id", F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
     scored = model.transform(_features(texts, "text", "features"))
     return scored.select("doc_id", vector_to_array("probability")[1].alias("score")).withColumn("kept", F.col("score") >= 0.5)

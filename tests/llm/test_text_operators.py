@@ -284,9 +284,26 @@ def test_long_broken_pages_take_time_in_proportion():
     assert time.perf_counter() - start < 60
 
 
-def test_labeller_accuracies_and_unseen_documents(spark):
-    accuracies = weak_quality.accuracies_of({(1, 1): 90, (1, 0): 10, (None, 0): 900, (None, 1): 20})
-    assert accuracies[0] > 0.7 and accuracies[1] > 0.9
+@pytest.mark.parametrize("n", [2_000, 200_000])
+def test_known_labeller_accuracies_are_recovered(n):
+    draw = np.random.default_rng(n)
+    accuracies, speaks = np.array([0.95, 0.9, 0.8, 0.7, 0.85]), [0.9, 0.7, 0.8, 0.6, 0.7]
+    bad = draw.random((n, 1)) < 0.3
+    votes = np.where(draw.random((n, 5)) < speaks, bad == (draw.random((n, 5)) < accuracies), 2).tolist()
+    found = weak_quality.fit_labellers(Counter(tuple(None if v == 2 else v for v in row) for row in votes))
+    assert np.abs(found.accuracies() - accuracies).max() < 0.05 and abs(found.shares[0] - 0.7) < 0.05
+
+
+def test_specialists_are_trusted_at_every_size():
+    # Two labellers that each notice one kind of bad document, and reviews of some.
+    shares = {(None, None, None): 500, (None, None, 0): 300, (1, None, None): 40, (1, None, 1): 30, (None, 1, None): 30, (None, 1, 1): 20, (None, None, 1): 15}
+    few, many = (weak_quality.fit_labellers({p: n * times for p, n in shares.items()}, {2: 0.99}) for times in (1, 1000))
+    assert np.allclose(few.accuracies(), many.accuracies()) and few.accuracies().min() > 0.9
+    good = few.chances(weak_quality.outcomes(shares))[:, 0]
+    assert [g > 0.5 for g in good] == [True, True, False, False, False, False, False]
+
+
+def test_documents_without_votes_are_judged(spark):
     rows = [(i, prose(i, 50) if i % 4 else " ".join(w + "***" for w in prose(i, 50).split()), 0) for i in range(400)]
     docs = spark.createDataFrame(rows, SCHEMA)
     reviews = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(200)], "doc_id long, quality int, toxic int")
