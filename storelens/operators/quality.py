@@ -1,9 +1,8 @@
 """Data-quality checks: table profiles, declared-constraint violations, dated
 anomalies, catalogue price checks and the one-row load summary.
 
-Every check is a distributed aggregate. Checks over many keys reduce the
-child side to distinct keys (with counts) before an anti-join, so a hot key
-travels once rather than once per row.
+Every check is a distributed aggregate that adds up equal keys before it
+shuffles them, so a hot key travels once per task rather than once per row.
 """
 
 from __future__ import annotations
@@ -139,43 +138,67 @@ FROM (SELECT {_MARGIN_SQL} AS m FROM catalog_products)
 """
 
 
-def _violation(rule: str, table: str, column: str, count_col: F.Column, df: DataFrame) -> DataFrame:
-    return df.agg(F.coalesce(count_col, F.lit(0)).cast("long").alias("violations")).select(
-        F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations"
-    )
-
-
-def _repeated_value_rows(rule: str, table: str, column: str, df: DataFrame) -> DataFrame:
-    """Rows whose non-NULL value of `column` appears more than once (all copies)."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_c"))
-    return _violation(rule, table, column, F.sum(F.when(F.col("_c") > 1, F.col("_c"))), counts)
+# A column that others refer to, or that has to be unique, with the columns that
+# refer to it.
+_KEYS = {f"{name}.{key}": [f"{name}.{key}"] for name, (_, key) in TABLES.items()} | {"shoppers.email": ["shoppers.email"]}
+for _child, _column, _parent, _parent_column in FOREIGN_KEYS:
+    _KEYS[f"{_parent}.{_parent_column}"].append(f"{_child}.{_column}")
+_ROLES = max(map(len, _KEYS.values()))
+
+
+def _key_values(name: str, df: DataFrame) -> DataFrame:
+    """One row for each value that a rule about values looks at in a row of the
+    table: the key it belongs to, the place of its column among the columns of
+    that key, and the value. Other required columns add a row where they are
+    NULL."""
+    values = []
+    for key, columns in _KEYS.items():
+        for role, column in enumerate(columns):
+            table, column = column.split(".")
+            if table == name:
+                text = df.schema[column].dataType.typeName() == "string"
+                value = [F.lit(None).cast("long"), F.col(column)] if text else [F.col(column).cast("long"), F.lit(None).cast("string")]
+                values.append(F.struct(F.lit(key).alias("key"), F.lit(role).alias("role"), value[0].alias("id"), value[1].alias("text")))
+    covered = {column for columns in _KEYS.values() for column in columns}
+    for column in REQUIRED_COLUMNS[name]:
+        if f"{name}.{column}" not in covered:
+            missing = F.struct(F.lit(f"{name}.{column}").alias("key"), F.lit(0).alias("role"), F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text"))
+            values.append(F.when(F.col(column).isNull(), missing))
+    return df.select(F.inline(F.array_compact(F.array(*values))))
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Violation counts per declared key, unique email, required column and
-    reference of the five tables, counting rows as stored."""
-    out = []
-    for name, (_, key) in TABLES.items():
-        out.append(_repeated_value_rows("primary_key", name, key, tables[name]))
-    out.append(_repeated_value_rows("unique", "shoppers", "email", tables["shoppers"]))
-    for name, cols in REQUIRED_COLUMNS.items():
-        # One scan per table counts the NULLs of all its required columns.
-        counts = tables[name].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
-        out.append(
-            counts.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, violations)").select(
-                F.lit("not_null").alias("rule"),
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.col("violations").cast("long").alias("violations"),
-            )
-        )
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        keys = tables[child].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-        parents = tables[parent].select(F.col(pcol).alias(col)).distinct()
-        orphans = keys.join(parents, col, "left_anti")
-        out.append(_violation("foreign_key", child, col, F.sum("_c"), orphans))
-    return _union_all(out)
+    reference of the five tables, counting rows as stored.
+
+    Each table is read once. A key and all columns that refer to it are counted
+    together, value by value, so no rule needs a join, and a hot value is added
+    up before the one shuffle.
+    """
+    counts = [F.count_if(F.col("role") == r).alias(f"n{r}") for r in range(_ROLES)]
+    per_value = _union_all([_key_values(name, df) for name, df in tables.items()]).groupBy("key", "id", "text").agg(*counts)
+    known = F.col("id").isNotNull() | F.col("text").isNotNull()
+    measures = {"repeated": F.sum(F.when(known & (F.col("n0") > 1), F.col("n0")))}
+    for r in range(_ROLES):
+        measures[f"null {r}"] = F.sum(F.when(~known, F.col(f"n{r}")))
+        measures[f"orphan {r}"] = F.sum(F.when(known & (F.col("n0") == 0), F.col(f"n{r}")))
+    per_key = per_value.groupBy("key").agg(*[m.alias(name) for name, m in measures.items()]).unpivot("key", list(measures), "measure", "violations")
+
+    place = {column: (key, role) for key, columns in _KEYS.items() for role, column in enumerate(columns)}
+    rules = [("primary_key", name, key, f"{name}.{key}", "repeated") for name, (_, key) in TABLES.items()]
+    rules.append(("unique", "shoppers", "email", "shoppers.email", "repeated"))
+    for name, columns in REQUIRED_COLUMNS.items():
+        for column in columns:
+            key, role = place.get(f"{name}.{column}", (f"{name}.{column}", 0))
+            rules.append(("not_null", name, column, key, f"null {role}"))
+    for child, column, _, _ in FOREIGN_KEYS:
+        key, role = place[f"{child}.{column}"]
+        rules.append(("foreign_key", child, column, key, f"orphan {role}"))
+    spark = per_key.sparkSession
+    declared = spark.createDataFrame(rules, "rule string, table_name string, column_name string, key string, measure string")
+    return declared.join(per_key, ["key", "measure"], "left").select(
+        "rule", "table_name", "column_name", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
+    )
 
 
 def _constraint_sql() -> str:
