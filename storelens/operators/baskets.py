@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.numeric import round_half_away
 from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, UNIQUE_SHOPPERS
 
 MONEY_SUM = "decimal(28,2)"
@@ -63,6 +64,55 @@ FROM r JOIN n nx ON nx.product_id = r.product_id JOIN n ny ON ny.product_id = re
 """
 
 
+def shopper_recommendations(bought: DataFrame, recommended: DataFrame, k: int = 10) -> DataFrame:
+    """For each shopper, the `k` products that go best with all they have bought,
+    and the purchase that speaks most for each.
+
+    `bought` has a row for each purchase (customer_id, product_id) and
+    `recommended` is the result of `product_recommendations`. A product's score
+    is the sum of its confidence over the shopper's products; products that they
+    have bought are left out, and equal scores go to the smaller id.
+    """
+    owned = bought.select("customer_id", "product_id").distinct()
+    tips = recommended.select("product_id", "recommended_id", "confidence_pct")
+    # Owned products join the sum as rows of their own, so leaving them out needs no
+    # second join of the shoppers.
+    hints = owned.join(tips, "product_id").select("customer_id", F.col("recommended_id").alias("candidate"), "product_id", "confidence_pct")
+    owned = owned.select("customer_id", F.col("product_id").alias("candidate"), F.lit(None).cast("long").alias("product_id"), F.lit(None).cast("double").alias("confidence_pct"))
+    scored = (
+        hints.unionByName(owned)
+        .groupBy("customer_id", "candidate")
+        .agg(
+            round_half_away(F.sum("confidence_pct"), 6).alias("score"),
+            F.max_by("product_id", F.when(F.col("product_id").isNotNull(), F.struct("confidence_pct", F.negative("product_id")))).alias("because_of"),
+            F.count_if(F.col("product_id").isNull()).alias("_owned"),
+        )
+        .where(F.col("_owned") == 0)
+    )
+    # A shopper has at most one row per catalogue product here.
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "candidate")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", F.col("candidate").alias("product_id"), "score", "because_of"
+    )
+
+
+SHOPPER_RECOMMENDATIONS_SQL = f"""
+WITH r AS ({PRODUCT_RECOMMENDATIONS_SQL}),
+b AS (
+  SELECT DISTINCT o.customer_id, l.product_id
+  FROM order_lines l JOIN {UNIQUE_ORDERS} o USING (order_id) JOIN {UNIQUE_PRODUCTS} p USING (product_id)
+  WHERE o.status = 'Delivered' AND o.customer_id IN (SELECT customer_id FROM shoppers)
+), c AS (
+  SELECT b.customer_id, r.recommended_id AS candidate, floor(sum(r.confidence_pct) * 1000000.0 + 0.5) / 1000000.0 AS score,
+         first(b.product_id ORDER BY r.confidence_pct DESC, b.product_id) AS because_of
+  FROM b JOIN r USING (product_id)
+  WHERE NOT EXISTS (SELECT 1 FROM b own WHERE own.customer_id = b.customer_id AND own.product_id = r.recommended_id)
+  GROUP BY ALL
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, candidate) AS rank FROM c)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, candidate AS product_id, score, because_of FROM ranked WHERE rank <= 10
+"""
+
+
 def profit_cube(sold: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Sales, profit and margin for all combinations of month, city and
     category. `sold` has delivered lines with order_date, customer_id, category

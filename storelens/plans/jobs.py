@@ -607,6 +607,12 @@ def eda_chart_report(spark: SparkSession, path: str) -> DataFrame:
     return runs.eda_chart_report(spark, path)
 
 
+def filtered_reports(
+    spark: SparkSession, path: str, start: dt.date = revenue.FILTER_START, end: dt.date = revenue.FILTER_END, cities: Sequence[str] = revenue.FILTER_CITIES
+) -> DataFrame:
+    return runs.filtered_reports(spark, path, start, end, cities)
+
+
 def customer_model_run(spark: SparkSession, path: str) -> DataFrame:
     return runs.customer_model_run(spark, path)
 
@@ -658,6 +664,19 @@ def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
     return baskets.product_recommendations(sold, catalog)
 
 
+def shopper_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    cols = {"line_cols": ("item_id", "order_id", "product_id"), "product_cols": ("product_id",), "order_cols": ("order_id", "customer_id", "status")}
+    sold = materialize(products.sold_lines(t.lines, t.unique_orders("customer_id", "status"), t.products, **cols))
+    bought = sold.join(t.unique_shoppers("customer_id"), "customer_id", "left_semi")
+    return baskets.shopper_recommendations(bought, baskets.product_recommendations(sold, t.products))
+
+
+def inventory_forecast(spark: SparkSession, path: str) -> DataFrame:
+    with new_version(spark, home_of(spark, "inventory_forecast", path)) as out:
+        return runs.inventory_forecast(spark, path, out)
+
+
 def reconcile_orders(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     orders = t.unique_orders("subtotal", "shipping_fee", "tax", "total_amount")
@@ -686,6 +705,11 @@ def learned_cluster_profiles(spark: SparkSession, path: str) -> DataFrame:
     return segmentation.named_profiles(segmentation.cluster_profiles(f, clusters))
 
 
+def segment_profiles_learned(spark: SparkSession, path: str) -> DataFrame:
+    with new_version(spark, home_of(spark, "segment_profiles", path)) as out:
+        return runs.segment_profiles(spark, customer_feature_table(spark, path), out)
+
+
 def churn_model_report(spark: SparkSession, path: str) -> DataFrame:
     """Classification report of the churn forest on its held-out test split."""
     split, model = _fit(spark, path)

@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.operators import (
     accounts,
@@ -21,6 +23,7 @@ from storelens.operators import (
     features,
     forecast,
     funnel,
+    inventory,
     products,
     quality,
     revenue,
@@ -125,6 +128,54 @@ def dashboard_refresh(
     return _store(spark, out, dashboard_datasets(load_tables(spark, path), start, end, cities))
 
 
+def within(t: ShopTables, start: dt.date, end: dt.date, cities: Sequence[str]) -> ShopTables:
+    """The tables as they look through the dashboard's filter: orders and
+    sessions dated in [start, end] of shoppers in `cities`. With no cities, all
+    orders and sessions in the range stay, anonymous sessions too.
+
+    Both are stored once, since every filtered report reads them.
+    """
+    orders = materialize(revenue.filter_orders(t.unique_orders(), t.shoppers, start, end, cities))
+    sessions = t.unique_sessions().where(F.to_date("session_start").between(F.lit(start), F.lit(end)))
+    if cities:
+        sessions = sessions.join(revenue.shoppers_in_cities(t.shoppers, cities), "customer_id", "left_semi").select(*t.sessions.columns)
+    lines = t.lines if t.curated else products.lines_by_order(t.lines.drop("unit_price"))
+    return ShopTables(t.unique_shoppers(), t.products, orders, lines, materialize(sessions), curated=True)
+
+
+def filtered_datasets(t: ShopTables) -> dict[str, tuple[str, DataFrame]]:
+    """The dashboard's reports over the tables `t`, each with its key column."""
+    sold = materialize(products.sold_lines(t.lines, t.orders, t.products, distinct=False))
+    buyers = materialize(customers.rfm_base(t.orders, t.shoppers))
+    return {
+        "monthly_revenue_trend": ("month", revenue.monthly_revenue_trend(t.orders)),
+        "category_revenue": ("category", products.category_revenue(sold)),
+        "category_discounts": ("category", products.category_discounts(sold)),
+        "product_leaderboard": ("product_id", products.product_leaderboard(sold, t.products)),
+        "payment_mix": ("payment_method", revenue.payment_mix(t.orders)),
+        "rfm_segment_counts": ("rfm_segment", customers.rfm_segment_counts(materialize(customers.rfm_quantile(buyers)))),
+        "buyers_by_channel": ("acquisition_channel", customers.buyers_by_channel(buyers)),
+        "session_funnel": ("depth", funnel.session_funnel(t.sessions)),
+        "device_conversion": ("device", funnel.device_conversion(t.sessions)),
+        "channel_conversion": ("channel", funnel.channel_conversion(t.sessions)),
+    }
+
+
+def as_metrics(report: str, key: str, df: DataFrame) -> DataFrame:
+    """A report as one row per report row and number: report, item (the key as
+    text), metric (the column) and value."""
+    numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name != key]
+    values = df.select(F.col(key).cast("string").alias("item"), *[F.col(c).cast("double").alias(c) for c in numbers])
+    return values.unpivot("item", numbers, "metric", "value").select(F.lit(report).alias("report"), "item", "metric", "value")
+
+
+def filtered_reports(spark: SparkSession, path: str, start: dt.date, end: dt.date, cities: Sequence[str]) -> DataFrame:
+    """Every report of the dashboard for one choice of dates and cities, so that
+    all tabs show the same period and shoppers."""
+    datasets = filtered_datasets(within(load_tables(spark, path), start, end, cities))
+    return reduce(DataFrame.unionByName, [as_metrics(name, key, df) for name, (key, df) in datasets.items()])
+
+
 def eda_datasets(t: ShopTables) -> dict[str, DataFrame]:
     """The twelve exploratory chart datasets and the data-quality report."""
     orders, shoppers = t.unique_orders(), t.unique_shoppers()
@@ -275,3 +326,24 @@ def unified_customers(spark: SparkSession, path: str, out: str | None = None) ->
     persons = spark.read.parquet(os.path.join(out, "persons"))
     orders = t.unique_orders("customer_id", "order_date", "status", "total_amount")
     return accounts.unified_customers(persons, orders, t.unique_sessions("customer_id"))
+
+
+def inventory_forecast(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """When each listed product runs out of stock. The monthly forecasts behind
+    it are stored as `out/monthly`."""
+    t = load_tables(spark, path)
+    cols = {"line_cols": ("item_id", "order_id", "product_id", "quantity"), "product_cols": ("product_id",), "order_cols": ("order_id", "order_date", "status")}
+    demand = inventory.product_demand(products.sold_lines(t.lines, t.unique_orders("order_date", "status"), t.products, **cols), t.products)
+    inventory.monthly_demand(demand).write.parquet(os.path.join(out, "monthly"))
+    return inventory.stock_outlook(spark.read.parquet(os.path.join(out, "monthly")), t.products)
+
+
+def segment_profiles(spark: SparkSession, feats: DataFrame, out: str) -> DataFrame:
+    """Profile, name and radar values of the k-means segments of the feature table
+    `feats`. The segment of every shopper is stored as `out/segments`."""
+    z = materialize(segmentation.standardize(feats))
+    clusters = materialize(segmentation.segment_customers(z, feats.select("customer_id", "monetary")))
+    report = materialize(segmentation.segment_report(segmentation.cluster_profiles(feats, clusters)))
+    names = F.broadcast(report.select("cluster", "segment_name"))
+    clusters.join(names, "cluster").select("customer_id", "cluster", "segment_name").write.parquet(os.path.join(out, "segments"))
+    return report
