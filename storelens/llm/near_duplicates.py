@@ -9,13 +9,13 @@ similar, and a text needs a few darts per coordinate however long it is.
 
 1. Equal texts are reduced to the one with the smallest id.
 2. Signatures are cut into bands; texts that agree in a band share a bucket.
-3. Buckets are compared in blocks of bounded size on short signatures. Only a
-   spanning forest and the closest partners of each text leave a block, never
-   all pairs.
-4. Those links are checked on the full window sets, and connected texts form a
-   class.
-5. Texts of one block that are in different classes but look alike are all
-   checked, so no true pair is crowded out by closer-looking ones.
+3. Each text is checked on its full window set against the first text of its
+   block of the bucket, and those against the first of the bucket. Connected
+   texts form a class, so a large family of copies takes one check for each.
+4. In buckets that still hold several classes, all texts outside the largest one
+   are compared with every text of another class: on short signatures first, then
+   on the full window sets. Work grows with what is still apart, not with the
+   square of the bucket.
 
 Defined results: texts with fewer than five words are one window; texts
 without words, and null ones, are classes of their own; repeated rows of one id
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -46,7 +46,6 @@ BLOCK_TEXTS = 2000
 # Signatures of this many coordinates estimate a similarity within 0.1 but for
 # one pair in a thousand; the full sets decide.
 SLACK = 0.1
-PARTNERS = 3
 
 
 def signature(cells: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -104,12 +103,12 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _candidates(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of rows inside one block, or between its two halves, that may be
-    near duplicates by their signatures, the most alike first."""
-    ids, side = frame["doc_id"].to_numpy(), frame["side"].to_numpy()
-    group = frame["class"].to_numpy() if "class" in frame else ids
+    """Pairs of rows of different classes, inside one block or between its two
+    halves, that may be near duplicates by their signatures, the most alike first."""
+    side = frame["side"].to_numpy()
+    group = frame["class"].to_numpy()
     marks = np.frombuffer(b"".join(frame["signature"]), np.uint8).reshape(len(frame), -1)
-    left, right = (np.arange(len(ids)),) * 2 if side.min() == side.max() else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
+    left, right = (np.arange(len(frame)),) * 2 if side.min() == side.max() else (np.flatnonzero(side == 0), np.flatnonzero(side == 1))
     # Agreement of all pairs, a slice of rows at a time. One byte per
     # coordinate agrees by chance once in 256.
     near, found = (THRESHOLD - SLACK) * marks.shape[1], []
@@ -134,21 +133,6 @@ def _top(root: list[int], x: int) -> int:
     return x
 
 
-def _links(frame: pd.DataFrame) -> pd.DataFrame:
-    """The closest partners of each text, and a spanning forest of best links."""
-    frame = frame.drop_duplicates("doc_id")
-    ids, (a, b, _) = frame["doc_id"].to_numpy(), _candidates(frame)
-    root, taken, keep = list(range(len(ids))), np.zeros(len(ids), int), []
-    for e, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-        joins = _top(root, x) != _top(root, y)
-        if joins or taken[x] < PARTNERS:
-            keep.append(e)
-            taken[x] += 1
-            root[_top(root, x)] = _top(root, y)
-    a, b = ids[a[keep]], ids[b[keep]]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-
 def _open(frame: pd.DataFrame) -> pd.DataFrame:
     """The texts of a block that may be near duplicates of another class."""
     frame = frame.drop_duplicates("doc_id")
@@ -207,35 +191,43 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     bands = sketches.select("doc_id", "bands").join(texts, "doc_id").select("doc_id", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    # Most buckets hold two texts, which are a link as they are. A bucket of
-    # more than one block is compared block against block.
+    # Most buckets hold two texts, which are a link as they are.
     twos = shared.where("n = 2").select("a", "b")
-    members = bands.join(shared.where("n > 2").select("band", "n"), "band").join(sketches.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id")
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int")
-    pairs = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    pairs = pairs.select(
-        "doc_id", "signature", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side")
-    )
-    # Few bytes but much work: a fixed count keeps the partitions apart.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = pairs.repartition(parts, "band", "i", "j")
-    links = pairs.groupBy("band", "i", "j").applyInPandas(_links, "a long, b long").union(twos).distinct()
-    sets = sketches.select("doc_id", "windows")
+    members = bands.join(shared.where("n > 2").select("band", "n", F.col("a").alias("first")), "band")
+    part_of = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(F.ceil(n / BLOCK_TEXTS), F.lit(1))).cast("int")
+    # No text is the first of more than a block, so none is sent to more partners.
+    head = F.min("doc_id").over(Window.partitionBy("band", part_of(F.col("n"))))
+    to_first = F.array(F.struct(F.col("head").alias("a"), F.col("doc_id").alias("b")), F.struct(F.col("first").alias("a"), F.col("head").alias("b")))
+    links = members.withColumn("head", head).select(F.inline(to_first)).where("a < b").union(twos).distinct()
+    sets = sketches.select("doc_id", "windows").dropDuplicates(["doc_id"])
     links = links.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     checked = materialize(links.mapInPandas(_similar, "a long, b long"))
     roots = components(checked)
 
-    # A link that fails the check may have taken the place of a true one, so
-    # blocks that still hold several classes are compared again, without a limit.
     of_text = roots.select(F.col("node").alias("doc_id"), "root")
-    mixed = pairs.join(of_text, "doc_id", "left").withColumn("class", F.coalesce("root", "doc_id")).drop("root")
-    several = mixed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("band")
-    mixed = mixed.join(several, "band").repartition(parts, "band", "i", "j")
+    classed = members.select("doc_id", "band").join(of_text, "doc_id", "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("class"))
+    sizes = classed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
+    sizes = sizes.agg(F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("n")).where("n > main.size")
+    # The texts outside the largest class fill the first blocks. Each of these
+    # meets all blocks; two blocks of the largest class never meet.
+    apart, main = F.col("n") - F.col("main.size"), F.col("class") == F.col("main.class")
+    first_blocks, all_blocks = F.ceil(apart / BLOCK_TEXTS), F.ceil(apart / BLOCK_TEXTS) + F.ceil(F.col("main.size") / BLOCK_TEXTS)
+    mixed = classed.join(sizes, "band").select(
+        "doc_id",
+        "band",
+        "class",
+        F.when(main, first_blocks + part_of(F.col("main.size"))).otherwise(part_of(apart)).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), (F.when(main, first_blocks).otherwise(all_blocks) - 1).cast("int"))).alias("other"),
+    )
+    pairs = mixed.join(sketches.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id").select(
+        "doc_id", "signature", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "class"
+    )
+    # Few bytes but much work: a fixed count keeps the partitions apart.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kinds = "doc_id long, signature binary, band long, i int, j int, side int, class long"
-    still = materialize(mixed.select("doc_id", "signature", "band", "i", "j", "side", "class").groupBy("band", "i", "j").applyInPandas(_open, kinds))
+    still = materialize(pairs.repartition(parts, "band", "i", "j").groupBy("band", "i", "j").applyInPandas(_open, kinds))
     if not still.isEmpty():
-        still = still.join(sets.dropDuplicates(["doc_id"]), "doc_id").repartition(parts, "band", "i", "j")
+        still = still.join(sets, "doc_id").repartition(parts, "band", "i", "j")
         more = still.groupBy("band", "i", "j").applyInPandas(_missing_links, "a long, b long")
         roots = components(checked.union(more))
 

@@ -141,6 +141,31 @@ def test_near_duplicates_form_classes(spark):
     assert sorted(r.doc_id for r in near_duplicates.keep_first(docs).collect()) == [1, 3, 20, 21, 22]
 
 
+def test_near_duplicates_equal_a_comparison_of_all_texts(spark, monkeypatch):
+    """Families that drift apart edit by edit, in buckets of several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    draw = np.random.default_rng(11)
+    texts = []
+    for family in range(4):
+        words = [f"w{n}" for n in draw.integers(0, 10**6, 120)]
+        for _ in range(25):
+            texts.append(" ".join(words))
+            words = words.copy()
+            for at in draw.integers(0, 120, draw.integers(0, 4)):
+                words[at] = f"w{draw.integers(0, 10**6)}"
+    order = draw.permutation(len(texts)).tolist()
+    windows = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (texts[n].split() for n in order)]
+    classes = list(range(len(order)))
+    for a in range(len(order)):
+        for b in range(a):
+            both = len(windows[a] & windows[b])
+            if both >= 0.8 * (len(windows[a]) + len(windows[b]) - both) and classes[a] != classes[b]:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    docs = spark.createDataFrame([(n, texts[o]) for n, o in enumerate(order)], "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicate_classes(docs).collect()) == dict(enumerate(classes))
+
+
 def test_near_duplicates_are_found_among_many_similar_texts(spark):
     draw, base = random.Random(6), prose(50, 1500).split()
 
