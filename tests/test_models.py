@@ -89,6 +89,26 @@ def test_exact_silhouette_matches_brute_force(spark):
     assert est.shoppers == len(v) and abs(est.silhouette - np.mean(s)) < 0.2
 
 
+def test_silhouettes_of_several_clusterings_share_their_distances(spark):
+    z = _blobs(spark, per=40)
+    clusterings = [F.col("planted") % 2, F.col("planted"), F.col("customer_id") % 3]
+    together = segmentation.silhouettes_together(z, clusterings, [2, 4, 3], segmentation.Z_COLUMNS, block_rows=32)
+    for found, cluster in zip(together, clusterings, strict=True):
+        points = segmentation.cluster_points(z, z.select("customer_id", cluster.alias("cluster")), segmentation.Z_COLUMNS)
+        assert found == pytest.approx(segmentation.silhouette_score(points).first().silhouette, abs=1e-12)
+
+
+def test_distances_of_points_that_nearly_meet():
+    draw = np.random.default_rng(2)
+    p = 100 + draw.normal(size=(90, 3))
+    q = np.concatenate([p[:30], p[30:60] + 1e-7, 100 + draw.normal(size=(1100, 3))])
+    groups_p, groups_q = np.arange(len(p)), np.arange(len(q)) % 2
+    to_p, to_q = segmentation._distance_kernel()(p, q, groups_p, groups_q, [len(p)])
+    apart = np.sqrt(((p[:, None] - q) ** 2).sum(axis=2))
+    assert np.allclose(to_p, apart, rtol=1e-9, atol=0) and (np.diag(to_p)[:30] == 0).all()
+    assert np.allclose(to_q[1], apart[:, 1::2].sum(axis=1), rtol=1e-9, atol=0)
+
+
 def test_silhouette_estimate_is_exact_on_small_tables(spark, sf001):
     exact = jobs.silhouette_score(spark, sf001).first().silhouette
     est = jobs.silhouette_approx(spark, sf001).first().silhouette
