@@ -109,6 +109,11 @@ def test_distances_of_points_that_nearly_meet():
     assert np.allclose(to_q[1], apart[:, 1::2].sum(axis=1), rtol=1e-9, atol=0)
 
 
+def test_small_tables_of_points_are_dealt_to_several_tasks(spark):
+    stored = spark.range(20_000).coalesce(1)
+    assert segmentation._spread(stored, 20_000).rdd.getNumPartitions() > 1
+
+
 def test_silhouette_estimate_is_exact_on_small_tables(spark, sf001):
     exact = jobs.silhouette_score(spark, sf001).first().silhouette
     est = jobs.silhouette_approx(spark, sf001).first().silhouette
