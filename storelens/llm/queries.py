@@ -22,6 +22,7 @@ from storelens.llm.nearest import nearest
 from storelens.llm.ranked_search import rank_documents
 from storelens.llm.url_filter import Rule, judge_addresses
 from storelens.llm.weak_quality import classify
+from storelens.session import materialize, work_dir
 
 SHARDS = 40
 ADDRESS_RULES = (
@@ -50,10 +51,16 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents delivered in one shard per source, moved into 40 shards of
-    equal row counts with the fewest bytes moved."""
-    docs = read_table(spark, data_dir, "documents")
+    equal row counts with the fewest bytes moved. The affected shards are
+    written anew, and their rows are described from the new files."""
     delivered = F.pmod(F.xxhash64(F.coalesce("source", F.lit(""))), F.lit(SHARDS))
-    placed = resharding.reshard(docs.select("doc_id", "text", delivered.alias("shard")), SHARDS)
+    docs = read_table(spark, data_dir, "documents").withColumn("shard", delivered)
+    placed = materialize(resharding.reshard(docs, SHARDS))
+    folder = work_dir(spark, "shards")
+    changed = resharding.write_affected(docs, placed, folder)
+    if changed:
+        written = spark.read.parquet(folder).select(*resharding.measures(old_shard="old_shard"), "shard", "slot")
+        placed = placed.where(~F.col("shard").isin(changed)).unionByName(written)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )

@@ -6,7 +6,7 @@ blocks of rows of like size, a block may stay at no cost or move at the price
 of its bytes, and the cheapest flow says how many rows of each block go where.
 The flow graph has one node per shard and block, so its size depends on the
 number of shards, not on the data; the rows themselves are numbered and placed
-by Spark.
+by Spark. `write_affected` then writes the files of the shards that changed.
 
 Defined results: a null text counts as empty (its size is the fixed row
 overhead); a null old shard counts as shard 0; repeated rows take places of
@@ -17,12 +17,14 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.ranking import group_row_index
 
 ROW_OVERHEAD = 16
+# Most rows in one file of a shard, so that no task has to write a whole shard.
+FILE_ROWS = 10_000
 
 
 def cheapest_flow(arcs: list[tuple[str, str, int, float]], source: str, sink: str) -> dict[tuple[str, str], int]:
@@ -114,6 +116,17 @@ def plan_transfers(blocks: list[tuple[int, int, int, int]], n_shards: int) -> li
     return [tuple(p) for p in placed]
 
 
+def measures(doc_id: str = "doc_id", text: str = "text", old_shard: str = "shard") -> list[Column]:
+    """What placement needs to know of a document: `doc_id`, `size`, `text_crc32` and `old_shard`."""
+    whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    return [
+        F.col(f"`{doc_id}`").alias("doc_id"),
+        (F.octet_length(whole) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
+        F.crc32(whole.cast("binary")).alias("text_crc32"),
+        F.coalesce(F.col(f"`{old_shard}`").cast("int"), F.lit(0)).alias("old_shard"),
+    ]
+
+
 def reshard(docs: DataFrame, n_shards: int, doc_id: str = "doc_id", text: str = "text", old_shard: str = "shard") -> DataFrame:
     """Place every row of `docs` in one of `n_shards` shards.
 
@@ -121,13 +134,7 @@ def reshard(docs: DataFrame, n_shards: int, doc_id: str = "doc_id", text: str =
     `text_crc32`, `old_shard`, `shard` and `slot` (its place in the shard, from
     0 without gaps). Row counts of the new shards differ by one at most.
     """
-    whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = docs.select(
-        F.col(f"`{doc_id}`").alias("doc_id"),
-        (F.octet_length(whole) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
-        F.crc32(whole.cast("binary")).alias("text_crc32"),
-        F.coalesce(F.col(f"`{old_shard}`").cast("int"), F.lit(0)).alias("old_shard"),
-    )
+    rows = docs.select(*measures(doc_id, text, old_shard))
     # The hash spreads rows of one size (large groups of copies) over ranges.
     ranked = group_row_index(rows, ["old_shard"], [F.col("size"), F.xxhash64("doc_id"), F.col("doc_id")], "_at", "_rows")
     # One row per old shard and power of two in size: bounded by the shards.
@@ -143,15 +150,33 @@ def reshard(docs: DataFrame, n_shards: int, doc_id: str = "doc_id", text: str =
     return placed.select("doc_id", "size", "text_crc32", "old_shard", "shard", slot.alias("slot"))
 
 
-def write_affected(docs: DataFrame, placement: DataFrame, folder: str, doc_id: str = "doc_id") -> list[int]:
+def _numbered(rows: DataFrame) -> DataFrame:
+    """`rows` with a `_key` of their measures, and `_copy`, which counts rows with the same key."""
+    same = ["doc_id", "size", "text_crc32", "old_shard"]
+    copies = Window.partitionBy("_key").orderBy(*same)
+    return rows.withColumn("_key", F.xxhash64(*same)).withColumn("_copy", F.row_number().over(copies))
+
+
+def write_affected(docs: DataFrame, placement: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", old_shard: str = "shard") -> list[int]:
     """Write the shards that gained or lost rows as `folder`/shard=N, and
     return their numbers; the files of all other shards stay valid.
 
-    `doc_id` must be unique. `folder` must not exist yet.
+    `placement` is the stored result of `reshard` for `docs`. Files hold the
+    columns of `docs`, `old_shard` and `slot`, in the order of the slots. `folder`
+    must not exist yet; without changes it is not made.
     """
     ends = F.explode(F.array("old_shard", "shard")).alias("shard")
     changed = sorted(r["shard"] for r in placement.where("old_shard <> shard").select(ends).distinct().collect())
-    moved = placement.where(F.col("shard").isin(changed)).select(F.col("doc_id").alias("_id"), "shard", "slot")
-    rows = docs.drop("shard", "slot").join(moved, F.col(f"`{doc_id}`") == F.col("_id")).drop("_id")
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    if not changed:
+        return []
+    # A row that starts in an affected shard ends in one, and the other way round.
+    affected = F.col("old_shard").isin(changed)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (old_shard, "old_shard", "shard", "slot")]
+    rows = _numbered(docs.select(F.struct(*kept).alias("_doc"), *measures(doc_id, text, old_shard)).where(affected))
+    places = _numbered(placement.where(affected)).select(F.col("_key").alias("_to"), F.col("_copy").alias("_nth"), "shard", "slot")
+    # Written as a difference, the copies are no join key: the rows, numbered by
+    # key, then need no second shuffle.
+    moved = rows.join(places, (F.col("_key") == F.col("_to")) & (F.col("_copy") - F.col("_nth") == 0))
+    files = moved.select("_doc.*", "old_shard", "shard", "slot").repartition("shard", F.floor(F.col("slot") / FILE_ROWS))
+    files.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return changed

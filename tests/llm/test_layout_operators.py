@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import functions as F
 
-from storelens.llm import mixing, nearest, resharding
+from storelens.llm import mixing, nearest, queries, resharding
 
 
 def test_every_prefix_of_the_mix_is_within_a_block_of_the_weights():
@@ -65,6 +65,31 @@ def test_resharding_balances_rows_and_moves_the_fewest_bytes(spark):
     assert least <= sum(r.size for r in out if r.shard != r.old_shard) <= least * 1.05
 
 
+def test_affected_shards_are_written_and_others_left_alone(spark, tmp_path):
+    rows = [(i, "x" * (i % 7), i % 2, f"note {i}") for i in range(40)] + [(i, "y", 2, "-") for i in range(100, 114)]
+    rows += [(0, "", 0, "note 0"), (None, None, 0, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard int, note string")
+    placed = resharding.reshard(docs, 4).cache()
+    changed = resharding.write_affected(docs, placed, str(tmp_path / "new"))
+    found = spark.read.parquet(str(tmp_path / "new")).collect()
+    assert changed == sorted({s for r in placed.collect() if r.shard != r.old_shard for s in (r.shard, r.old_shard)})
+    place = lambda r: (r.doc_id, r.old_shard, r.shard, r.slot)
+    assert Counter(map(place, found)) == Counter(place(r) for r in placed.collect() if r.shard in changed)
+    assert Counter((r.doc_id, r.text, r.old_shard, r.note) for r in found) == Counter(r for r in rows if r[2] in changed)
+    still = resharding.reshard(docs.where("doc_id < 40 AND note <> 'no id'").dropDuplicates(["doc_id"]), 2).cache()
+    assert resharding.write_affected(docs, still, str(tmp_path / "none")) == [] and not (tmp_path / "none").exists()
+
+
+def test_the_shards_of_a_table_are_rewritten(spark, tmp_path, monkeypatch):
+    rows = [(i, "x" * i, f"site{i % 3}") for i in range(90)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "work_dir", lambda spark, name: str(tmp_path / name))
+    out = queries.balanced_shards(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.size) for r in out) == [(i, i + 16) for i in range(90)]
+    files = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert {(r.doc_id, r.shard, r.slot) for r in files} <= {(r.doc_id, r.shard, r.slot) for r in out} and len(files) > 60
+
+
 def test_nearest_vectors_match_a_full_search(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(300, 16)).astype(np.float32).astype(float)
