@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from storelens.llm import url_filter
 from storelens.llm.url_filter import Rule, judge_addresses
@@ -59,6 +60,14 @@ def test_addresses_like_blocked_ones_are_blocked(spark):
     assert missed <= 0.1 * sum(truth[r.page_id] for r in judged) and wrong <= 0.03 * len(judged)
 
 
+def test_every_address_under_a_rule_is_learnt(spark):
+    known = spark.range(50_000).select(F.concat("id", F.lit(".com")).alias("host"), F.lit("ab").alias("address"), (F.col("id") % 5 == 0).alias("blocked"))
+    counts, _ = url_filter.fit(known)
+    before, _, _ = url_filter.places(["ab"])
+    # Without context, every character and end of an address is counted.
+    assert counts.value[:, before[0, 0]].tolist() == [40_000 * 3, 10_000 * 3]
+
+
 def test_chances_of_one_context_add_up():
     # After the same characters, the chances of all 128 next ones are a distribution.
     before, whole, _ = url_filter.places(["abab", "abba"])
