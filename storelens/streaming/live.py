@@ -67,8 +67,9 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def _overwrite(result: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # The complete aggregate is one row per period, so rewriting it is cheap
-        # and idempotent: a replayed batch writes the same table again.
-        batch.coalesce(1).write.mode("overwrite").parquet(result)
+        # and idempotent: a replayed batch writes the same table again. With coalesce,
+        # one task would merge all state partitions and hold the memory of each.
+        batch.repartition(1).write.mode("overwrite").parquet(result)
 
     return write
 
