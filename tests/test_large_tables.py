@@ -7,6 +7,8 @@ import os
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from storelens.operators import products
+from storelens.sources import tables
 from storelens.streaming import live
 
 
@@ -15,3 +17,11 @@ def test_each_part_of_a_live_result_is_merged_by_a_task_of_its_own(spark, tmp_pa
     live._overwrite(str(tmp_path / "out"))(spark.range(0, 40, 1, 4).select(task("id").alias("task")), 0)
     assert spark.read.parquet(str(tmp_path / "out")).distinct().count() == 4
     assert len([f for f in os.listdir(tmp_path / "out") if f.startswith("part-")]) == 1
+
+
+def test_no_task_gets_much_more_than_its_share_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 1000)
+    lines = spark.range(40_000).select(F.col("id").alias("item_id"), (F.col("id") / 3).cast("long").alias("order_id"))
+    out = products.lines_by_order(lines.union(lines.limit(10)))
+    per_task = out.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < 2000 and per_task[1] == 40_000
