@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import percent, ratio, round_half_away
 from storelens.functions.sqltext import UNIQUE_LINES, UNIQUE_ORDERS, UNIQUE_PRODUCTS, UNIQUE_SESSIONS, half_away
-from storelens.sources.tables import FOREIGN_KEYS, REQUIRED_COLUMNS, TABLES
+from storelens.sources.tables import FOREIGN_KEYS, REQUIRED_COLUMNS, TABLES, partitions_of
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -28,6 +28,8 @@ def profile_one(name: str, df: DataFrame) -> DataFrame:
     each group is a distinct row with its multiplicity.
     """
     cols = df.columns
+    parts = partitions_of(df)
+    df = df.repartition(parts, *cols) if parts else df
     nulls_in_row = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in cols])
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).select(
         "_copies", (nulls_in_row * F.col("_copies")).alias("_nulls")
@@ -164,6 +166,9 @@ def _key_values(name: str, df: DataFrame) -> DataFrame:
         if f"{name}.{column}" not in covered:
             missing = F.struct(F.lit(f"{name}.{column}").alias("key"), F.lit(0).alias("role"), F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text"))
             values.append(F.when(F.col(column).isNull(), missing))
+    # Nearly every row has a key of its own, so a task holds as many values as rows.
+    parts = partitions_of(df)
+    df = df.repartition(parts, TABLES[name][1]) if parts else df
     return df.select(F.inline(F.array_compact(F.array(*values))))
 
 

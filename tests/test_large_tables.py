@@ -7,8 +7,9 @@ import os
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from storelens.operators import products
+from storelens.operators import products, quality
 from storelens.sources import tables
+from storelens.sources.tables import load_tables
 from storelens.streaming import live
 
 
@@ -25,3 +26,13 @@ def test_no_task_gets_much_more_than_its_share_of_a_large_table(spark, monkeypat
     out = products.lines_by_order(lines.union(lines.limit(10)))
     per_task = out.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert per_task[0] < 2000 and per_task[1] == 40_000
+
+
+def test_checks_of_large_tables_find_the_same(spark, sf001, monkeypatch):
+    raw = load_tables(spark, sf001).raw()
+    found = lambda: [sorted(map(tuple, check(raw).collect())) for check in (quality.constraint_violations, quality.table_profile)]
+    small = found()
+    monkeypatch.setattr(tables, "TASK_ROWS", 1000)
+    assert found() == small
+    values = quality._key_values("order_lines", raw["order_lines"])
+    assert values.groupBy(F.spark_partition_id().alias("part")).agg(F.count_if(F.col("key") == "order_lines.item_id").alias("n")).agg(F.max("n")).first()[0] < 2000
