@@ -136,9 +136,13 @@ def fit(ruled: DataFrame) -> tuple[Broadcast, float] | None:
     counts = np.zeros(4 * SLOTS, np.int64)
     counts[entries["slot"].to_numpy()] = entries["n"].to_numpy()
     halves = counts.reshape(2, 2, SLOTS)
-    share = ruled.sparkSession.sparkContext.broadcast
-    first, second = (_with_odds(halved.where(~F.col("blocked") & (F.col("half") == h)).select("address"), share(halves[1 - h])) for h in (0, 1))
+    # Every machine keeps what is shared on its disk, so numbers take no more bytes than the largest needs.
+    share = lambda table: ruled.sparkSession.sparkContext.broadcast(table.astype(np.min_scalar_type(table.max())))
+    taught = [share(halves[1 - h]) for h in (0, 1)]
+    first, second = (_with_odds(halved.where(~F.col("blocked") & (F.col("half") == h)).select("address"), taught[h]) for h in (0, 1))
     limit = exact_quantiles(first.union(second).select("odds"), "odds", [1 - FALSE_BLOCKS], ["limit"]).first()
+    for table in taught:
+        table.destroy()
     # An address the accepted model explains better is never blocked.
     return share(halves.sum(axis=0)), max(0.0, limit["limit"])
 

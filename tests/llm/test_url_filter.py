@@ -80,3 +80,9 @@ def test_chances_of_one_context_add_up():
             chance = (counts[w[length, 2]] + url_filter.SMOOTHING * chance) / (counts[b[length, 2]] + url_filter.SMOOTHING)
         chances.append(chance)
     assert abs(sum(chances) - 1) < 1e-6
+
+
+def test_shared_counts_take_few_bytes(spark):
+    known = spark.range(1000).select(F.concat("id", F.lit(".com")).alias("host"), F.lit("ab").alias("address"), (F.col("id") % 5 == 0).alias("blocked"))
+    counts, _ = url_filter.fit(known)
+    assert counts.value.nbytes <= 2 * 2 * url_filter.SLOTS
