@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storelens.functions.ranking import group_row_index
 
 ROW_OVERHEAD = 16
-# Most rows in one file of a shard, so that no task has to write a whole shard.
+# Most rows in one file of a shard; a task writes about as many.
 FILE_ROWS = 10_000
 
 
@@ -150,11 +150,25 @@ def reshard(docs: DataFrame, n_shards: int, doc_id: str = "doc_id", text: str =
     return placed.select("doc_id", "size", "text_crc32", "old_shard", "shard", slot.alias("slot"))
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """`rows` with a `_key` of their measures, and `_copy`, which counts rows with the same key."""
-    same = ["doc_id", "size", "text_crc32", "old_shard"]
-    copies = Window.partitionBy("_key").orderBy(*same)
-    return rows.withColumn("_key", F.xxhash64(*same)).withColumn("_copy", F.row_number().over(copies))
+def put_in_place(docs: DataFrame, placement: DataFrame, doc_id: str = "doc_id", text: str = "text", old_shard: str = "shard") -> DataFrame:
+    """The columns of `docs`, with `old_shard`, `shard` and `slot` from `placement`,
+    which has a row for each row of `docs`.
+
+    Both are dealt out in the order in which old shards are cut, so neighbours in a
+    new shard stay together and the texts are shuffled once.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (old_shard, "old_shard", "shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("_doc"), *measures(doc_id, text, old_shard), F.lit(True).alias("_whole"))
+    places = placement.select("doc_id", "size", "text_crc32", "old_shard", F.lit(False).alias("_whole"), "shard", "slot")
+    both = rows.unionByName(places, allowMissingColumns=True).withColumn("_hash", F.xxhash64("doc_id"))
+    order = ["old_shard", "size", "_hash", "doc_id"]
+    both = both.repartitionByRange(max(1, -(-placement.count() // FILE_ROWS)), *order)
+    same = [*order, "text_crc32"]
+    # Rows with equal measures take the places of their kind one by one.
+    both = both.withColumn("_copy", F.row_number().over(Window.partitionBy(*same, "_whole").orderBy("slot")))
+    pair = Window.partitionBy(*same, "_copy")
+    found = both.select("_doc", "_whole", "old_shard", *[F.max(c).over(pair).alias(c) for c in ("shard", "slot")])
+    return found.where("_whole").select("_doc.*", "old_shard", "shard", "slot")
 
 
 def write_affected(docs: DataFrame, placement: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", old_shard: str = "shard") -> list[int]:
@@ -171,12 +185,7 @@ def write_affected(docs: DataFrame, placement: DataFrame, folder: str, doc_id: s
         return []
     # A row that starts in an affected shard ends in one, and the other way round.
     affected = F.col("old_shard").isin(changed)
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (old_shard, "old_shard", "shard", "slot")]
-    rows = _numbered(docs.select(F.struct(*kept).alias("_doc"), *measures(doc_id, text, old_shard)).where(affected))
-    places = _numbered(placement.where(affected)).select(F.col("_key").alias("_to"), F.col("_copy").alias("_nth"), "shard", "slot")
-    # Written as a difference, the copies are no join key: the rows, numbered by
-    # key, then need no second shuffle.
-    moved = rows.join(places, (F.col("_key") == F.col("_to")) & (F.col("_copy") - F.col("_nth") == 0))
-    files = moved.select("_doc.*", "old_shard", "shard", "slot").repartition("shard", F.floor(F.col("slot") / FILE_ROWS))
-    files.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    starts = F.coalesce(F.col(f"`{old_shard}`").cast("int"), F.lit(0)).isin(changed)
+    files = put_in_place(docs.where(starts), placement.where(affected), doc_id, text, old_shard).sortWithinPartitions("shard", "slot")
+    files.write.option("maxRecordsPerFile", FILE_ROWS).partitionBy("shard").parquet(folder)
     return changed

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from storelens.llm import mixing, nearest, queries, resharding
+from storelens.session import materialize
 
 
 def test_every_prefix_of_the_mix_is_within_a_block_of_the_weights():
@@ -104,3 +105,13 @@ def test_nearest_vectors_match_a_full_search(spark):
         best = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:5]
         expected += [(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     assert [tuple(r) for r in out] == expected
+
+
+def test_texts_are_shuffled_once_to_their_shards(spark, monkeypatch):
+    monkeypatch.setattr(resharding, "FILE_ROWS", 10)
+    docs = spark.createDataFrame([(i, "x" * (i % 7), i % 2) for i in range(40)], "doc_id long, text string, shard int")
+    placed = materialize(resharding.reshard(docs, 4))
+    moved = resharding.put_in_place(docs, placed)
+    assert moved._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    place = lambda r: (r.doc_id, r.shard, r.slot)
+    assert sorted(map(place, moved.collect())) == sorted(map(place, placed.collect()))
