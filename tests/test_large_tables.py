@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from storelens.operators import products, quality
+from storelens.plans import runs
 from storelens.sources import tables
 from storelens.sources.tables import load_tables
 from storelens.streaming import live
@@ -36,3 +37,10 @@ def test_checks_of_large_tables_find_the_same(spark, sf001, monkeypatch):
     assert found() == small
     values = quality._key_values("order_lines", raw["order_lines"])
     assert values.groupBy(F.spark_partition_id().alias("part")).agg(F.count_if(F.col("key") == "order_lines.item_id").alias("n")).agg(F.max("n")).first()[0] < 2000
+
+
+def test_the_dashboard_reads_stored_orders(spark, sf001):
+    t = load_tables(spark, sf001)
+    made = runs.dashboard_datasets(t, runs.revenue.FILTER_START, runs.revenue.FILTER_END, runs.revenue.FILTER_CITIES)
+    for name in ("monthly_revenue_scaled", "category_revenue", "device_conversion", "payment_mix"):
+        assert not any(f.startswith(f"file://{sf001}/shop_orders") or f.startswith(f"file://{sf001}/web_sessions") for f in made[name].inputFiles())
