@@ -44,3 +44,9 @@ def test_the_dashboard_reads_stored_orders(spark, sf001):
     made = runs.dashboard_datasets(t, runs.revenue.FILTER_START, runs.revenue.FILTER_END, runs.revenue.FILTER_CITIES)
     for name in ("monthly_revenue_scaled", "category_revenue", "device_conversion", "payment_mix"):
         assert not any(f.startswith(f"file://{sf001}/shop_orders") or f.startswith(f"file://{sf001}/web_sessions") for f in made[name].inputFiles())
+
+
+def test_chart_data_reads_stored_orders(spark, sf001):
+    made = runs.eda_datasets(load_tables(spark, sf001))
+    for name in ("order_status_mix", "payment_mix", "session_funnel"):
+        assert not any("/shop_orders.parquet" in f or "/web_sessions.parquet" in f for f in made[name].inputFiles())
