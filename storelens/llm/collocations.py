@@ -9,11 +9,12 @@
    of one more word, with their counts, in time linear in the shard.
 3. Shards first count pairs of words. A longer phrase can only be frequent if
    all its pairs are, so each shard gets back which of its pairs are frequent
-   and lists longer phrases of those only. Counts are summed over the shards.
+   and lists longer phrases of those only, whose counts are summed over the
+   shards. A pair is counted by then, and only one of its shards lists it.
 
-The counts of a phrase and of the two parts of each cut give its score. All
-counts are exact. The pairs travel as 64-bit hashes; two pairs with one hash could
-only keep a pair too many, and final counts are by the words themselves.
+The counts of a phrase and of the two parts of each cut give its score, and are
+whole counts. Pairs travel as hashes of 80 bits: among a billion different pairs,
+the chance that any two are taken for one is below one in a million.
 
 Defined results: a null text has no words, a null language is `und`; repeated
 rows count each time; an empty table gives an empty result.
@@ -154,13 +155,15 @@ class Intervals:
         return np.diff(np.r_[self.start, len(self.first)])
 
 
-def _pair_keys(lang: str, words: list[str], pairs: np.ndarray) -> np.ndarray:
+def _pair_keys(lang: str, words: list[str], pairs: np.ndarray) -> pd.DataFrame:
+    """Two independent hashes of each pair, of 64 and 16 bits."""
     seed = xxh3_64_intdigest(lang)
     hashes = np.fromiter((xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    return mix(mix(hashes[pairs[:, 0]]) + hashes[pairs[:, 1]]).view(np.int64)
+    left, right = hashes[pairs[:, 0]], hashes[pairs[:, 1]]
+    return pd.DataFrame({"pair": mix(mix(left) + right).view(np.int64), "mark": (mix(mix(right) + left) >> np.uint64(48)).astype(np.uint16).view(np.int16)})
 
 
-def _pairs(lang: str, words: list[str], transform: bytes) -> tuple[Intervals, np.ndarray, np.ndarray]:
+def _pairs(lang: str, words: list[str], transform: bytes) -> tuple[Intervals, np.ndarray, pd.DataFrame]:
     """The intervals of all pairs, which of them hold no end of a piece, and their keys."""
     found = Intervals(np.frombuffer(transform, np.int32))
     found.grow()
@@ -172,16 +175,17 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             found, whole, keys = _pairs(row["lang"], row["words"], row["transform"])
-            n = int(whole.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(keys[whole]), pa.array(np.full(n, row["shard"])), pa.array(found.counts()[whole])], ["pair", "shard", "n"])
+            yield pa.RecordBatch.from_pandas(keys[whole].assign(shard=np.full(whole.sum(), row["shard"]), n=found.counts()[whole]), preserve_index=False)
 
 
 def _list_phrases(shards: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
-    """Phrases of one shard whose pairs of words are all frequent."""
+    """Phrases of one shard whose pairs of words are all frequent. A pair comes
+    with its count in all shards, and only if `frequent` gives this shard the count."""
     out = []
     for lang, words, transform in zip(shards["lang"], shards["words"], shards["transform"], strict=True):
         found, whole, keys = _pairs(lang, words, transform)
-        good = whole & np.isin(keys, frequent["pair"].to_numpy())
+        totals = keys.merge(frequent.drop_duplicates(["pair", "mark"]), "left", ["pair", "mark"])["total"].to_numpy(float)
+        good = whole & ~np.isnan(totals)
         names = np.array(words, object)
         # For each row, whether it begins with a phrase of frequent pairs only.
         begins = good[found.label]
@@ -190,11 +194,13 @@ def _list_phrases(shards: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
             if length > 2:
                 found.grow()
                 on = pair_at & on[found.follower]
-            keep = on[found.start]
+            keep, counts = on[found.start], found.counts()
+            if length == 2:
+                keep, counts = keep & (totals > 0), totals
             text = names[found.phrases[keep, 0]]
             for i in range(1, length):
                 text = text + " " + names[found.phrases[keep, i]]
-            out.append(pd.DataFrame({"lang": lang, "phrase": text, "n": found.counts()[keep]}))
+            out.append(pd.DataFrame({"lang": lang, "phrase": text, "n": counts[keep].astype(np.int64)}))
     return pd.concat(out) if out else pd.DataFrame([], columns=["lang", "phrase", "n"])
 
 
@@ -206,9 +212,12 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, text: str = "text",
     words = shards.select("lang", F.inline(F.arrays_zip("words", "counts"))).where("words <> ''")
     words = words.groupBy("lang", F.col("words").alias("phrase")).agg(F.sum("counts").alias("f"))
     # A frequent pair has a row for each shard that holds it, not for each occurrence.
-    pairs = shards.select("shard", "lang", "words", "transform").mapInArrow(_count_pairs, "pair long, shard long, n long")
-    pairs = pairs.withColumn("f", F.sum("n").over(Window.partitionBy("pair"))).where(F.col("f") >= least)
-    found = shards.select("shard", "lang", "words", "transform").groupBy("shard").cogroup(pairs.select("pair", "shard").groupBy("shard"))
+    pairs = shards.select("shard", "lang", "words", "transform").mapInArrow(_count_pairs, "pair long, mark short, shard long, n long")
+    same = Window.partitionBy("pair", "mark")
+    pairs = pairs.select("*", F.sum("n").over(same).alias("f"), F.min("shard").over(same).alias("lister")).where(F.col("f") >= least)
+    # The first shard with a pair gets its count, the others get 0.
+    pairs = pairs.select("pair", "mark", "shard", F.when(F.col("shard") == F.col("lister"), F.col("f")).otherwise(0).alias("total"))
+    found = shards.select("shard", "lang", "words", "transform").groupBy("shard").cogroup(pairs.groupBy("shard"))
     phrases = found.applyInPandas(_list_phrases, "lang string, phrase string, n long")
     phrases = phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
     return materialize(words), materialize(phrases)

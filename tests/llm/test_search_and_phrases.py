@@ -75,3 +75,13 @@ def test_a_long_text_is_split_between_pieces_only(monkeypatch):
                 pair = shard["lang"], shard["words"][a], shard["words"][b]
                 counts[pair] = counts.get(pair, 0) + int(n)
     assert len(shards) > 5 and counts["en", "one", "two"] == 18 and counts["en", "five", "six"] == 9 and counts["de", "one", "two"] == 1
+
+
+def test_only_one_shard_lists_a_pair():
+    words, _, transform = collocations._shard(b"red fox hid\xffred fox hid")
+    transform = transform.astype("int32").tobytes()
+    _, whole, keys = collocations._pairs("en", words, transform)
+    shards = collocations.pd.DataFrame({"lang": ["en"], "words": [words], "transform": [transform]})
+    listed = lambda total: sorted(collocations._list_phrases(shards, keys[whole].assign(total=total))[["phrase", "n"]].itertuples(index=False, name=None))
+    assert listed(90) == [("fox hid", 90), ("red fox", 90), ("red fox hid", 2)]
+    assert listed(0) == [("red fox hid", 2)]
