@@ -100,3 +100,13 @@ def test_cross_validation_scores_each_fold_with_a_model_of_the_others(spark):
     assert informed[0].mean_auc > 0.99 and 0.3 < guessed[0].mean_auc < 0.7
     aucs = [r.auc for r in guessed]
     assert guessed[0].mean_auc == pytest.approx(np.mean(aucs)) and guessed[0].std_auc == pytest.approx(np.std(aucs))
+
+
+def test_every_task_has_its_share_of_each_fold(spark):
+    labelled = spark.range(4000).select(F.col("id").alias("customer_id"), (F.col("id") % 4 == 0).cast("int").alias("churned"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = churn.fold_of(labelled).groupBy(F.spark_partition_id()).agg(F.count_distinct("fold", "churned").alias("kinds")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(parts) == 8 and all(p.kinds == 10 for p in parts)
