@@ -19,7 +19,8 @@ from storelens.sources.tables import TABLES
 def shop(data_root) -> str:
     folder = tempfile.mkdtemp(prefix="shop-")
     for name in TABLES:
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), folder)
+        # Without the mode of the source, which may be read-only.
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
